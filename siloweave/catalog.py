@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siloweave.audits import queries as audits
 from siloweave.jobs import queries as jobs
+from siloweave.models import queries as models
 from siloweave.plans import queries as plans
 from siloweave.plans import steps
 from siloweave.reports import queries as reports
@@ -16,7 +17,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (jobs, plans, steps, audits, reports, streaming)
+    for module in (jobs, plans, steps, audits, reports, models, streaming)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from siloweave.functions.text import quoted
 from siloweave.storage import child, glob, touch
@@ -20,6 +20,7 @@ SHEET_FORMAT = "sheet{}"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -28,6 +29,9 @@ _DIALECT = {
 }
 # A file with quoted line breaks cannot be split between tasks, and a spreadsheet holds no more.
 _MAX_ROWS_PER_FILE = 1_000_000
+# A null in a sheet of one column would be a blank line, which is skipped. An empty second column
+# keeps the row.
+_FILLER = "_blank"
 _FORMULA_START = r"\A(?=[=+\-@\t\r'])"
 
 
@@ -57,6 +61,8 @@ def export_report(
     for rows, path in zip(results, sheets.values()):
         if guard_formulas:
             rows = _replace_in_text(rows, _FORMULA_START, "'")
+        if len(rows.columns) == 1:
+            rows = rows.withColumn(_FILLER, F.lit(None).cast("string"))
         rows.write.options(**_DIALECT, maxRecordsPerFile=_MAX_ROWS_PER_FILE).csv(path)
     touch(spark, child(folder, "_SUCCESS"))
     return sheets
@@ -66,11 +72,14 @@ def read_sheet(
     spark: SparkSession, path: str, schema: StructType, guard_formulas: bool = False
 ) -> DataFrame:
     """Read a sheet back as it was before the export."""
+    if len(schema) == 1:
+        schema = StructType([*schema, StructField(_FILLER, StringType())])
     # Spark reads its null marker as null even inside quotes, so the marker must be text that no
     # sheet holds. Empty fields without quotes are null whatever the marker.
     rows = spark.read.options(**_DIALECT).csv(
         path, schema, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST"
     )
+    rows = rows.drop(_FILLER)
     return _replace_in_text(rows, r"\A'", "") if guard_formulas else rows
 
 

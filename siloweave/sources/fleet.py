@@ -7,7 +7,9 @@ one Spark job however many sources it covers.
 import logging
 import re
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -61,6 +63,8 @@ class Fleet(ABC):
         def reply(source_id: int) -> DataFrame:
             return tag(with_distinct_names(self.answer(source_id, sql)), source_id)
 
+        if not source_ids:
+            raise ValueError("There is no source to ask.")
         return stack_by_name(concurrently(self.spark, reply, source_ids))
 
     def ping(self, source_id: int) -> None:
@@ -101,13 +105,15 @@ class ExportFleet(Fleet):
         """Answer for all sources with one scan per table where Spark can, else source by source.
 
         As a lateral subquery over the list of sources, the query means "once per source", and
-        Catalyst adds the installation to each of its joins, groupings, windows and limits.
+        Catalyst adds the installation to each of its joins, groupings, windows and limits. It does
+        not reach into nested subqueries, so only a query of a single block goes that way.
         """
-        try:
-            return self._query_laterally(sql, source_ids)
-        except (PySparkException, Py4JJavaError):
-            logger.info("The query cannot share scans between sources; planning it per source.")
-            return super().query(sql, source_ids)
+        words = Counter(_words(sql))
+        if words["select"] == words["from"] == 1 and not words["table"]:
+            with suppress(PySparkException, Py4JJavaError):
+                return self._query_laterally(sql, source_ids)
+        logger.debug("The query cannot share scans between sources; planning it per source.")
+        return super().query(sql, source_ids)
 
     def _query_laterally(self, sql: str, source_ids: Sequence[int]) -> DataFrame:
         tables, views = {}, {}
@@ -198,9 +204,13 @@ _WHOLE_TABLE = "SELECT * FROM {table}"
 _ROWS_OF_SOURCE = "SELECT * EXCEPT (installation_id) FROM {table} WHERE installation_id = _source_id"
 
 
+def _words(sql: str) -> list[str]:
+    return re.findall(r"\w+", sql.lower())
+
+
 def _mentioned(names: Iterable[str], sql: str) -> list[str]:
     """The tables that a query may use. Opening the others would only cost time."""
-    words = set(re.findall(r"\w+", sql.lower()))
+    words = set(_words(sql))
     return [name for name in names if name.lower() in words]
 
 

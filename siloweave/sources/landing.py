@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siloweave.schema import BIGINT, INSTALLATION, TEXT, TIME, columns
-from siloweave.storage import child
 
 # How MySQL writes a date that was never set.
 ZERO_DATE = "0000-00-00 00:00:00"
@@ -21,8 +20,10 @@ def read_log_folders(spark: SparkSession, root: str) -> DataFrame:
     loaded: it does not parse, has no id, or lies in a folder that names no installation.
     """
     lines = spark.read.csv(
-        child(root, "*", "*.csv*"),
+        root,
         schema=_LINE,
+        recursiveFileLookup=True,
+        pathGlobFilter="*.csv*",
         header=True,
         nullValue=ZERO_DATE,
         columnNameOfCorruptRecord="broken_line",
