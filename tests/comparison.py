@@ -1,10 +1,15 @@
 """Compare a Spark result with what DuckDB returns for a plain SQL statement."""
 
 import math
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from siloweave.plain_sql import plain_sql_of
+from siloweave.session import concurrently, local_frame
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -31,6 +36,11 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     return connect(data_dir).sql(sql).fetchall()
 
 
+def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
+    """A small frame from a DDL schema and tuples."""
+    return local_frame(spark, rows, StructType.fromDDL(schema))
+
+
 def ordered(rows) -> list[tuple]:
     """Rows as plain tuples in a fixed order, whatever nulls they hold."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
@@ -53,6 +63,28 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(result, expected.fetchall())
 
 
+def run_all(
+    spark: SparkSession, queries: Mapping[str, Callable], data_dir: str
+) -> dict[str, Exception | None]:
+    """Run queries side by side, compare those that have SQL, and return what each one raised.
+
+    On small data a query mostly waits for planning, so this is several times faster than in turn.
+    """
+
+    def attempt(query: Callable) -> Exception | None:
+        try:
+            result, sql = query(spark, data_dir), plain_sql_of(query)
+            if sql:
+                assert_matches_sql(result, sql, data_dir)
+            else:
+                result.collect()
+        except Exception as error:
+            return error
+        return None
+
+    return dict(zip(queries, concurrently(spark, attempt, queries.values(), threads=6)))
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
