@@ -41,5 +41,6 @@ def late_rows(log: DataFrame, grace: timedelta = timedelta(hours=24)) -> DataFra
     return (
         max_before(dated, [INSTALLATION], ["id"], date, "latest_before")
         .where(latest - date > interval(grace))
-        .select(*ROW_KEY, date, latest, whole_units(date, latest, timedelta(days=1)).alias("days_late"))
+        .select(*ROW_KEY, date, latest)
+        .withColumn("days_late", whole_units(date, latest, timedelta(days=1)))
     )

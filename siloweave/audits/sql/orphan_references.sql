@@ -1,8 +1,10 @@
 WITH links AS (
-    SELECT 'users_actions_log.user_id' AS reference, 'users' AS target, installation_id, user_id AS id
+    SELECT 'users_actions_log.user_id' AS reference, 'users' AS target,
+           installation_id, user_id AS id
     FROM users_actions_log
     UNION ALL
-    SELECT 'users_actions_log.action_id', 'actions', installation_id, action_id FROM users_actions_log
+    SELECT 'users_actions_log.action_id', 'actions', installation_id, action_id
+    FROM users_actions_log
     UNION ALL
     SELECT 'app_users.organization_id', 'organizations', installation_id, organization_id
     FROM app_users

@@ -4,7 +4,8 @@ WITH versions AS (
     UNION ALL
     SELECT 'am_ual', installation_id, id, count(*) FROM am_ual t GROUP BY installation_id, id, t
     UNION ALL
-    SELECT 'app_users', installation_id, id, count(*) FROM app_users t GROUP BY installation_id, id, t
+    SELECT 'app_users', installation_id, id, count(*)
+    FROM app_users t GROUP BY installation_id, id, t
     UNION ALL
     SELECT 'organizations', installation_id, id, count(*)
     FROM organizations t GROUP BY installation_id, id, t

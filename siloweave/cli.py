@@ -18,7 +18,7 @@ from siloweave.sinks.warehouse import DatabaseWarehouse, FolderWarehouse, Wareho
 from siloweave.sources.exports import Exports
 from siloweave.sources.fleet import DatabaseFleet, ExportFleet, Fleet, FolderFleet
 from siloweave.sources.jdbc import Database
-from siloweave.sources.registry import MYSQL_URL, enabled_databases, read_registry
+from siloweave.sources.registry import MYSQL_URL, read_registry, source_databases
 
 USER_VARIABLE = "SILOWEAVE_WAREHOUSE_USER"
 PASSWORD_VARIABLE = "SILOWEAVE_WAREHOUSE_PASSWORD"
@@ -66,7 +66,9 @@ def _parser() -> argparse.ArgumentParser:
 
     adopt = commands.add_parser("adopt", help="continue from an earlier destination's state")
     adopt.set_defaults(command=_adopt)
-    adopt.add_argument("--exports", required=True, help="a folder with am_ual and installations")
+    earlier = adopt.add_mutually_exclusive_group(required=True)
+    earlier.add_argument("--exports", help="a folder with its am_ual and installations tables")
+    earlier.add_argument("--database", help="its JDBC URL, which may also be the warehouse")
     adopt.add_argument("--warehouse", required=True, help=warehouse_help)
 
     query = commands.add_parser("query", help="run a ready-made query")
@@ -97,8 +99,14 @@ def _run(args: argparse.Namespace) -> int:
 
 
 def _adopt(args: argparse.Namespace) -> int:
-    data = Exports(_session(), args.exports)
-    adopt_state(_warehouse(data.spark, args.warehouse), data["am_ual"], data["installations"])
+    spark = _session()
+    if args.exports:
+        data = Exports(spark, args.exports)
+        activity, installations = data["am_ual"], data["installations"]
+    else:
+        old = _destination(args.database)
+        activity, installations = old.read_ids(spark, "am_ual"), old.read(spark, "installations")
+    adopt_state(_warehouse(spark, args.warehouse), activity, installations)
     return 0
 
 
@@ -128,11 +136,14 @@ def _fleet(spark: SparkSession, args: argparse.Namespace) -> Fleet:
     if args.folders:
         return FolderFleet(spark, args.folders)
     entries = read_registry(spark, args.registry, with_passwords=True)
-    return DatabaseFleet(spark, enabled_databases(entries, args.jdbc))
+    return DatabaseFleet(spark, source_databases(entries, args.jdbc))
 
 
 def _warehouse(spark: SparkSession, location: str) -> Warehouse:
-    if not location.startswith("jdbc:"):
-        return FolderWarehouse(spark, location)
-    login = os.environ.get(USER_VARIABLE), os.environ.get(PASSWORD_VARIABLE)
-    return DatabaseWarehouse(spark, Database(location, *login))
+    if location.startswith("jdbc:"):
+        return DatabaseWarehouse(spark, _destination(location))
+    return FolderWarehouse(spark, location)
+
+
+def _destination(url: str) -> Database:
+    return Database(url, os.environ.get(USER_VARIABLE), os.environ.get(PASSWORD_VARIABLE))

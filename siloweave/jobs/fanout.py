@@ -47,7 +47,8 @@ def fan_out(fleet: Fleet, source_ids: Sequence[int], sql: str) -> Replies:
     outcomes = outcomes_of_load("export", source_ids, rows, failures)
     if rows is None:
         raise AllSourcesFailed(outcomes)
-    return Replies(rows.select(*map(quoted, rows.drop(INSTALLATION).columns), INSTALLATION), outcomes)
+    answers = [quoted(name) for name in rows.columns if name != INSTALLATION]
+    return Replies(rows.select(*answers, INSTALLATION), outcomes)
 
 
 def with_source_rows(replies: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:

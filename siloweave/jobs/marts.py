@@ -38,9 +38,9 @@ def enriched_activity(
     labels = materialize(labels.selectExpr("id AS action_id", "name AS action", "appmod"), "labels")
     sites = installations.selectExpr(f"id AS {INSTALLATION}", "name AS installation")
 
-    wide = lookup_join(activity.distinct(), people, USER_KEY, "left")
-    wide = lookup_join(wide, labels, ["action_id"], "left")
-    return lookup_join(wide, sites, [INSTALLATION], "left").select(
+    wide = lookup_join(activity.distinct(), people, USER_KEY, "left", sample_from=activity)
+    wide = lookup_join(wide, labels, ["action_id"], "left", sample_from=activity)
+    return lookup_join(wide, sites, [INSTALLATION], "left", sample_from=activity).select(
         *ACTIVITY.names,
         "installation",
         "username",

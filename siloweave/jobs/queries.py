@@ -49,7 +49,9 @@ def consolidation_run(spark: SparkSession, data_dir: str) -> DataFrame:
         export=run.ExportSettings(fresh_folder(spark, "reports")),
     )
     tables = ("am_users_actions", "installations", "am_users", "am_organizations", "am_ual")
-    outputs = {name: warehouse.table(name, columns(installation_id=BIGINT)).read() for name in tables}
+    # With a schema, a table whose load was refused reads as empty.
+    tag_only = columns(installation_id=BIGINT)
+    outputs = {name: warehouse.table(name, tag_only).read() for name in tables}
     outputs["export"] = spark.range(0) if result.sheet is None else result.sheet
     return stack_by_name(
         rows.selectExpr(f"'{name}' AS output_name", "count(*) AS row_count")
@@ -114,7 +116,8 @@ def append_raw_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every log row past the watermarks to the activity table, just as delivered."""
     data = Exports(spark, data_dir)
     warehouse = _adopted(data)
-    warehouse.activity.append(activity_tail(data["users_actions_log"], warehouse.watermarks.known()))
+    tail = activity_tail(data["users_actions_log"], warehouse.watermarks.known())
+    warehouse.activity.append(tail)
     return warehouse.activity.read()
 
 
@@ -123,7 +126,7 @@ def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Exports(spark, data_dir)
     store = _with_watermarks(data).watermarks
     before, stored = store.read(), store.known()
-    copied = {source_id: stored[source_id] for source_id in source_ids_of(data) if source_id in stored}
+    copied = {i: stored[i] for i in source_ids_of(data) if i in stored}
     store.advance(ExportFleet(data).highest_log_ids(copied))
     return (
         before.toDF(INSTALLATION, "old_max_ual")
@@ -213,7 +216,8 @@ def report_export(spark: SparkSession, data_dir: str, now: datetime | None = Non
     """Export the names of organizations, users and objects as three sheets, and read them back."""
     data = Exports(spark, data_dir)
     schema = columns(installation_id=BIGINT, id=BIGINT, name=TEXT)
-    results = [data[name].select(schema.names) for name in ("organizations", "users", "base_objects")]
+    tables = ("organizations", "users", "base_objects")
+    results = [data[name].select(schema.names) for name in tables]
     sheets = export_report(results, fresh_folder(spark, "reports"), now=now)
     return stack_by_name(
         read_sheet(spark, path, schema).select(F.lit(name).alias("sheet"), "*")

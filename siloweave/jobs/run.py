@@ -11,8 +11,9 @@ from siloweave.jobs import refresh
 from siloweave.jobs.fanout import AllSourcesFailed, export_replies, fan_out
 from siloweave.jobs.outcomes import FAILED, OUTCOMES, REFUSED, Outcome
 from siloweave.jobs.sync import CopySettings, sync_activity
+from siloweave.operators.stacking import conform
 from siloweave.plans.activity import listed_watermarks
-from siloweave.schema import TIME, columns
+from siloweave.schema import ACTIVITY, TIME, columns
 from siloweave.session import concurrently, local_frame
 from siloweave.sinks.tables import Table
 from siloweave.sinks.warehouse import Warehouse
@@ -77,7 +78,7 @@ def load_history(warehouse: Warehouse) -> Table:
 def adopt_state(warehouse: Warehouse, activity: DataFrame, installations: DataFrame) -> None:
     """Take over the rows and watermarks of an earlier destination. Doing it twice is harmless."""
     if not warehouse.activity.exists():
-        warehouse.activity.replace(activity)
+        warehouse.activity.replace(conform(activity, ACTIVITY))
     warehouse.watermarks.seed(listed_watermarks(installations))
 
 

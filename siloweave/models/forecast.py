@@ -43,7 +43,8 @@ def weekly_forecast(log: DataFrame, cutoff: date, horizon: int = 12) -> DataFram
     blend = sum(F.col(name) * (weight / sum(weights)) for name, weight in zip(estimates, weights))
     return (
         origins.where("week = 0")
-        .select(INSTALLATION, blend.alias("forecast"), F.posexplode("ahead").alias("week", "actual"))
+        .withColumn("forecast", blend)
+        .selectExpr(INSTALLATION, "forecast", "posexplode(ahead) AS (week, actual)")
         .withColumn("week_start", F.date_add(F.lit(cutoff), 7 * F.col("week")))
         .select(INSTALLATION, "week_start", "actual", "forecast")
     )

@@ -35,14 +35,21 @@ def learn_probability(examples: DataFrame, features: Sequence[str], label: str)
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def cluster_profiles(profiles: DataFrame, key: Sequence[str], clusters: int) -> DataFrame:
-    """Add ``cluster``, from 0, by k-means on the array column ``profile``."""
+def cluster_profiles(
+    profiles: DataFrame, key: Sequence[str], axes: Column, clusters: int
+) -> DataFrame:
+    """Replace the map column ``weights`` by a ``cluster``, from 0, found by k-means.
+
+    ``axes`` is the array of the map keys to measure distance along. An absent key weighs 0.
+    """
     profiles = materialize(profiles, "profiles")
     total = profiles.count()
     if not total:
-        return profiles.withColumn("cluster", F.lit(0))
+        return profiles.drop("weights").withColumn("cluster", F.lit(0))
 
-    profiles = profiles.withColumn("profile", array_to_vector(F.col("profile")))
+    point = array_to_vector(F.expr("transform(axes, axis -> coalesce(weights[axis], 0D))"))
+    profiles = profiles.withColumn("axes", axes).withColumn("profile", point)
+    profiles = materialize(profiles.drop("axes", "weights"), "points")
     training = _in_stable_order(profiles.select(*key, "profile"), key, total)
     for seed in _SEEDS:
         learner = KMeans(
@@ -52,7 +59,7 @@ def cluster_profiles(profiles: DataFrame, key: Sequence[str], clusters: int) ->
         # A start from which a centre ends up without members is rare, and another seed cures it.
         if sum(map(bool, model.summary.clusterSizes)) == len(model.clusterCenters()):
             break
-    return model.transform(profiles)
+    return model.transform(profiles).drop("profile")
 
 
 def _in_stable_order(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siloweave.functions.times import moment
@@ -16,23 +16,10 @@ from siloweave.storage import materialize
 
 def user_segments(log: DataFrame, action_modules: DataFrame, segments: int = 6) -> DataFrame:
     """Group the users of all installations by the share of their rows in each module."""
-    modules = sorted(row.module for row in action_modules.select("module").distinct().collect())
+    modules = action_modules.agg(F.sort_array(F.collect_set("module"))).scalar()
     rows = lookup_join(log.where("user_id IS NOT NULL"), action_modules, ACTION_KEY)
-
-    def share(module: Column) -> Column:
-        return F.coalesce(F.try_element_at("uses", module), F.lit(0)) / F.col("actions")
-
-    profiles = (
-        count_ids(rows, [*USER_KEY, "module"], "uses")
-        .groupBy(USER_KEY)
-        .agg(
-            F.expr("sum(uses) AS actions"),
-            F.expr("map_from_entries(collect_list((module, uses))) AS uses"),
-        )
-        .withColumn("profile", F.transform(F.lit(modules).cast("array<string>"), share))
-        .drop("uses")
-    )
-    clustered = cluster_profiles(profiles, USER_KEY, segments)
+    profiles = _shares(count_ids(rows, [*USER_KEY, "module"], "uses"), "module")
+    clustered = cluster_profiles(profiles, USER_KEY, modules, segments)
     return clustered.selectExpr(*USER_KEY, "actions", "cluster AS segment")
 
 
@@ -42,37 +29,24 @@ def action_recommendations(
     cutoff: datetime,
     count: int = 5,
     clusters: int = 10,
-    dimensions: int = 128,
 ) -> DataFrame:
     """Suggest to each user visible actions that they had not tried before ``cutoff``.
 
-    Users of all installations are clustered by the square roots of their action shares, with
-    action ids folded into ``dimensions``. An action's ``score`` is the share of the cluster who
-    use it. Matrix factorization would gather all users of a popular action in one task, whereas a
-    cluster is a plain aggregate.
+    Users of all installations are clustered by the square roots of their action shares, and an
+    action's ``score`` is the share of the cluster who use it. Matrix factorization would gather all
+    users of a popular action in one task, whereas a cluster is a plain aggregate.
     """
     offered = by_action(visible_actions(actions))
     earlier = user_events(log).where(F.col("date") < moment(cutoff))
-    uses = count_ids(
-        lookup_join(earlier, offered, ACTION_KEY, "left_semi"), [*USER_KEY, "action_id"], "uses"
+    earlier = lookup_join(earlier, offered, ACTION_KEY, "left_semi")
+    uses = count_ids(earlier, [*USER_KEY, "action_id"], "uses")
+    profiles = _shares(uses, "action_id").selectExpr(
+        *USER_KEY,
+        "map_keys(weights) AS tried",
+        "transform_values(weights, (action, share) -> sqrt(share)) AS weights",
     )
-    profiles = (
-        uses.groupBy(*USER_KEY, F.expr(f"int(pmod(action_id, {dimensions})) AS axis"))
-        .agg(F.expr("sum(uses) AS uses"), F.expr("collect_list(action_id) AS tried"))
-        .groupBy(USER_KEY)
-        .agg(
-            F.expr("flatten(collect_list(tried)) AS tried"),
-            F.expr("map_from_entries(collect_list((axis, uses))) AS uses"),
-            F.expr("sum(uses) AS total"),
-        )
-        .selectExpr(
-            *USER_KEY,
-            "tried",
-            f"transform(sequence(0, {dimensions - 1}), i -> sqrt(coalesce(uses[i], 0) / total))"
-            " AS profile",
-        )
-    )
-    members = cluster_profiles(profiles, USER_KEY, clusters).drop("profile")
+    catalogue = offered.agg(F.sort_array(F.collect_set("action_id"))).scalar()
+    members = cluster_profiles(profiles, USER_KEY, catalogue, clusters)
     members = materialize(members, "cluster-members")
 
     sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
@@ -96,3 +70,15 @@ def action_recommendations(
         .selectExpr(*USER_KEY, f"posexplode({untried}) AS (place, pick)")
         .selectExpr(*USER_KEY, "place + 1 AS position", "pick.action_id", "pick.score")
     )
+
+
+def _shares(counts: DataFrame, kind: str) -> DataFrame:
+    """Each user's ``actions``, and as ``weights`` the share of them of each ``kind``."""
+    return (
+        counts.groupBy(USER_KEY)
+        .agg(
+            F.expr("sum(uses) AS actions"),
+            F.expr(f"map_from_entries(collect_list(({kind}, uses))) AS weights"),
+        )
+        .withColumn("weights", F.expr("transform_values(weights, (kind, uses) -> uses / actions)"))
+    )

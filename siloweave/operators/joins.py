@@ -22,17 +22,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup_join(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a dimension as ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     A dimension within the broadcast threshold is left to Spark, which broadcasts it. Beyond that,
     a sample of the facts finds the hot keys, null included, and only those are salted. The sample
-    steers the layout alone: every row is joined whatever it finds.
+    steers the layout alone: every row is joined whatever it finds. If the facts are costly to
+    compute, ``sample_from`` can name a cheaper frame with much the same keys.
     """
     on = list(on)
     is_plain = facts.isStreaming or fits_broadcast(dimension)
-    shards = None if is_plain else _shards_of_hot_keys(facts, on)
+    shards = None if is_plain else _shards_of_hot_keys(sample_from or facts, on)
     if shards is None:
         return facts.join(dimension, on, how)
 

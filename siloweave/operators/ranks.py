@@ -37,7 +37,8 @@ def ranked_histogram(rows: DataFrame, group: Sequence[str], value: str) -> DataF
 
 def percentile(value: str, percent: int) -> Column:
     """The smallest value that at least ``percent`` percent of the rows do not exceed."""
-    return F.min(F.when(F.expr(f"100 * (below + occurrences) >= {percent} * population"), F.col(value)))
+    covers_enough = F.expr(f"100 * (below + occurrences) >= {percent} * population")
+    return F.min(F.when(covers_enough, F.col(value)))
 
 
 def median(value: str) -> Column:

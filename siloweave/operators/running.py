@@ -107,7 +107,9 @@ def _fold_earlier(
     block, total, carried = (f"_{part}{len(block_bits)}" for part in ("block", "total", "carried"))
     block_key = [*group, *leading, block]
 
-    blocked = rows.withColumn(block, F.shiftright(last, bits))
+    # A block that cannot be null keeps the join from pushing a different filter into each of its
+    # sides, so the sides can share the shuffles below them.
+    blocked = rows.withColumn(block, F.coalesce(F.shiftright(last, bits), F.lit(0)))
     totals = blocked.groupBy(*block_key).agg(aggregate(value).alias(total))
     before_block = _fold_earlier(
         totals, group, [*leading, block], F.col(total), carried, aggregate, combine, coarser

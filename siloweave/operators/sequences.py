@@ -7,7 +7,7 @@ user sees one row per slot, which the calendar bounds.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from siloweave.functions.times import interval, slot_of
@@ -29,33 +29,35 @@ def number_sessions(slots: DataFrame, key: Sequence[str], timeout: timedelta) ->
     )
 
 
-def neighbouring_rows(
+def with_previous_row(
     rows: DataFrame,
     key: Sequence[str],
-    fields: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str] = (),
     slot_width: timedelta = timedelta(minutes=30),
 ) -> DataFrame:
-    """Each key's consecutive rows, as the structs ``earlier`` and ``later``.
+    """Each row but the first of its key, with the time and ``values`` of the row before it.
 
-    Rows are ordered by ``fields``, of which the first is a time that is never null. Pairs inside a
-    slot come from a window over that slot. The rest join a slot's last row to the next slot's
-    first.
+    The first column of ``order`` is the time and is never null. The earlier row's columns are
+    called ``previous_<name>``. Most rows find it inside their slot. The rest are first in their
+    slot, and take the last row of the slot before.
     """
-    in_slot = Window.partitionBy(*key, "_slot").orderBy(*fields)
-    row = F.struct(*fields)
-    linked = rows.withColumn("_slot", slot_of(fields[0], slot_width)).select(
-        *key,
-        F.lag(row).over(in_slot).alias("earlier"),
-        row.alias("later"),
-        F.lead(fields[0]).over(in_slot).isNull().alias("_closes_slot"),
-    )
-    opens_slot = F.col("earlier").isNull()
-    inside = linked.where(~opens_slot)
+    time = order[0]
+    carried = [time, *values]
+
+    def look_back(window: WindowSpec) -> dict[str, Column]:
+        return {f"previous_{name}": F.lag(name).over(window) for name in carried}
 
-    ends = linked.where(opens_slot | F.col("_closes_slot")).withColumn("_opens_slot", opens_slot)
-    along_ends = Window.partitionBy(*key).orderBy(f"later.{fields[0]}", "_closes_slot")
-    across = ends.withColumn("earlier", F.lag("later").over(along_ends)).where(
-        F.col("_opens_slot") & F.col("earlier").isNotNull()
+    in_slot = Window.partitionBy("_slot", *key).orderBy(*order)
+    linked = rows.withColumn("_slot", slot_of(time, slot_width)).withColumns(
+        {**look_back(in_slot), "_closes_slot": F.lead(time).over(in_slot).isNull()}
+    )
+    has_previous = F.col(f"previous_{time}").isNotNull()
+    across_slots = (
+        linked.withColumn("_opens_slot", ~has_previous)
+        .where("_opens_slot OR _closes_slot")
+        .withColumns(look_back(Window.partitionBy(*key).orderBy(time, "_closes_slot")))
+        .where("_opens_slot")
     )
-    pair = [*key, "earlier", "later"]
-    return inside.select(pair).unionByName(across.select(pair))
+    result = [*key, *carried, *look_back(in_slot)]
+    return linked.select(result).union(across_slots.select(result)).where(has_previous)

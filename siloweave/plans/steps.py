@@ -101,7 +101,7 @@ def source_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enabled sources' three kinds of research record, stacked although their columns differ."""
+    """The enabled sources' three kinds of research record, stacked by column name."""
     data = Exports(spark, data_dir)
     fleet, source_ids = ExportFleet(data), source_ids_of(data)
     kinds = [fleet.read(kind, source_ids).withColumn("kind", F.lit(kind)) for kind in RECORD_TABLES]

@@ -91,7 +91,7 @@ def country_rollup(
     located = located.select(*ORGANIZATION_KEY, normalized("country").alias("country"))
     residents = lookup_join(rules.customers("organization_id"), located, ORGANIZATION_KEY)
     usage = customer_usage(log.withColumn("year", F.year("date")), rules, ["year"])
-    level = "CASE WHEN country IS NULL THEN 'total' WHEN year IS NULL THEN 'country' ELSE 'year' END"
+    level = "IF(country IS NULL, 'total', IF(year IS NULL, 'country', 'year'))"
     # A user has one organization, so distinct users add up across organizations.
     return (
         usage.join(residents.drop("organization_id"), USER_KEY)

@@ -55,7 +55,9 @@ def name_matches(
     sites = materialize(named.select("text", INSTALLATION).distinct(), "name-sites")
 
     near = near_equal_texts(sites, max_distance)
-    both_ways = near.selectExpr("stack(2, text, other, other, text) AS (text_a, text_b)", "distance")
+    both_ways = near.selectExpr(
+        "stack(2, text, other, other, text) AS (text_a, text_b)", "distance"
+    )
     equal = sites.groupBy("text").count().where("count > 1").selectExpr("text", "text", "0")
 
     def side(rows: DataFrame, suffix: str) -> DataFrame:

@@ -10,7 +10,7 @@ from siloweave.functions.times import day_of, interval, moment
 from siloweave.operators.idsets import count_ids
 from siloweave.operators.itemsets import frequent_itemsets
 from siloweave.operators.pagerank import pagerank
-from siloweave.operators.sequences import neighbouring_rows
+from siloweave.operators.sequences import with_previous_row
 from siloweave.plans.activity import by_action, user_events, visible_actions
 from siloweave.reports.sessions import SESSION_TIMEOUT
 from siloweave.schema import ACTION_KEY, CATALOG_SOURCE, INSTALLATION, USER_KEY
@@ -25,11 +25,9 @@ def moves(log: DataFrame, timeout: timedelta = SESSION_TIMEOUT) -> DataFrame:
     """One row each time a user goes from one action to the next within ``timeout``."""
     rows = user_actions(log).distinct()
     return (
-        neighbouring_rows(rows, USER_KEY, ["date", "id", "action_id"])
-        .where(F.col("later.date") - F.col("earlier.date") <= interval(timeout))
-        .selectExpr(
-            *USER_KEY, "earlier.action_id AS from_action_id", "later.action_id AS to_action_id"
-        )
+        with_previous_row(rows, USER_KEY, ["date", "id"], ["action_id"])
+        .where(F.col("date") - F.col("previous_date") <= interval(timeout))
+        .selectExpr(*USER_KEY, "previous_action_id AS from_action_id", "action_id AS to_action_id")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siloweave.functions.times import period_of, whole_seconds
 from siloweave.operators.joins import lookup_join
-from siloweave.operators.sequences import neighbouring_rows
+from siloweave.operators.sequences import with_previous_row
 from siloweave.plans.activity import user_events
 from siloweave.schema import ACTION_KEY, INSTALLATION, USER_KEY
 from siloweave.storage import materialize
@@ -43,10 +43,10 @@ def pause_quantiles(
 ) -> DataFrame:
     """Percentiles of the seconds between a user's rows, off by at most 1/``accuracy`` in rank."""
     rows = user_events(log).select(*USER_KEY, "date", "id").distinct()
-    pause = whole_seconds("earlier.date", "later.date")
+    pause = whole_seconds("previous_date", "date")
     found = F.percentile_approx(pause, [percent / 100 for percent in percents], accuracy)
     return (
-        neighbouring_rows(rows, USER_KEY, ["date"])
+        with_previous_row(rows, USER_KEY, ["date"])
         .groupBy(INSTALLATION)
         .agg(F.count("*").alias("gaps"), found.alias("seconds"))
         .withColumn("percentile", F.lit(list(percents)))

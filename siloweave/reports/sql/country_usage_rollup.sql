@@ -4,7 +4,8 @@ WITH used AS (
     JOIN ${organization_list} o USING (installation_id, organization_id)
     WHERE o.country IS NOT NULL
 )
-SELECT CASE grouping(country, year) WHEN 0 THEN 'year' WHEN 1 THEN 'country' ELSE 'total' END AS level,
+SELECT CASE grouping(country, year) WHEN 0 THEN 'year' WHEN 1 THEN 'country' ELSE 'total' END
+           AS level,
        country, year, count(*) AS actions,
        count(DISTINCT (installation_id, user_id)) AS active_users,
        count(DISTINCT (installation_id, organization_id)) AS active_organizations

@@ -8,7 +8,7 @@ writer at a time.
 
 import re
 from collections.abc import Callable, Mapping, Sequence
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,26 +38,32 @@ class Table(Protocol):
     def replace(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame: ...
 
 
-class ParquetTable:
-    """A table in a folder. With a ``schema`` it reads as empty before its first write.
+class Layout(NamedTuple):
+    """How a table is stored.
 
-    A partitioned write is rebalanced, which gives a small partition one file and splits a hot one
-    among many tasks. Turn ``rebalance`` off where each task meets only a few partitions anyway.
+    A folder has partition columns, and SQL expressions that group its rows into files. Rebalancing
+    merges small groups and splits large ones. A database takes SQL types for some of the columns.
     """
 
+    partition_by: Sequence[str] = ()
+    rebalance_by: Sequence[str] = ()
+    column_types: str | None = None
+
+
+class ParquetTable:
+    """A table in a folder. With a ``schema`` it reads as empty before its first write."""
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType | None = None,
-        partition_by: Sequence[str] = (),
-        rebalance: bool = True,
+        layout: Layout = Layout(),
     ):
         self.spark = spark
         self.path = str(path)
         self.schema = schema
-        self.partition_by = list(partition_by)
-        self.rebalance = rebalance
+        self.layout = layout
 
     def exists(self) -> bool:
         """Whether anything was ever published."""
@@ -96,9 +102,10 @@ class ParquetTable:
 
     def _commit(self, rows: DataFrame, marker: str, audit: Audit | None = None) -> DataFrame:
         number = max(self._all_commits(), default=0) + 1
-        if self.partition_by and self.rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.parquet(self._folder(number), partitionBy=self.partition_by or None)
+        if self.layout.rebalance_by:
+            group = F.xxhash64(*map(F.expr, self.layout.rebalance_by))
+            rows = rows.withColumn("_group", group).hint("rebalance", "_group").drop("_group")
+        rows.write.parquet(self._folder(number), partitionBy=self.layout.partition_by or None)
         written = self._read([number], rows.schema).drop(COMMIT)
         if audit:
             audit(written)
@@ -116,7 +123,7 @@ class ParquetTable:
         if not folders:
             return local_frame(self.spark, [], schema)
         rows = reader.schema(schema).parquet(*folders)
-        return rows.select(schema.names) if self.partition_by else rows
+        return rows.select(schema.names) if self.layout.partition_by else rows
 
     def _all_commits(self) -> list[int]:
         return sorted(map(_number, glob(self.spark, child(self.path, f"{COMMIT}=*"))))

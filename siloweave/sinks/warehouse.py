@@ -1,18 +1,21 @@
 """The consolidated database: a folder of Parquet tables, or a SQL database."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from siloweave.schema import ACTIVITY, INSTALLATION, WATERMARKS
 from siloweave.sinks.jdbc import DatabaseTable
-from siloweave.sinks.tables import ParquetTable, Table
+from siloweave.sinks.tables import Layout, ParquetTable, Table
 from siloweave.sinks.watermarks import WatermarkStore
 from siloweave.sources.jdbc import Database
 from siloweave.storage import child, fresh_folder
 
+# A file holds one installation, so its id statistics show at once whether it reaches past that
+# watermark. Runs of 65,536 ids are dealt into 32 groups, so a hot installation has many writers.
+ACTIVITY_LAYOUT = Layout([INSTALLATION], [INSTALLATION, "pmod(shiftright(id, 16), 32)"])
+
 
 class Warehouse(ABC):
     """The tables that the jobs fill."""
@@ -22,14 +25,14 @@ class Warehouse(ABC):
 
     @abstractmethod
     def table(
-        self, name: str, schema: StructType | None = None, partition_by: Sequence[str] = ()
+        self, name: str, schema: StructType | None = None, layout: Layout = Layout()
     ) -> Table:
         """A table by name, whether or not it exists yet."""
 
     @property
     def activity(self) -> Table:
         """The copied log rows of all installations."""
-        return self.table("am_ual", ACTIVITY, partition_by=[INSTALLATION])
+        return self.table("am_ual", ACTIVITY, ACTIVITY_LAYOUT)
 
     @property
     def watermarks(self) -> WatermarkStore:
@@ -50,9 +53,9 @@ class FolderWarehouse(Warehouse):
         return cls(spark, fresh_folder(spark, "warehouse"))
 
     def table(
-        self, name: str, schema: StructType | None = None, partition_by: Sequence[str] = ()
+        self, name: str, schema: StructType | None = None, layout: Layout = Layout()
     ) -> ParquetTable:
-        return ParquetTable(self.spark, child(self.root, name), schema, partition_by)
+        return ParquetTable(self.spark, child(self.root, name), schema, layout)
 
 
 class DatabaseWarehouse(Warehouse):
@@ -63,6 +66,6 @@ class DatabaseWarehouse(Warehouse):
         self.database = database
 
     def table(
-        self, name: str, schema: StructType | None = None, partition_by: Sequence[str] = ()
+        self, name: str, schema: StructType | None = None, layout: Layout = Layout()
     ) -> DatabaseTable:
-        return DatabaseTable(self.spark, self.database, name, schema)
+        return DatabaseTable(self.spark, self.database, name, schema, layout)

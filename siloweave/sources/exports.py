@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siloweave.schema import (
     ACTIVITY,
@@ -12,7 +13,7 @@ from siloweave.schema import (
     TEXT,
     columns,
 )
-from siloweave.storage import child
+from siloweave.storage import child, is_file
 
 # Declared schemas spare each read a look at the files' footers.
 _SCHEMAS = {
@@ -41,7 +42,7 @@ TABLE_NAMES = tuple(_SCHEMAS)
 
 
 class Exports:
-    """Reads ``<folder>/<export>.parquet``, each a file or a folder of files.
+    """Reads ``<folder>/<export>.parquet``, each a file or a folder, which may be partitioned.
 
     A table goes by the name of its export (``app_users``, ``lookup_names``) or by its name inside
     an installation (``users``, ``countries``).
@@ -50,26 +51,34 @@ class Exports:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._found_schemas: dict[str, StructType] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         """A table with the columns that the library knows."""
         schema = _SCHEMAS.get(_EXPORT_OF.get(table, table))
-        return self._load(self.spark.read.schema(schema) if schema else self.spark.read, table)
+        return self._load(table, schema) if schema else self.whole(table)
 
     def whole(self, table: str) -> DataFrame:
         """A table with every column that its files hold."""
-        return self._load(self.spark.read, table)
+        if table not in self._found_schemas:
+            self._found_schemas[table] = self.spark.read.parquet(self._path(table)).schema
+        return self._load(table, self._found_schemas[table])
 
     def stream(self, export: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The files of an export as they arrive."""
         reader = self.spark.readStream.schema(_SCHEMAS[export])
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        # The file source takes a folder or a pattern. Braces make a pattern of a single file too.
-        return reader.parquet(child(self.folder, f"{{{export}}}.parquet"))
+        if is_file(self.spark, self._path(export)):
+            # The file source takes a folder or a pattern. Braces make a pattern of a single file.
+            return reader.parquet(child(self.folder, f"{{{export}}}.parquet"))
+        return reader.parquet(self._path(export))
 
-    def _load(self, reader, table: str) -> DataFrame:
-        rows = reader.parquet(child(self.folder, f"{_EXPORT_OF.get(table, table)}.parquet"))
+    def _path(self, table: str) -> str:
+        return child(self.folder, f"{_EXPORT_OF.get(table, table)}.parquet")
+
+    def _load(self, table: str, schema: StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(self._path(table))
         if table in _SHARED_EXPORTS:
             return rows.where(F.col("source_table") == table).drop("source_table")
         return rows

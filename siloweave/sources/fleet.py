@@ -28,6 +28,10 @@ logger = logging.getLogger(__name__)
 
 LOG = "users_actions_log"
 
+# What a table name of an ad-hoc query can stand for.
+_WHOLE_TABLE = "SELECT * FROM {table}"
+_OWN_ROWS = "SELECT * EXCEPT (installation_id) FROM {table} WHERE installation_id = _source_id"
+
 
 class Fleet(ABC):
     """A set of installations with one schema."""
@@ -121,7 +125,7 @@ class ExportFleet(Fleet):
             tables[name], views[name] = self.exports.whole(name), _WHOLE_TABLE
             if INSTALLATION in tables[name].columns:
                 tables[name] = tables[name].where(F.col(INSTALLATION).isin(list(source_ids)))
-                views[name] = _ROWS_OF_SOURCE
+                views[name] = _OWN_ROWS
         sources = local_frame(self.spark, [(i,) for i in source_ids], columns(_source_id=BIGINT))
         replies = self.spark.sql(
             "SELECT reply.*, _source_id FROM {_sources}"
@@ -170,14 +174,12 @@ class DatabaseFleet(Fleet):
         return self.databases[source_id].query(self.spark, sql)
 
     def read(self, name: str, source_ids: Sequence[int]) -> DataFrame:
-        return materialize(super().read(name, source_ids), name)
+        if "id" not in SOURCE_TABLES[name].names:
+            return materialize(super().read(name, source_ids), name)
+        return self._read_in_chunks(name, dict.fromkeys(source_ids, IdRange()))
 
     def read_log(self, ranges: Mapping[int, IdRange]) -> DataFrame:
-        def chunks(source_id: int) -> DataFrame:
-            rows = self.databases[source_id].read_ids(self.spark, LOG, ranges[source_id])
-            return tag(rows, source_id)
-
-        return materialize(self._stack_as(LOG, concurrently(self.spark, chunks, ranges)), LOG)
+        return self._read_in_chunks(LOG, ranges)
 
     def highest_log_ids(self, above: Mapping[int, int]) -> dict[int, int]:
         def highest(source_id: int) -> int | None:
@@ -199,9 +201,12 @@ class DatabaseFleet(Fleet):
             message = message.replace(password, "***")
         return message
 
+    def _read_in_chunks(self, name: str, ranges: Mapping[int, IdRange]) -> DataFrame:
+        def chunks(source_id: int) -> DataFrame:
+            rows = self.databases[source_id].read_ids(self.spark, name, ranges[source_id])
+            return tag(rows, source_id)
 
-_WHOLE_TABLE = "SELECT * FROM {table}"
-_ROWS_OF_SOURCE = "SELECT * EXCEPT (installation_id) FROM {table} WHERE installation_id = _source_id"
+        return materialize(self._stack_as(name, concurrently(self.spark, chunks, ranges)), name)
 
 
 def _words(sql: str) -> list[str]:

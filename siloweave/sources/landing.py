@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siloweave.schema import BIGINT, INSTALLATION, TEXT, TIME, columns
+from siloweave.schema import BIGINT, INSTALLATION, TEXT, columns
 
 # How MySQL writes a date that was never set.
 ZERO_DATE = "0000-00-00 00:00:00"
 
 _FIELDS = ("id", "user_id", "date", "action_id")
-_LINE = columns(id=BIGINT, user_id=BIGINT, date=TIME, action_id=BIGINT, broken_line=TEXT)
+_LINE = columns(id=BIGINT, user_id=BIGINT, date=TEXT, action_id=BIGINT, broken_line=TEXT)
 _FOLDER_NUMBER = r"[/=]([0-9]+)/[^/]*$"
 
 
@@ -25,13 +25,12 @@ def read_log_folders(spark: SparkSession, root: str) -> DataFrame:
         recursiveFileLookup=True,
         pathGlobFilter="*.csv*",
         header=True,
-        nullValue=ZERO_DATE,
         columnNameOfCorruptRecord="broken_line",
     )
     installation = F.regexp_extract("_metadata.file_path", _FOLDER_NUMBER, 1).try_cast("bigint")
-    keyless = F.when(F.col("id").isNull() | installation.isNull(), F.to_csv(F.struct(*_FIELDS)))
-    return lines.select(
-        *_FIELDS,
-        installation.alias(INSTALLATION),
-        F.coalesce("broken_line", keyless).alias("broken_line"),
-    )
+    # A cast is several times faster than the CSV reader's own parser of times.
+    date = F.col("date").try_cast("timestamp_ntz")
+    is_bad_date = date.isNull() & (F.col("date") != ZERO_DATE)
+    is_unusable = F.col("id").isNull() | installation.isNull() | is_bad_date
+    broken_line = F.coalesce("broken_line", F.when(is_unusable, F.to_csv(F.struct(*_FIELDS))))
+    return lines.withColumns({"date": date, "broken_line": broken_line, INSTALLATION: installation})

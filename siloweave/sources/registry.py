@@ -73,11 +73,15 @@ def enabled_source_ids(entries: DataFrame) -> list[int]:
     return sorted(entry.installation_id for entry in checked if entry.status == "enabled")
 
 
-def enabled_databases(entries: DataFrame, url_template: str = MYSQL_URL) -> dict[int, Database]:
-    """The connection of each enabled source, from entries that were read with their passwords.
+def source_databases(entries: DataFrame, url_template: str = MYSQL_URL) -> dict[int, Database]:
+    """The connection of each source, from entries that were read with their passwords.
 
-    The template may use ``{host}``, ``{port}``, ``{database}`` and ``{installation_id}``.
+    A disabled entry serves where its id has no enabled one. That lets the registry list the master
+    catalogue's source without having it consolidated. The template may use ``{host}``, ``{port}``,
+    ``{database}`` and ``{installation_id}``.
     """
+    usable = _with_status(entries).where("status IN ('enabled', 'disabled')").collect()
+    preferred_last = sorted(usable, key=lambda entry: (entry.status == "enabled", -entry.entry_no))
     return {
         entry.source_id: Database(
             url_template.format(
@@ -89,7 +93,7 @@ def enabled_databases(entries: DataFrame, url_template: str = MYSQL_URL) -> dict
             entry.user,
             entry.password,
         )
-        for entry in _with_status(entries).where("status = 'enabled'").collect()
+        for entry in preferred_last
     }
 
 

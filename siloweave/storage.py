@@ -23,6 +23,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, location = _resolve(spark, path)

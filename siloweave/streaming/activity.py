@@ -36,7 +36,11 @@ _MINUTE = timedelta(minutes=1)
 
 
 def activity_copy(
-    log: DataFrame, watermarks: Mapping[int, int], rules: ActivityRules, table: Table, checkpoint: str
+    log: DataFrame,
+    watermarks: Mapping[int, int],
+    rules: ActivityRules,
+    table: Table,
+    checkpoint: str,
 ) -> StreamJob:
     """Append each qualifying row to ``table`` once, however far apart its repeats arrive.
 

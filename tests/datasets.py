@@ -110,7 +110,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     log = [row for site in sites for row in _awkward_log(rng, site)]
     copied = [row for row in log if rng.random() < (0.7 if row["id"] <= 120 else 0.05)]
     for row in rng.sample(copied, 40):
-        changes = [{"user_id": None}, {"action_id": 2}, {"date": None}, {"id": -500 - row["id"] % 3}]
+        changes = [{"user_id": None}, {"action_id": 2}, {"date": None}, {"id": -500}]
         copied.append(row | rng.choice(changes))
     watermarks = {1: 120, 2: 0, 3: None, 5: 2**50, 6: 10, 7: None, 9: 64}
 
@@ -187,7 +187,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             range(20),
             research_group_id=small_ids,
             configuration_key=[
-                *("Inheritance", "INHERITANCE", "Inhéritance", "Inhéritance"),
+                *("Inheritance", "INHERITANCE", "Inh\u00e9ritance", "Inhe\u0301ritance"),
                 *("Inheritance ", "InheritanceMode", "Météo", "meteo", "", None),
             ],
             subkey=["a", "", None],

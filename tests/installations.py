@@ -42,7 +42,7 @@ class Installations:
         return self.add(source, "users_actions_log", [event(row_id, **values) for row_id in ids])
 
     def damage(self, source: int, table: str):
-        """Add a deliberately corrupt file that only a scan notices. Returns a function to mend it."""
+        """Add a deliberately corrupt file that only a scan notices. Returns its remedy."""
         path = self.add(source, table, [])
         intact = path.read_bytes()
         path.write_bytes(b"this is not parquet")

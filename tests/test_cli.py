@@ -5,7 +5,7 @@ import pytest
 from siloweave.cli import main
 from siloweave.jobs.run import load_history
 from siloweave.plain_sql import plain_sql
-from tests.comparison import assert_matches_sql, ordered
+from tests.comparison import assert_matches_sql, frame, ordered
 
 
 def test_by_default_only_the_activity_is_copied(spark, awkward_dir, warehouse):
@@ -34,6 +34,23 @@ def test_a_full_run_goes_on_past_a_failing_source_and_says_so(spark, sites, ware
     assert list((tmp_path / "reports").glob("output_*/sheet0/*.csv"))
 
 
+def test_an_existing_database_is_taken_over_in_place(spark, sites, fleet, new_database, tmp_path):
+    sites.log(1, 1, 2, 3)
+    source, destination = new_database(), new_database()
+    for table in ("users", "users_actions", "users_actions_log"):
+        source.create(fleet.table(1, table), table)
+    destination.create(fleet.read("users_actions_log", [1]).where("id = 2"), "am_ual")
+    destination.create(frame(spark, "id int, max_ual int", [(1, 1)]), "installations")
+    registry = tmp_path / "sources.csv"
+    registry.write_text(f"connect,installation_id,host,port,user,password\n1,1,{source.url},1,app,")
+
+    target = ["--warehouse", destination.url]
+    assert main(["adopt", "--database", destination.url, *target]) == 0
+    assert main(["run", "--jdbc", "{host}", "--registry", str(registry), *target]) == 0
+    assert ordered(destination.read(spark, "am_ual").select("id")) == [(2,), (3,)]
+    assert ordered(destination.read(spark, "watermarks")) == [(1, 3)]
+
+
 def test_queries_can_be_listed_shown_and_exported(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
     main(["query", "highest_log_ids", "--exports", awkward_dir])

@@ -44,17 +44,18 @@ def test_stacked_exports_answer_as_each_source_would(spark, awkward_dir, sql):
     tables = ("organizations", "app_users", "research_groups", "users_actions")
     expected = []
     for source in SOURCES:
-        views = [f"{name} AS (FROM main.{name} WHERE installation_id = {source})" for name in tables]
+        views = [f"{t} AS (FROM main.{t} WHERE installation_id = {source})" for t in tables]
         alone = f"WITH {', '.join(views)} SELECT *, {source} FROM ({sql.rstrip(';')}\n)"
         expected += sql_rows(awkward_dir, alone)
     assert_same_rows(fan_out(ExportFleet(Exports(spark, awkward_dir)), SOURCES, sql).rows, expected)
 
 
 def test_the_tag_overwrites_and_repeated_names_are_kept_apart(spark, awkward_dir, fleet):
-    sql = "SELECT 'x' AS installation_id, o.id, o.id, o.id AS `a.b` FROM organizations o WHERE id = 1"
+    sql = "SELECT 'x' AS installation_id, id, id, id AS `a.b` FROM organizations WHERE id = 1"
     for sources in (fleet, ExportFleet(Exports(spark, awkward_dir))):
         rows = fan_out(sources, [1], sql).rows
-        assert (rows.columns, ordered(rows)) == (["id", "id_2", "a.b", "installation_id"], [(1,) * 4])
+        assert rows.columns == ["id", "id_2", "a.b", "installation_id"]
+        assert ordered(rows) == [(1, 1, 1, 1)]
 
 
 def test_a_failing_source_is_skipped_and_reported(sites, fleet):
@@ -65,12 +66,13 @@ def test_a_failing_source_is_skipped_and_reported(sites, fleet):
 
 
 def test_it_is_an_error_if_no_source_answers(spark, awkward_dir):
-    with pytest.raises(AllSourcesFailed, match="no_such_column"):
-        fan_out(ExportFleet(Exports(spark, awkward_dir)), [1, 2], "SELECT no_such_column FROM users")
+    with pytest.raises(AllSourcesFailed, match="misspelt"):
+        fan_out(ExportFleet(Exports(spark, awkward_dir)), [1, 2], "SELECT misspelt FROM users")
 
 
 def test_the_export_numbers_each_source_from_zero(fleet, tmp_path):
     replies = fan_out(fleet, [1, 2], "SELECT id AS `o.id`, name FROM organizations").rows
     sheet = export_replies(replies, str(tmp_path), ["name"], now=datetime(2023, 4, 5, 6, 7, 8))
-    assert ordered(sheet) == [(0, 15, None, 1), (0, 15, None, 2), (1, 1, "farm1", 1), (1, 1, "farm2", 2)]
+    expected = [(0, 15, None, 1), (1, 1, "farm1", 1), (0, 15, None, 2), (1, 1, "farm2", 2)]
+    assert_same_rows(sheet, expected)
     assert list((tmp_path / "output_230405_060708" / "sheet0").glob("*.csv"))

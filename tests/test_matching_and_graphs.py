@@ -30,7 +30,8 @@ def edit_distance(a: str, b: str) -> int:
 def mistype(text: str, rng: random.Random) -> str:
     for _ in range(rng.randint(0, 3)):
         place = rng.randrange(len(text) + 1)
-        text = text[:place] + rng.choice(["", "a", "b", "é", "🌱"]) + text[place + rng.randint(0, 1) :]
+        typed = rng.choice(["", "a", "b", "é", "🌱"])
+        text = text[:place] + typed + text[place + rng.randint(0, 1) :]
     return text
 
 
@@ -109,9 +110,11 @@ def test_navigation_rank_solves_the_linear_system(spark, data_dir):
 
 def test_itemsets_equal_counting_every_subset(spark):
     rng = random.Random(3)
-    baskets = [sorted(rng.sample([-2, 1, 2, 3, 9, 10, 11, 100], rng.randint(1, 6))) for _ in range(60)]
+    items = [-2, 1, 2, 3, 9, 10, 11, 100]
+    baskets = [sorted(rng.sample(items, rng.randint(1, 6))) for _ in range(60)]
     counts = Counter(s for basket in baskets for n in (2, 3, 4) for s in combinations(basket, n))
     expected = [(",".join(map(str, s)), n, n / 60) for s, n in counts.items() if n >= 6]
-    rows = frame(spark, "b long, i long", [(b, i) for b, held in enumerate(baskets) for i in held] * 2)
+    held = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    rows = frame(spark, "b long, i long", held * 2)
     assert 6 in counts.values()
     assert_same_rows(frequent_itemsets(rows, ["b"], "i", Fraction(1, 10), 4), expected)

@@ -174,12 +174,12 @@ def test_forecast_beats_the_yearly_mean_without_seeing_the_future(spark, sample_
 def planted_dir(sample_dir, tmp_path) -> str:
     """The sample plus made-up accounts: a script, a shared login, and staff at a customer."""
     tables = read_tables(sample_dir, "users_actions_log", "app_users", "users_actions")
-    staff_login = sql_rows(sample_dir, "SELECT mode(name) FROM app_users WHERE organization_id = 15")
+    staff = sql_rows(sample_dir, "SELECT mode(name) FROM app_users WHERE organization_id = 15")
     start = datetime(2022, 3, 1, 8)
     habits = {
         9001: ("robot", [timedelta(seconds=n) for n in range(300)]),
         9002: ("lab", [timedelta(days=n // 60, minutes=10 * (n % 60)) for n in range(900)]),
-        9003: (staff_login[0][0], [timedelta(days=n // 4, minutes=n % 4) for n in range(60)]),
+        9003: (staff[0][0], [timedelta(days=n // 4, minutes=n % 4) for n in range(60)]),
     }
     for user, (login, offsets) in habits.items():
         account = dict(id=user, name=login, organization_id=1, is_adminisrator=1, installation_id=1)

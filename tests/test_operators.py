@@ -18,7 +18,7 @@ from siloweave.operators.joins import lookup_join
 from siloweave.operators.ranges import IdRange, in_id_ranges
 from siloweave.operators.ranks import lowest_per_group, median, percentile, ranked_histogram
 from siloweave.operators.running import max_before, number_sorted, sum_before, with_index
-from siloweave.operators.sequences import neighbouring_rows
+from siloweave.operators.sequences import with_previous_row
 from siloweave.operators.stacking import stack_by_name, tag, with_distinct_names
 from tests.comparison import assert_same_rows, frame, ordered
 
@@ -109,9 +109,10 @@ def test_neighbours_are_found_inside_and_across_slots(spark):
     rng = random.Random(2)
     start = datetime(2021, 3, 14, 1)
     rows = [(n % 2, start + timedelta(minutes=10 * rng.randint(0, 40)), n) for n in range(50)]
-    pairs = neighbouring_rows(frame(spark, "u long, t timestamp_ntz, id long", rows), ["u"], ["t", "id"])
+    table = frame(spark, "u long, t timestamp_ntz, id long", rows)
+    pairs = with_previous_row(table, ["u"], ["t", "id"], ["id"])
     expected = [(a[2], b[2]) for a, b in pairwise(sorted(rows)) if a[0] == b[0]]
-    assert_same_rows(pairs.select("earlier.id", "later.id"), expected)
+    assert_same_rows(pairs.select("previous_id", "id"), expected)
 
 
 def test_tag_replaces_a_column_of_the_same_name_and_comes_last(spark):
@@ -120,13 +121,13 @@ def test_tag_replaces_a_column_of_the_same_name_and_comes_last(spark):
 
 
 def test_stacking_aligns_drifted_schemas_in_any_order(spark):
-    noon = datetime(2021, 1, 2, 12)
+    midnight, noon = datetime(2021, 1, 1), datetime(2021, 1, 2, 12)
     frames = [
         frame(spark, "id int, code long, seen date", [(1, 3, date(2021, 1, 1))]),
         frame(spark, "CODE string, id long, extra boolean", [("L4", 2**40, True)]),
         frame(spark, "seen timestamp_ntz, id short", [(noon, 3)]).withColumn("code", F.lit(None)),
     ]
-    expected = [(1, "3", datetime(2021, 1, 1), None), (3, None, noon, None), (2**40, "L4", None, True)]
+    expected = [(1, "3", midnight, None), (3, None, noon, None), (2**40, "L4", None, True)]
     for order in (frames, frames[::-1]):
         assert ordered(stack_by_name(order).select("id", "code", "seen", "extra")) == expected
 
@@ -137,6 +138,6 @@ def test_repeated_column_names_are_numbered(spark):
 
 
 def test_folding_drops_case_and_marks_but_not_spaces(spark):
-    texts = {"Météo ": "meteo ", "MÉTÉO": "meteo", "İ": "i", "Ø": "ø", "": "", None: None}
+    texts = {"Météo ": "meteo ", "ME\u0301TÉO": "meteo", "İ": "i", "Ø": "ø", "": "", None: None}
     rows = frame(spark, "t string", [(text,) for text in texts])
     assert dict(rows.select("t", folded("t")).collect()) == texts

@@ -53,6 +53,13 @@ def test_late_files_repeats_and_a_crash_change_nothing(spark, tmp_path, monkeypa
     assert_matches_sql(result, sql, data_dir)
 
 
+def test_a_log_partitioned_by_installation_can_be_streamed(spark, awkward_dir, tmp_path):
+    log = Exports(spark, awkward_dir)["users_actions_log"]
+    log.write.partitionBy("installation_id").parquet(str(tmp_path / "users_actions_log.parquet"))
+    stream = queries.stream_session_totals
+    assert_matches_sql(stream(spark, str(tmp_path)), plain_sql_of(stream), awkward_dir)
+
+
 def test_a_running_job_picks_up_new_files(spark, awkward_dir, tmp_path):
     data_dir = str(shutil.copytree(awkward_dir, tmp_path / "exports"))
     log = Exports(spark, data_dir).stream("users_actions_log", max_bytes_per_batch=1)

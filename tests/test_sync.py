@@ -52,7 +52,7 @@ def test_a_restart_before_the_watermarks_adds_only_what_arrived_since(sites, fle
     assert copied(warehouse) == [(1, 1), (1, 2), (1, 3)]
 
 
-def test_a_row_inserted_during_the_copy_waits_for_the_next_run(sites, fleet, warehouse, monkeypatch):
+def test_a_row_inserted_mid_copy_waits_for_the_next_run(sites, fleet, warehouse, monkeypatch):
     warehouse.watermarks.advance({1: 0})
     sites.log(1, 1)
     find_highest = fleet.highest_log_ids

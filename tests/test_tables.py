@@ -11,7 +11,7 @@ from siloweave.jobs.marts import merge_daily_usage
 from siloweave.schema import ACTIVITY, BIGINT, columns
 from siloweave.session import local_frame
 from siloweave.sinks.rollups import Rollup, RollupTable
-from siloweave.sinks.tables import KeyedTable, ParquetTable
+from siloweave.sinks.tables import KeyedTable, Layout, ParquetTable
 from siloweave.storage import materialize, shared_folder
 from tests.comparison import ordered
 from tests.datasets import event
@@ -19,9 +19,9 @@ from tests.datasets import event
 PAIRS = columns(k=BIGINT, v=BIGINT)
 
 
-@pytest.mark.parametrize("partition_by", [(), ("k",)])
-def test_appends_add_up_and_a_replacement_starts_over(spark, tmp_path, partition_by):
-    table = ParquetTable(spark, str(tmp_path), PAIRS, partition_by)
+@pytest.mark.parametrize("layout", [Layout(), Layout(["k"], ["k", "v % 2"])])
+def test_appends_add_up_and_a_replacement_starts_over(spark, tmp_path, layout):
+    table = ParquetTable(spark, str(tmp_path), PAIRS, layout)
     assert ordered(table.read()) == []
     for rows in ([(1, 1)], [], [(1, 1), (2**40, 2)]):
         table.append(local_frame(spark, rows, PAIRS))

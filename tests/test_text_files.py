@@ -16,7 +16,7 @@ from tests.datasets import AWKWARD_TEXTS
 
 # The hosts and passwords are made up for the test.
 REGISTRY = (
-    "﻿connect, installation_id, name, host, port, database, user, password, ssh_host\r\n"
+    "\ufeffconnect, installation_id, name, host, port, database, user, password, ssh_host\r\n"
     '1, 007, " north, ""new"" ", a.invalid, 3306, app, reader, made-up-1, gate.invalid\r\n'
     "1, 7, again, b.invalid, 3306, app, reader, made-up-2,\r\n"
     "01, 8, , c.invalid, 3306, app, reader, , \r\n"
@@ -24,6 +24,7 @@ REGISTRY = (
     "1, 9.0, odd, d.invalid, 3306, app, reader, made-up-3,\r\n"
     "1, , short, e.invalid\r\n"
 )
+CELLS = st.none() | st.text() | st.text("\"\\,'=\r\n \0#a")
 
 
 def write(path: Path, text: str) -> str:
@@ -48,9 +49,10 @@ def test_a_hand_kept_registry(spark, tmp_path, caplog):
 
 
 def test_connections_keep_the_password_out_of_sight(spark, tmp_path):
-    entries = registry.read_registry(spark, write(tmp_path / "r.csv", REGISTRY), with_passwords=True)
-    ((source_id, database),) = registry.enabled_databases(entries).items()
-    assert (source_id, database.user, database.password) == (7, "reader", "made-up-1")
+    path = write(tmp_path / "sources.csv", REGISTRY)
+    databases = registry.source_databases(registry.read_registry(spark, path, with_passwords=True))
+    database = databases[7]
+    assert (set(databases), database.user, database.password) == ({7, 8}, "reader", "made-up-1")
     assert database.url.startswith("jdbc:mysql://a.invalid:3306/app?")
     assert "made-up" not in repr(database) and database.quote("id") == "`id`"
 
@@ -89,8 +91,8 @@ def test_chunks_hold_each_row_once_and_match_their_manifest(spark, awkward_dir,
 
 @pytest.mark.parametrize("guard_formulas", [False, True])
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(st.none() | st.text() | st.text("\"\\,'=\r\n \0#a"), min_size=40, max_size=80))
-@example(texts=[*AWKWARD_TEXTS, "x" * 1_100_000, "﻿"])
+@given(texts=st.lists(CELLS, min_size=40, max_size=80))
+@example(texts=[*AWKWARD_TEXTS, "x" * 1_100_000, '"\0', "\ufeff"])
 def test_any_text_survives_a_report(spark, tmp_path_factory, guard_formulas, texts):
     rows = frame(spark, "first string, last string", zip(texts, reversed(texts))).coalesce(1)
     root = str(tmp_path_factory.mktemp("report"))
