@@ -123,15 +123,31 @@ def exclusion_reasons(log: DataFrame, watermarks: DataFrame, rules: ActivityRule
     )
 
 
-def audit_sample(log: DataFrame, copied: DataFrame, rows_per_year: int = 50) -> DataFrame:
+def audit_sample(
+    log: DataFrame, copied: DataFrame, rows_per_year: int = 50, oversampling: float = 4
+) -> DataFrame:
     """A sample of each installation's dated rows per year, each with whether it was ``copied``.
 
     The rows with the lowest SHA-256 of ``<installation>:<id>`` are drawn, so anyone can redraw it.
+    Digests are uniform, so a year's size tells how low the winners will be, and only about
+    ``oversampling`` times the sample is sorted. If that leaves a year short, the bar is raised.
     """
+    strata = [INSTALLATION, "year"]
+    dated = log.where("date IS NOT NULL").withColumn("year", F.year("date"))
+    sizes = materialize(count_ids(dated, strata, "size"), "year-sizes")
+    (wanted,) = sizes.selectExpr(f"coalesce(sum(least(size, {rows_per_year})), 0)").first()
+
     ticket = F.sha2(F.concat_ws(":", *ROW_KEY), 256)
-    strata = [INSTALLATION, F.year("date")]
-    drawn = lowest_per_group(log.where("date IS NOT NULL"), strata, ticket, rows_per_year)
-    drawn = materialize(drawn, "audit-sample")
+    share_below = F.conv(F.substring(ticket, 1, 13), 16, 10).cast("bigint") / 16**13
+    entrants = lookup_join(dated, sizes, strata).withColumn("ticket", ticket)
+    while True:
+        likely = entrants.where(share_below * F.col("size") <= oversampling * rows_per_year)
+        drawn = lowest_per_group(likely.distinct(), strata, "ticket", rows_per_year)
+        drawn = materialize(drawn, "audit-sample")
+        if drawn.count() >= wanted:
+            break
+        oversampling *= 16
+
     found = lookup_join(copied.select(ROW_KEY), drawn.select(ROW_KEY), ROW_KEY, "left_semi")
     found = found.distinct().withColumn("copied", F.lit(True))
     return drawn.join(found, ROW_KEY, "left").fillna(False, "copied").select(*log.columns, "copied")

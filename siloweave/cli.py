@@ -1,15 +1,18 @@
-"""The command line: run a consolidation, adopt an old destination, or run a ready-made query."""
+"""Consolidate many same-schema databases, maintain the warehouse and run ready-made queries."""
 
 import argparse
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.logger import PySparkLogger
+from pyspark.sql import DataFrame, SparkSession
 
 from siloweave.catalog import QUERIES
+from siloweave.jobs.maintenance import compact_activity, repair_from_sources
+from siloweave.jobs.outcomes import succeeded
 from siloweave.jobs.run import DEFAULT_QUERY, ExportSettings, Steps, adopt_state, run_consolidation
 from siloweave.jobs.sync import CopySettings
 from siloweave.session import build_session
@@ -18,87 +21,123 @@ from siloweave.sinks.warehouse import DatabaseWarehouse, FolderWarehouse, Wareho
 from siloweave.sources.exports import Exports
 from siloweave.sources.fleet import DatabaseFleet, ExportFleet, Fleet, FolderFleet
 from siloweave.sources.jdbc import Database
-from siloweave.sources.registry import MYSQL_URL, read_registry, source_databases
+from siloweave.sources.registry import (
+    MYSQL_URL,
+    enabled_source_ids,
+    read_registry,
+    source_databases,
+)
 
 USER_VARIABLE = "SILOWEAVE_WAREHOUSE_USER"
 PASSWORD_VARIABLE = "SILOWEAVE_WAREHOUSE_PASSWORD"
 
+_EXPORTS_HELP = "a folder of Parquet tables in which all installations are stacked"
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is 1 if a source failed or a load was refused."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command is _run:
-        if not (args.registry or args.exports):
-            parser.error("--registry is needed unless the exports hold one")
-        if "export" in args.steps and not args.reports:
-            parser.error("the export step needs --reports")
+    if args.command in (_run, _repair) and not (args.registry or args.exports):
+        parser.error("--registry is needed unless the exports hold one")
+    if args.command is _run and "export" in args.steps and not args.reports:
+        parser.error("the export step needs --reports")
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("siloweave").setLevel(logging.INFO)
+    # PySpark would dump a stack trace for each source's error, which is reported anyway.
+    PySparkLogger.getLogger("SQLQueryContextLogger").setLevel(logging.CRITICAL)
     return args.command(args)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="siloweave", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    warehouse_help = f"a folder, or a JDBC URL with ${USER_VARIABLE} and ${PASSWORD_VARIABLE}"
-    exports_help = "a folder of Parquet tables in which all installations are stacked"
-    defaults = CopySettings()
-
-    run = commands.add_parser("run", help="consolidate the enabled sources")
-    run.set_defaults(command=_run)
-    sources = run.add_mutually_exclusive_group(required=True)
-    sources.add_argument("--exports", help=exports_help)
-    sources.add_argument("--folders", help="a folder of <installation id>/<table>.parquet")
-    sources.add_argument(
-        "--jdbc", nargs="?", const=MYSQL_URL, metavar="URL_TEMPLATE", help="the live databases"
+
+    def command(name: str, action: Callable, *shared: argparse.ArgumentParser):
+        subparser = commands.add_parser(name, help=action.__doc__, parents=shared)
+        subparser.set_defaults(command=action)
+        return subparser
+
+    warehouse = argparse.ArgumentParser(add_help=False)
+    warehouse.add_argument(
+        "--warehouse",
+        required=True,
+        help=f"a folder, or a JDBC URL with ${USER_VARIABLE} and ${PASSWORD_VARIABLE}",
     )
-    run.add_argument("--registry", help="the CSV list of sources")
-    run.add_argument("--warehouse", required=True, help=warehouse_help)
+
+    run = command("run", _run, _source_options(), warehouse)
     run.add_argument("--steps", nargs="+", choices=Steps.names(), default=["activity"])
-    run.add_argument("--since", type=datetime.fromisoformat, default=defaults.start)
-    run.add_argument("--staff-organization", type=int, default=defaults.staff_organization)
     run.add_argument("--initial-watermark", type=int, help="start sources that have no watermark")
     run.add_argument("--reports", help="the folder for the export step's report")
     run.add_argument("--sql", default=DEFAULT_QUERY, help="what the export step asks every source")
     run.add_argument("--order-by", nargs="+", default=(), help="the order of the exported rows")
     run.add_argument("--guard-formulas", action="store_true", help="escape text for spreadsheets")
 
-    adopt = commands.add_parser("adopt", help="continue from an earlier destination's state")
-    adopt.set_defaults(command=_adopt)
-    earlier = adopt.add_mutually_exclusive_group(required=True)
+    earlier = command("adopt", _adopt, warehouse).add_mutually_exclusive_group(required=True)
     earlier.add_argument("--exports", help="a folder with its am_ual and installations tables")
     earlier.add_argument("--database", help="its JDBC URL, which may also be the warehouse")
-    adopt.add_argument("--warehouse", required=True, help=warehouse_help)
 
-    query = commands.add_parser("query", help="run a ready-made query")
-    query.set_defaults(command=_query)
+    command("repair", _repair, _source_options(), warehouse)
+    command("compact", _compact, warehouse)
+
+    query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
-    query.add_argument("--exports", required=True, help=exports_help)
+    query.add_argument("--exports", required=True, help=_EXPORTS_HELP)
     query.add_argument("--reports", help="write the whole result here instead of showing some rows")
 
-    commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
+    command("list", _list)
     return parser
 
 
+def _source_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    sources = options.add_mutually_exclusive_group(required=True)
+    sources.add_argument("--exports", help=_EXPORTS_HELP)
+    sources.add_argument("--folders", help="a folder of <installation id>/<table>.parquet")
+    sources.add_argument(
+        "--jdbc", nargs="?", const=MYSQL_URL, metavar="URL_TEMPLATE", help="the live databases"
+    )
+    options.add_argument("--registry", help="the CSV list of sources")
+    options.add_argument("--since", type=datetime.fromisoformat, default=CopySettings.start)
+    options.add_argument("--staff-organization", type=int, default=CopySettings.staff_organization)
+    return options
+
+
 def _run(args: argparse.Namespace) -> int:
+    """Consolidate the enabled sources."""
     spark = _session()
-    if args.registry:
-        registry = read_registry(spark, args.registry)
-    else:
-        registry = Exports(spark, args.exports)["source_registry"]
     result = run_consolidation(
         _fleet(spark, args),
         _warehouse(spark, args.warehouse),
-        registry,
+        _registry(spark, args),
         Steps.only(*args.steps),
         CopySettings(args.since, args.staff_organization, args.initial_watermark),
         ExportSettings(args.reports, args.sql, args.order_by, args.guard_formulas),
     )
-    return 0 if result.succeeded else 1
+    return 0 if succeeded(result.outcomes) else 1
+
+
+def _repair(args: argparse.Namespace) -> int:
+    """Bring the activity table back in line with the sources' logs."""
+    spark = _session()
+    outcomes = repair_from_sources(
+        _fleet(spark, args),
+        _warehouse(spark, args.warehouse),
+        enabled_source_ids(_registry(spark, args)),
+        CopySettings(args.since, args.staff_organization),
+    )
+    return 0 if succeeded(outcomes) else 1
+
+
+def _compact(args: argparse.Namespace) -> int:
+    """Rewrite the activity table with one row per key."""
+    compact_activity(_warehouse(_session(), args.warehouse).activity)
+    return 0
 
 
 def _adopt(args: argparse.Namespace) -> int:
+    """Continue from the rows and watermarks of an earlier destination."""
     spark = _session()
     if args.exports:
         data = Exports(spark, args.exports)
@@ -111,6 +150,7 @@ def _adopt(args: argparse.Namespace) -> int:
 
 
 def _query(args: argparse.Namespace) -> int:
+    """Run a ready-made query."""
     result = QUERIES[args.name](_session(), args.exports)
     if args.reports:
         print(export_report([result], args.reports, [args.name])[args.name])
@@ -120,6 +160,7 @@ def _query(args: argparse.Namespace) -> int:
 
 
 def _list(_: argparse.Namespace) -> int:
+    """List the ready-made queries."""
     width = max(map(len, QUERIES))
     for name, query in QUERIES.items():
         print(f"{name:<{width}}  {inspect.getdoc(query).splitlines()[0]}")
@@ -130,6 +171,12 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _registry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.registry:
+        return read_registry(spark, args.registry)
+    return Exports(spark, args.exports)["source_registry"]
+
+
 def _fleet(spark: SparkSession, args: argparse.Namespace) -> Fleet:
     if args.exports:
         return ExportFleet(Exports(spark, args.exports))

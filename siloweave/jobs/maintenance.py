@@ -1,14 +1,21 @@
 """Rewrite the consolidated activity to undo what imperfect copies left in it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siloweave.audits.copy_health import compare_with_log
+from siloweave.jobs.outcomes import Outcome, outcomes_of_load
+from siloweave.jobs.sync import CopySettings
 from siloweave.operators.idsets import without_ids
 from siloweave.operators.joins import lookup_join
 from siloweave.plans.activity import ActivityRules
 from siloweave.schema import ACTIVITY, INSTALLATION, ROW_KEY
 from siloweave.sinks.tables import Table
+from siloweave.sinks.warehouse import Warehouse
+from siloweave.sources.failures import load_healthy_sources
+from siloweave.sources.fleet import LOG, Fleet
 
 
 def compact_activity(table: Table) -> DataFrame:
@@ -38,9 +45,29 @@ def repair_activity(
         .when(F.col("id") <= F.col("max_ual"), "inserted")
     )
     merged = (
-        lookup_join(compared, watermarks, [INSTALLATION], "left")
+        lookup_join(compared, watermarks, [INSTALLATION], "left", sample_from=log)
         .select(*ACTIVITY.names, outcome.alias("outcome"))
         .where("outcome IS NOT NULL")
     )
     history = without_ids(copied, log, [INSTALLATION]).distinct()
     return table.replace(merged.unionByName(history.withColumn("outcome", F.lit("history"))))
+
+
+def repair_from_sources(
+    fleet: Fleet,
+    warehouse: Warehouse,
+    source_ids: Sequence[int],
+    settings: CopySettings = CopySettings(),
+) -> list[Outcome]:
+    """Run ``repair_activity`` on the sources' whole logs. A failing source keeps its rows."""
+
+    def read(ids: list[int]) -> list[DataFrame]:
+        return [fleet.read(name, ids) for name in (LOG, "users_actions", "users")]
+
+    def repair(tables: list[DataFrame], _: list[int]) -> DataFrame:
+        log, actions, users = tables
+        rules = settings.rules(actions, users)
+        return repair_activity(warehouse.activity, log, warehouse.watermarks.read(), rules)
+
+    written, failures = load_healthy_sources(fleet, source_ids, read, repair)
+    return outcomes_of_load("repair", source_ids, written, failures)

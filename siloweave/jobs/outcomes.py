@@ -29,6 +29,11 @@ class Outcome(NamedTuple):
         return f"{self.step}, source {self.installation_id}: {self.status} ({note})"
 
 
+def succeeded(outcomes: Iterable[Outcome]) -> bool:
+    """Whether nothing failed or was refused."""
+    return all(outcome.status not in (FAILED, REFUSED) for outcome in outcomes)
+
+
 def rows_per_source(rows: DataFrame) -> dict[int, int]:
     """The number of rows of each installation that has any."""
     return dict(rows.groupBy(INSTALLATION).count().collect())

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from siloweave.jobs import refresh
 from siloweave.jobs.fanout import AllSourcesFailed, export_replies, fan_out
-from siloweave.jobs.outcomes import FAILED, OUTCOMES, REFUSED, Outcome
+from siloweave.jobs.outcomes import OUTCOMES, Outcome
 from siloweave.jobs.sync import CopySettings, sync_activity
 from siloweave.operators.stacking import conform
 from siloweave.plans.activity import listed_watermarks
@@ -64,11 +64,6 @@ class Run:
     outcomes: list[Outcome]
     sheet: DataFrame | None = None
 
-    @property
-    def succeeded(self) -> bool:
-        """Whether nothing failed or was refused."""
-        return all(outcome.status not in (FAILED, REFUSED) for outcome in self.outcomes)
-
 
 def load_history(warehouse: Warehouse) -> Table:
     """The table to which every run adds its outcomes."""

@@ -1,5 +1,6 @@
 """Restrict a stacked table to one range of ids per installation."""
 
+import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -9,8 +10,8 @@ from siloweave.operators.joins import lookup_join
 from siloweave.schema import BIGINT, INSTALLATION, columns
 from siloweave.session import local_frame
 
-# With more installations than this, testing every row against the predicate costs more than a join.
-MAX_LITERAL_RANGES = 64
+# More terms than this make the scan's generated method too large for the JVM to compile.
+MAX_LITERAL_RANGES = 28
 
 
 class IdRange(NamedTuple):
@@ -30,12 +31,14 @@ def in_id_ranges(rows: DataFrame, ranges: Mapping[int, IdRange]) -> DataFrame:
     """The rows inside their installation's range. Installations without a range give none.
 
     Bounds that arrive through a join cannot prune a scan, so they are spelled out as literals:
-    Parquet then skips old row groups and a database never sends old rows.
+    Parquet then skips old row groups and a database never sends old rows. Where there are too many,
+    installations with similar lower bounds share the lowest one, and a join does the rest.
     """
     if len(ranges) <= MAX_LITERAL_RANGES:
         terms = [f"({INSTALLATION} = {int(i)} AND {ids.predicate()})" for i, ids in ranges.items()]
         return rows.where(" OR ".join(terms) or "false")
 
+    rows = rows.where(_shared_lower_bounds(ranges))
     bounds = local_frame(
         rows.sparkSession,
         [(installation_id, *ids) for installation_id, ids in ranges.items()],
@@ -43,3 +46,14 @@ def in_id_ranges(rows: DataFrame, ranges: Mapping[int, IdRange]) -> DataFrame:
     )
     inside = "(_after IS NULL OR id > _after) AND (_through IS NULL OR id <= _through)"
     return lookup_join(rows, bounds, [INSTALLATION]).where(inside).select(rows.columns)
+
+
+def _shared_lower_bounds(ranges: Mapping[int, IdRange]) -> str:
+    by_bound = sorted(ranges, key=lambda i: (ranges[i].after is not None, ranges[i].after))
+    size = math.ceil(len(ranges) / MAX_LITERAL_RANGES)
+    groups = [by_bound[start : start + size] for start in range(0, len(by_bound), size)]
+    return " OR ".join(
+        f"({INSTALLATION} IN ({', '.join(f'{i:d}' for i in group)})"
+        f" AND {IdRange(ranges[group[0]].after).predicate()})"
+        for group in groups
+    )

@@ -5,21 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siloweave.operators.idsets import pack_ids, unpack_ids
 from siloweave.operators.joins import lookup_join
 from siloweave.operators.running import sum_before
 from siloweave.storage import materialize
 
 
-def lowest_per_group(
-    rows: DataFrame, group: Sequence[Column | str], order: Column | str, count: int
-) -> DataFrame:
-    """The distinct rows that hold the ``count`` lowest values of ``order`` in each group.
+def lowest_per_group(rows: DataFrame, group: Sequence[str], order: str, count: int) -> DataFrame:
+    """The ``count`` rows of each group with the lowest ``order``.
 
     Spark applies the limit in every map task before it shuffles, as long as ``count`` is within
     ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
-    rank = F.dense_rank().over(Window.partitionBy(*group).orderBy(order))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank").distinct()
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+
+
+def lowest_ids(rows: DataFrame, group: Sequence[str], count: int) -> DataFrame:
+    """Each group's ``count`` lowest distinct ids. Only packed ids are sorted, never the rows."""
+    words = lowest_per_group(pack_ids(rows, group), group, "word", count)
+    return lowest_per_group(unpack_ids(words).select(*group, "id"), group, "id", count)
 
 
 def ranked_histogram(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

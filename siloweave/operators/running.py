@@ -22,6 +22,7 @@ from siloweave.storage import materialize
 
 # A block spans 2**14 values of the ordering column; 2**18 blocks make one of the next level.
 BLOCK_BITS = (14, 18)
+MAX_BLOCK_ROWS = 100_000
 
 
 def sum_before(
@@ -64,25 +65,34 @@ def number_rows(
 
 
 def number_sorted(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column], name: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Like ``number_rows``, for an order on any columns, at the price of a distributed sort."""
     ordered = rows.orderBy(*group, *order).withColumn("_rising", F.monotonically_increasing_id())
     return number_rows(materialize(ordered, "sorted"), group, ["_rising"], name).drop("_rising")
 
 
-def with_index(rows: DataFrame, id_column: str) -> DataFrame:
+def with_index(rows: DataFrame, id_column: str, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """Put ``index`` first: a number from 0 without gaps, by installation and then ``id_column``."""
-    sizes = dict(sorted(rows.groupBy(INSTALLATION).count().collect()))
+    keyed = rows.withColumn("_order", F.coalesce(F.col(id_column).cast("bigint"), F.lit(-(2**63))))
+    blocks = keyed.groupBy(INSTALLATION, F.shiftright("_order", BLOCK_BITS[0])).count()
+    sites = blocks.groupBy(INSTALLATION).agg(F.sum("count"), F.max("count")).collect()
+    sizes = {installation_id: size for installation_id, size, _ in sorted(sites)}
+
+    if all(fullest_block <= max_block_rows for _, _, fullest_block in sites):
+        numbered = number_rows(keyed, [INSTALLATION], ["_order"], "_place")
+    else:
+        # Only copies of one id overfill a block. Their places in a stored table tell them apart.
+        copies = materialize(keyed, "copies").withColumn("_copy", F.monotonically_increasing_id())
+        numbered = number_sorted(copies, [INSTALLATION], ["_order", "_copy"], "_place")
+
     offsets = local_frame(
         rows.sparkSession,
         zip(sizes, accumulate(sizes.values(), initial=0)),
         columns(installation_id=BIGINT, _offset=BIGINT),
     )
-    nulls_first = F.coalesce(F.col(id_column).cast("bigint"), F.lit(-(2**63)))
-    placed = lookup_join(rows, offsets, [INSTALLATION]).withColumn("_order", nulls_first)
-    numbered = number_rows(placed, [INSTALLATION], ["_order"], "_place")
-    return numbered.select(F.expr("_offset + _place AS index"), *rows.columns)
+    placed = lookup_join(numbered, offsets, [INSTALLATION], sample_from=rows)
+    return placed.select(F.expr("_offset + _place AS index"), *rows.columns)
 
 
 def _fold_earlier(

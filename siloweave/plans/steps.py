@@ -72,7 +72,7 @@ def next_log_rows(spark: SparkSession, data_dir: str, count: int = 100) -> DataF
     """The first qualifying rows that the next copy would deliver for each installation."""
     data = Exports(spark, data_dir)
     due = activity.activity_delta(data["users_actions_log"], watermarks_of(data), rules_of(data))
-    return lowest_per_group(due, [INSTALLATION], "id", count)
+    return lowest_per_group(due.distinct(), [INSTALLATION], "id", count)
 
 
 def unconfirmed_activity(spark: SparkSession, data_dir: str) -> DataFrame:

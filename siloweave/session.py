@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # These settings help speed and memory. No result depends on them.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,7 +33,16 @@ def build_session(
 ) -> SparkSession:
     """Start a session. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("siloweave").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if is_local(spark) and not context.getConf().contains(_SHUFFLE_PARTITIONS):
+        spark.conf.set(_SHUFFLE_PARTITIONS, str(4 * context.defaultParallelism))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one machine's Spark process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

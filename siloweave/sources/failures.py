@@ -14,14 +14,14 @@ from siloweave.sources.fleet import Fleet
 logger = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
-Reader = Callable[[list[int]], DataFrame]
+Inputs = TypeVar("Inputs", DataFrame, list[DataFrame])
 
 
 def load_healthy_sources(
     fleet: Fleet,
     source_ids: Sequence[int],
-    read: Reader,
-    write: Callable[[DataFrame, list[int]], Result],
+    read: Callable[[list[int]], Inputs],
+    write: Callable[[Inputs, list[int]], Result],
 ) -> tuple[Result | None, dict[int, str]]:
     """Call ``write(read(ids), ids)`` with the ids of the sources that can be read.
 
@@ -47,14 +47,18 @@ def load_healthy_sources(
     return None, failures
 
 
-def _find_failures(fleet: Fleet, source_ids: list[int], read: Reader) -> dict[int, str]:
+def _find_failures(
+    fleet: Fleet, source_ids: list[int], read: Callable[[list[int]], Inputs]
+) -> dict[int, str]:
     """Try each source alone, cheaply at first, and stop at the first depth that finds a fault."""
 
-    def plan(source_id: int) -> DataFrame:
-        return read([source_id])
+    def plan(source_id: int) -> list[DataFrame]:
+        inputs = read([source_id])
+        return inputs if isinstance(inputs, list) else [inputs]
 
     def scan(source_id: int) -> None:
-        plan(source_id).write.format("noop").mode("append").save()
+        for rows in plan(source_id):
+            rows.write.format("noop").mode("append").save()
 
     def fault(probe: Callable[[int], object], source_id: int) -> str | None:
         try:

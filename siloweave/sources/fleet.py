@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siloweave.operators.ranges import IdRange, in_id_ranges
+from siloweave.operators.ranks import lowest_ids
 from siloweave.operators.stacking import conform, stack_by_name, tag, with_distinct_names
 from siloweave.schema import BIGINT, INSTALLATION, SOURCE_TABLES, columns
 from siloweave.session import concurrently, local_frame
@@ -56,9 +57,14 @@ class Fleet(ABC):
         """The log rows inside each source's id range."""
         return in_id_ranges(self.read(LOG, list(ranges)), ranges)
 
-    def highest_log_ids(self, above: Mapping[int, int]) -> dict[int, int]:
-        """The highest log id of each source that has one above the given id."""
+    def highest_log_ids(self, above: Mapping[int, int], first: int | None = None) -> dict[int, int]:
+        """Each source's highest log id above the given one, or the highest of the ``first`` few.
+
+        A source without such an id is left out.
+        """
         tail = self.read_log({source_id: IdRange(mark) for source_id, mark in above.items()})
+        if first is not None:
+            tail = lowest_ids(tail, [INSTALLATION], first)
         return dict(tail.groupBy(INSTALLATION).agg(F.max("id")).collect())
 
     def query(self, sql: str, source_ids: Sequence[int]) -> DataFrame:
@@ -168,10 +174,10 @@ class DatabaseFleet(Fleet):
         self.databases = dict(databases)
 
     def table(self, source_id: int, name: str) -> DataFrame:
-        return self.databases[source_id].read(self.spark, name)
+        return self._database(source_id).read(self.spark, name)
 
     def answer(self, source_id: int, sql: str) -> DataFrame:
-        return self.databases[source_id].query(self.spark, sql)
+        return self._database(source_id).query(self.spark, sql)
 
     def read(self, name: str, source_ids: Sequence[int]) -> DataFrame:
         if "id" not in SOURCE_TABLES[name].names:
@@ -181,19 +187,19 @@ class DatabaseFleet(Fleet):
     def read_log(self, ranges: Mapping[int, IdRange]) -> DataFrame:
         return self._read_in_chunks(LOG, ranges)
 
-    def highest_log_ids(self, above: Mapping[int, int]) -> dict[int, int]:
+    def highest_log_ids(self, above: Mapping[int, int], first: int | None = None) -> dict[int, int]:
         def highest(source_id: int) -> int | None:
-            key = self.databases[source_id].quote("id")
-            return self.answer(source_id, f"SELECT MAX({key}) AS hi FROM {LOG}").first()[0]
+            ids = IdRange(above[source_id])
+            return self._database(source_id).highest_id(self.spark, LOG, ids, first)
 
         found = zip(above, concurrently(self.spark, highest, above))
-        return {i: int(high) for i, high in found if high is not None and high > above[i]}
+        return {source_id: high for source_id, high in found if high is not None}
 
     def query(self, sql: str, source_ids: Sequence[int]) -> DataFrame:
         return materialize(super().query(sql, source_ids), "replies")
 
     def ping(self, source_id: int) -> None:
-        self.databases[source_id].execute(self.spark)
+        self._database(source_id).execute(self.spark)
 
     def redact(self, message: str) -> str:
         passwords = {database.password for database in self.databases.values()} - {None, ""}
@@ -201,9 +207,14 @@ class DatabaseFleet(Fleet):
             message = message.replace(password, "***")
         return message
 
+    def _database(self, source_id: int) -> Database:
+        if source_id not in self.databases:
+            raise LookupError(f"No connection is known for source {source_id}.")
+        return self.databases[source_id]
+
     def _read_in_chunks(self, name: str, ranges: Mapping[int, IdRange]) -> DataFrame:
         def chunks(source_id: int) -> DataFrame:
-            rows = self.databases[source_id].read_ids(self.spark, name, ranges[source_id])
+            rows = self._database(source_id).read_ids(self.spark, name, ranges[source_id])
             return tag(rows, source_id)
 
         return materialize(self._stack_as(name, concurrently(self.spark, chunks, ranges)), name)

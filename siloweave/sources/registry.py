@@ -29,9 +29,8 @@ def read_registry(spark: SparkSession, path: str, with_passwords: bool = False)
     A byte-order mark and spaces after commas are ignored. Entries are numbered from 1 in file
     order unless the file has its own ``entry_no``. Passwords are left out unless asked for.
     """
-    cells = spark.read.csv(
-        path, header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=True
-    )
+    reader = spark.read.options(escape='"', charToEscapeQuoteEscaping='"')
+    cells = reader.csv(path, header=True, multiLine=True, ignoreLeadingWhiteSpace=True)
     missing = [header for header in REQUIRED_HEADERS if header not in cells.columns]
     if missing:
         raise ValueError(f"The registry lacks the headers: {', '.join(missing)}")

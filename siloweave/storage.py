@@ -1,11 +1,12 @@
 """Paths on any Hadoop file system, and scratch tables in the cluster's shared folder."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siloweave.session import is_local
+
 
 def child(folder: str, *names: str) -> str:
     """Join path segments. Unlike ``pathlib`` this leaves a URI's double slash alone."""
@@ -44,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="siloweave-"))
     return context.getCheckpointDir()

@@ -51,6 +51,26 @@ def test_an_existing_database_is_taken_over_in_place(spark, sites, fleet, new_da
     assert ordered(destination.read(spark, "watermarks")) == [(1, 3)]
 
 
+def test_a_damaged_warehouse_is_compacted_and_repaired(spark, sites, fleet, warehouse, tmp_path):
+    registry = tmp_path / "sources.csv"
+    registry.write_text("connect,installation_id,host,port,user,password\n1,1,h,1,u,\n1,2,h,1,u,\n")
+    for source in (1, 2):
+        sites.log(source, 1, 2)
+    first_rows = fleet.read("users_actions_log", [1, 2]).where("id = 1")
+    warehouse.activity.append(first_rows.union(first_rows))
+    warehouse.watermarks.advance({1: 2, 2: 2})
+    sites.damage(2, "users")
+
+    def keys() -> list[tuple]:
+        return ordered(warehouse.activity.read().select("installation_id", "id"))
+
+    assert main(["compact", "--warehouse", warehouse.root]) == 0
+    assert keys() == [(1, 1), (2, 1)]
+    sources = ["--folders", str(sites.root), "--registry", str(registry)]
+    assert main(["repair", *sources, "--warehouse", warehouse.root]) == 1
+    assert keys() == [(1, 1), (1, 2), (2, 1)]
+
+
 def test_queries_can_be_listed_shown_and_exported(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
     main(["query", "highest_log_ids", "--exports", awkward_dir])

@@ -16,7 +16,7 @@ from siloweave.operators import ranges
 from siloweave.operators.idsets import count_ids, pack_ids, unpack_ids, without_ids
 from siloweave.operators.joins import lookup_join
 from siloweave.operators.ranges import IdRange, in_id_ranges
-from siloweave.operators.ranks import lowest_per_group, median, percentile, ranked_histogram
+from siloweave.operators.ranks import lowest_ids, median, percentile, ranked_histogram
 from siloweave.operators.running import max_before, number_sorted, sum_before, with_index
 from siloweave.operators.sequences import with_previous_row
 from siloweave.operators.stacking import stack_by_name, tag, with_distinct_names
@@ -54,9 +54,10 @@ def test_running_aggregates_do_not_depend_on_the_blocks(spark, block_bits):
     assert_same_rows(summed.join(maxed, ["g", "id"]), expected)
 
 
-def test_index_keeps_repeated_and_null_ids(spark):
+@pytest.mark.parametrize("max_block_rows", [100, 1])
+def test_index_keeps_repeated_and_null_ids(spark, max_block_rows):
     rows = [(5, 2), (5, 2), (None, 2), (2**40, 1), (-1, 1)]
-    indexed = with_index(frame(spark, "id long, installation_id long", rows), "id")
+    indexed = with_index(frame(spark, "id long, installation_id long", rows), "id", max_block_rows)
     assert ordered(indexed) == [(0, -1, 1), (1, 2**40, 1), (2, None, 2), (3, 5, 2), (4, 5, 2)]
 
 
@@ -92,11 +93,11 @@ def test_exact_percentiles(spark):
 
 
 def test_repeats_do_not_use_up_a_limit(spark):
-    rows = frame(spark, "g long, id long", [(1, 1), (1, 1), (1, 1), (1, 5), (1, 9), (2, 3)])
-    assert ordered(lowest_per_group(rows, ["g"], "id", 2)) == [(1, 1), (1, 5), (2, 3)]
+    rows = frame(spark, "g long, id long", [(1, 1), (1, 1), (1, 70), (1, 71), (1, 999), (2, 3)])
+    assert ordered(lowest_ids(rows, ["g"], 2)) == [(1, 1), (1, 70), (2, 3)]
 
 
-@pytest.mark.parametrize("max_literal_ranges", [64, 0])
+@pytest.mark.parametrize("max_literal_ranges", [4, 2, 1])
 def test_id_ranges_as_literals_and_as_a_join(spark, monkeypatch, max_literal_ranges):
     monkeypatch.setattr(ranges, "MAX_LITERAL_RANGES", max_literal_ranges)
     cells = [(site, row_id) for site in range(1, 6) for row_id in (9, 10, 11)]

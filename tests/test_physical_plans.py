@@ -35,7 +35,7 @@ def test_users_are_salted_and_not_broadcast_beyond_the_threshold(plan_of, as_if_
 
 
 def test_a_limit_per_source_applies_before_the_shuffle(plan_of):
-    assert re.search(r"dense_rank\(.*\), 100, Partial", plan_of("next_log_rows"))
+    assert re.search(r"row_number\(.*\), 100, Partial", plan_of("next_log_rows"))
 
 
 def test_gaps_need_only_the_key_columns(plan_of):

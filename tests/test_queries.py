@@ -4,9 +4,11 @@ from functools import cache
 
 import pytest
 
+from siloweave.audits.copy_health import audit_sample
 from siloweave.catalog import QUERIES
 from siloweave.plain_sql import plain_sql_of
-from tests.comparison import run_all, sql_rows
+from siloweave.sources.exports import Exports
+from tests.comparison import assert_matches_sql, run_all, sql_rows
 
 every_query = pytest.mark.parametrize("name", QUERIES)
 
@@ -44,6 +46,12 @@ def test_with_shuffled_and_salted_joins(check, name, awkward_dir, as_if_huge):
     check(name, awkward_dir)
 
 
+def test_the_audit_sample_is_exact_even_if_its_first_bar_is_too_low(spark, sample_dir):
+    data = Exports(spark, sample_dir)
+    drawn = audit_sample(data["users_actions_log"], data["am_ual"], oversampling=0.5)
+    assert_matches_sql(drawn, plain_sql_of(QUERIES["activity_audit_sample"]), sample_dir)
+
+
 def test_the_awkward_rows_give_every_statement_something_to_return(awkward_dir):
     statements = {name: sql for name, query in QUERIES.items() if (sql := plain_sql_of(query))}
     assert [name for name, sql in statements.items() if not sql_rows(awkward_dir, sql)] == []
