@@ -30,9 +30,10 @@ def pagerank(
     """
     edges = materialize(edges, "edges")
     oversized = edges.groupBy("graph").count().where(F.col("count") > max_edges_per_task)
-    is_large = F.col("graph").isin([row.graph for row in oversized.collect()])
+    large_graphs = [row.graph for row in oversized.collect()]
+    is_large = F.col("graph").isin(large_graphs)
     scores = _solve_in_tasks(edges.where(~is_large), damping, tolerance)
-    if edges.where(is_large).isEmpty():
+    if not large_graphs:
         return scores
     return scores.unionByName(_solve_with_joins(edges.where(is_large), damping, tolerance))
 

@@ -64,11 +64,10 @@ class Exports:
             self._found_schemas[table] = self.spark.read.parquet(self._path(table)).schema
         return self._load(table, self._found_schemas[table])
 
-    def stream(self, export: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The files of an export as they arrive."""
+    def stream(self, export: str, max_bytes_per_batch: int = 2**38) -> DataFrame:
+        """The files of an export as they arrive. A long backlog takes several batches."""
         reader = self.spark.readStream.schema(_SCHEMAS[export])
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         if is_file(self.spark, self._path(export)):
             # The file source takes a folder or a pattern. Braces make a pattern of a single file.
             return reader.parquet(child(self.folder, f"{{{export}}}.parquet"))

@@ -10,7 +10,6 @@ ZERO_DATE = "0000-00-00 00:00:00"
 
 _FIELDS = ("id", "user_id", "date", "action_id")
 _LINE = columns(id=BIGINT, user_id=BIGINT, date=TEXT, action_id=BIGINT, broken_line=TEXT)
-_FOLDER_NUMBER = r"[/=]([0-9]+)/[^/]*$"
 
 
 def read_log_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -27,8 +26,8 @@ def read_log_folders(spark: SparkSession, root: str) -> DataFrame:
         header=True,
         columnNameOfCorruptRecord="broken_line",
     )
-    installation = F.regexp_extract("_metadata.file_path", _FOLDER_NUMBER, 1).try_cast("bigint")
-    # A cast is several times faster than the CSV reader's own parser of times.
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    installation = F.substring_index(folder, "=", -1).try_cast("bigint")
     date = F.col("date").try_cast("timestamp_ntz")
     is_bad_date = date.isNull() & (F.col("date") != ZERO_DATE)
     is_unusable = F.col("id").isNull() | installation.isNull() | is_bad_date
