@@ -14,6 +14,7 @@ from siloweave.catalog import QUERIES
 from siloweave.jobs.maintenance import compact_activity, repair_from_sources
 from siloweave.jobs.outcomes import succeeded
 from siloweave.jobs.run import DEFAULT_QUERY, ExportSettings, Steps, adopt_state, run_consolidation
+from siloweave.jobs.snapshot import take_snapshot
 from siloweave.jobs.sync import CopySettings
 from siloweave.session import build_session
 from siloweave.sinks.report import export_report
@@ -38,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is 1 if a source failed or a load was refused."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command in (_run, _repair) and not (args.registry or args.exports):
+    if args.command in (_run, _repair, _snapshot) and not (args.registry or args.exports):
         parser.error("--registry is needed unless the exports hold one")
     if args.command is _run and "export" in args.steps and not args.reports:
         parser.error("the export step needs --reports")
@@ -66,7 +67,11 @@ def _parser() -> argparse.ArgumentParser:
         help=f"a folder, or a JDBC URL with ${USER_VARIABLE} and ${PASSWORD_VARIABLE}",
     )
 
-    run = command("run", _run, _source_options(), warehouse)
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--since", type=datetime.fromisoformat, default=CopySettings.start)
+    rules.add_argument("--staff-organization", type=int, default=CopySettings.staff_organization)
+
+    run = command("run", _run, _source_options(), warehouse, rules)
     run.add_argument("--steps", nargs="+", choices=Steps.names(), default=["activity"])
     run.add_argument("--initial-watermark", type=int, help="start sources that have no watermark")
     run.add_argument("--reports", help="the folder for the export step's report")
@@ -78,9 +83,12 @@ def _parser() -> argparse.ArgumentParser:
     earlier.add_argument("--exports", help="a folder with its am_ual and installations tables")
     earlier.add_argument("--database", help="its JDBC URL, which may also be the warehouse")
 
-    command("repair", _repair, _source_options(), warehouse)
+    command("repair", _repair, _source_options(), warehouse, rules)
     command("compact", _compact, warehouse)
 
+    snapshot = command("snapshot", _snapshot, _source_options(), warehouse)
+    snapshot.add_argument("--to", required=True, help="a new folder for the exports")
+
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     query.add_argument("--exports", required=True, help=_EXPORTS_HELP)
@@ -99,8 +107,6 @@ def _source_options() -> argparse.ArgumentParser:
         "--jdbc", nargs="?", const=MYSQL_URL, metavar="URL_TEMPLATE", help="the live databases"
     )
     options.add_argument("--registry", help="the CSV list of sources")
-    options.add_argument("--since", type=datetime.fromisoformat, default=CopySettings.start)
-    options.add_argument("--staff-organization", type=int, default=CopySettings.staff_organization)
     return options
 
 
@@ -130,6 +136,13 @@ def _repair(args: argparse.Namespace) -> int:
     return 0 if succeeded(outcomes) else 1
 
 
+def _snapshot(args: argparse.Namespace) -> int:
+    """Export the sources and the warehouse's state for the ready-made queries."""
+    spark = _session()
+    fleet, warehouse = _fleet(spark, args), _warehouse(spark, args.warehouse)
+    return 0 if succeeded(take_snapshot(fleet, warehouse, _registry(spark, args), args.to)) else 1
+
+
 def _compact(args: argparse.Namespace) -> int:
     """Rewrite the activity table with one row per key."""
     compact_activity(_warehouse(_session(), args.warehouse).activity)

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siloweave.jobs import fanout, maintenance, marts, refresh, run, sync, transfer
+from siloweave.jobs import fanout, maintenance, marts, refresh, run, snapshot, sync, transfer
+from siloweave.jobs.outcomes import OUTCOMES
 from siloweave.operators.ranges import in_id_ranges
 from siloweave.operators.stacking import stack_by_name
 from siloweave.plans.accounts import count_per_source
 from siloweave.plans.activity import activity_tail, listed_watermarks, ranges_through
 from siloweave.plans.inputs import rules_of, source_frame, source_ids_of, watermarks_of
 from siloweave.schema import BIGINT, INSTALLATION, ROW_KEY, TEXT, columns
+from siloweave.session import local_frame
 from siloweave.sinks.constraints import Constraints
 from siloweave.sinks.report import export_report, read_sheet
 from siloweave.sinks.warehouse import FolderWarehouse
@@ -68,6 +70,15 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.load_history(warehouse).read().select(INSTALLATION, "step", "status", "row_count")
 
 
+def source_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all tables of the enabled sources, and count each source's rows in each export."""
+    data = Exports(spark, data_dir)
+    outcomes = snapshot.take_snapshot(
+        ExportFleet(data), _adopted(data), data["source_registry"], fresh_folder(spark, "snapshot")
+    )
+    return local_frame(spark, outcomes, OUTCOMES).drop("detail").withColumnRenamed("step", "export")
+
+
 def sync_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the new activity of all enabled sources and return the whole activity table."""
     data = Exports(spark, data_dir)

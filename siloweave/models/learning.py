@@ -4,16 +4,16 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siloweave.session import concurrently
 from siloweave.storage import materialize
 
 _ROWS_PER_TASK = 25_000
 _MAX_TASKS = 20_000
-_SEEDS = range(5)
 
 
 def learn_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column:
@@ -36,11 +36,12 @@ def learn_probability(examples: DataFrame, features: Sequence[str], label: str)
 
 
 def cluster_profiles(
-    profiles: DataFrame, key: Sequence[str], axes: Column, clusters: int
+    profiles: DataFrame, key: Sequence[str], axes: Column, clusters: int, starts: int = 1
 ) -> DataFrame:
     """Replace the map column ``weights`` by a ``cluster``, from 0, found by k-means.
 
     ``axes`` is the array of the map keys to measure distance along. An absent key weighs 0.
+    K-means can settle in a poor optimum, so the best of several ``starts`` is kept.
     """
     profiles = materialize(profiles, "profiles")
     total = profiles.count()
@@ -51,14 +52,15 @@ def cluster_profiles(
     profiles = profiles.withColumn("axes", axes).withColumn("profile", point)
     profiles = materialize(profiles.drop("axes", "weights"), "points")
     training = _in_stable_order(profiles.select(*key, "profile"), key, total)
-    for seed in _SEEDS:
-        learner = KMeans(
-            featuresCol="profile", predictionCol="cluster", k=clusters, maxIter=50, tol=1e-3
-        )
-        model = learner.setSeed(seed).fit(training)
-        # A start from which a centre ends up without members is rare, and another seed cures it.
-        if sum(map(bool, model.summary.clusterSizes)) == len(model.clusterCenters()):
-            break
+
+    def fit(seed: int) -> KMeansModel:
+        learner = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3)
+        return learner.setFeaturesCol("profile").setPredictionCol("cluster").fit(training)
+
+    def shortfall(model: KMeansModel) -> tuple[int, float]:
+        return model.summary.clusterSizes.count(0), model.summary.trainingCost
+
+    model = min(concurrently(profiles.sparkSession, fit, range(starts)), key=shortfall)
     return model.transform(profiles).drop("profile")
 
 

@@ -19,7 +19,7 @@ def user_segments(log: DataFrame, action_modules: DataFrame, segments: int = 6)
     modules = action_modules.agg(F.sort_array(F.collect_set("module"))).scalar()
     rows = lookup_join(log.where("user_id IS NOT NULL"), action_modules, ACTION_KEY)
     profiles = _shares(count_ids(rows, [*USER_KEY, "module"], "uses"), "module")
-    clustered = cluster_profiles(profiles, USER_KEY, modules, segments)
+    clustered = cluster_profiles(profiles, USER_KEY, modules, segments, starts=6)
     return clustered.selectExpr(*USER_KEY, "actions", "cluster AS segment")
 
 

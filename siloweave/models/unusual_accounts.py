@@ -108,11 +108,11 @@ def _identities(users: DataFrame) -> DataFrame:
 
 
 def _outlier_scores(accounts: DataFrame) -> dict[str, Column]:
-    """For each score, the mean of its signs' robust z-scores."""
+    """For each score, the lowest robust z-score of its signs: one burst does not make a script."""
     signs = [sign for group in _SIGNS.values() for sign in group]
     found = accounts.selectExpr(*[f"percentile_approx({s}, array(0.5, 0.95))" for s in signs])
     z_scores = {}
     for sign, percentiles in zip(signs, found.first()):
         typical, high = percentiles or (0.0, 0.0)
         z_scores[sign] = (F.expr(sign) - typical) / max((high - typical) / _Z_95, _MIN_SPREAD)
-    return {name: sum(z_scores[s] for s in group) / len(group) for name, group in _SIGNS.items()}
+    return {name: F.least(*map(z_scores.get, group)) for name, group in _SIGNS.items()}

@@ -82,8 +82,7 @@ def action_labels(actions: DataFrame, lookup: DataFrame, id_column: str, label:
 
 
 def count_per_source(rows: DataFrame, sources: DataFrame, name: str) -> DataFrame:
-    """The number of rows of each source in ``sources``, 0 for one that has none."""
-    counts = rows.groupBy(INSTALLATION).count()
-    return sources.join(counts, INSTALLATION, "left").select(
-        F.coalesce("count", F.lit(0)).alias(name), INSTALLATION
-    )
+    """Add to ``sources``, before the tag, how many of ``rows`` each has: 0 if it has none."""
+    counts = rows.groupBy(INSTALLATION).agg(F.count("*").alias(name))
+    counted = sources.join(counts, INSTALLATION, "left").fillna(0, name)
+    return counted.select(*sources.drop(INSTALLATION).columns, name, INSTALLATION)

@@ -1,6 +1,6 @@
 SELECT source_table AS kind,
-       CASE WHEN source_table <> 'germplasms' THEN id END AS id,
-       CASE WHEN source_table <> 'field_entities' THEN research_group_id END AS research_group_id,
+       id,
+       research_group_id,
        CASE WHEN source_table = 'variables' THEN scale_id END AS scale_id,
        installation_id
 FROM research_records

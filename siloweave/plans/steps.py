@@ -3,33 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siloweave.operators.idsets import count_ids
 from siloweave.operators.joins import lookup_join
 from siloweave.operators.ranks import lowest_per_group
 from siloweave.operators.running import number_rows, number_sorted, with_index
 from siloweave.operators.stacking import stack_by_name, tag
 from siloweave.plans import accounts, activity, research
 from siloweave.plans.inputs import log_of, rules_of, source_frame, source_ids_of, watermarks_of
-from siloweave.schema import GROUP_KEY, INSTALLATION, RECORD_TABLES
+from siloweave.schema import ACTION_KEY, GROUP_KEY, INSTALLATION, RECORD_TABLES, ROW_KEY
 from siloweave.sources import registry
 from siloweave.sources.exports import Exports
 from siloweave.sources.fleet import ExportFleet
 
 
 def rejected_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry entries that need fixing, each with its reason."""
-    return registry.rejected_entries(Exports(spark, data_dir)["source_registry"])
+    """The registry entries that need fixing, with the reason and their installation's log size."""
+    data = Exports(spark, data_dir)
+    rejected = registry.rejected_entries(data["source_registry"])
+    return accounts.count_per_source(data["users_actions_log"], rejected, "log_rows")
 
 
 def enabled_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry entries that the jobs will use."""
-    entries = registry.check_entries(Exports(spark, data_dir)["source_registry"])
-    return entries.where("status = 'enabled'").drop("status")
+    """The registry entries that the jobs will use, with the user rows that each will deliver."""
+    data = Exports(spark, data_dir)
+    enabled = registry.check_entries(data["source_registry"]).where("status = 'enabled'")
+    return accounts.count_per_source(data["users"], enabled.drop("status"), "user_rows")
 
 
-def starting_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The installations that have a watermark, and so will be copied."""
-    watermarks = activity.listed_watermarks(Exports(spark, data_dir)["installations"])
-    return watermarks.where("max_ual IS NOT NULL")
+def copy_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The installations that have a watermark, with the rows consolidated so far."""
+    data = Exports(spark, data_dir)
+    watermarks = activity.listed_watermarks(data["installations"]).where("max_ual IS NOT NULL")
+    return accounts.count_per_source(data["am_ual"], watermarks, "copied_rows")
 
 
 def highest_log_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +113,12 @@ def source_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_by_name(kinds).select("kind", "id", "research_group_id", "scale_id", INSTALLATION)
 
 
-def named_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All actions, hidden ones too, with their type, category and module names."""
+def action_uses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All actions, hidden ones too, with their type, category, module and number of log rows."""
     data = Exports(spark, data_dir)
-    return accounts.named_actions(*(data[name] for name in accounts.CATALOG_TABLES))
+    named = accounts.named_actions(*(data[name] for name in accounts.CATALOG_TABLES))
+    uses = count_ids(data["users_actions_log"], ACTION_KEY, "uses").toDF(*ROW_KEY, "uses")
+    return named.join(uses, ROW_KEY, "left").fillna(0, "uses").select(*named.columns, "uses")
 
 
 def indexed_objects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,11 +75,11 @@ SOURCE_TABLES = {
     ),
     "research_groups": columns(id=BIGINT, organization_id=BIGINT, installation_id=BIGINT),
     "base_objects": columns(id=BIGINT, name=TEXT, user_id=BIGINT, installation_id=BIGINT),
-    "germplasms": columns(research_group_id=BIGINT, installation_id=BIGINT),
+    "germplasms": columns(id=BIGINT, research_group_id=BIGINT, installation_id=BIGINT),
     "variables": columns(
         id=BIGINT, research_group_id=BIGINT, scale_id=BIGINT, installation_id=BIGINT
     ),
-    "field_entities": columns(id=BIGINT, installation_id=BIGINT),
+    "field_entities": columns(id=BIGINT, research_group_id=BIGINT, installation_id=BIGINT),
     "system_configuration": columns(
         research_group_id=BIGINT, configuration_key=TEXT, subkey=TEXT, installation_id=BIGINT
     ),

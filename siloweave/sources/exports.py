@@ -36,9 +36,13 @@ _SHARED_EXPORTS = {
     **dict.fromkeys(LOOKUP_TABLES, "lookup_names"),
     **dict.fromkeys(RECORD_TABLES, "research_records"),
 }
-_EXPORT_OF = {"users": "app_users", **_SHARED_EXPORTS}
+_EXPORT_OF = {**{table: table for table in SOURCE_TABLES}, "users": "app_users", **_SHARED_EXPORTS}
 
 TABLE_NAMES = tuple(_SCHEMAS)
+SOURCE_TABLES_OF = {
+    export: [table for table in _EXPORT_OF if _EXPORT_OF[table] == export]
+    for export in _EXPORT_OF.values()
+}
 
 
 class Exports:
@@ -61,23 +65,24 @@ class Exports:
     def whole(self, table: str) -> DataFrame:
         """A table with every column that its files hold."""
         if table not in self._found_schemas:
-            self._found_schemas[table] = self.spark.read.parquet(self._path(table)).schema
+            self._found_schemas[table] = self.spark.read.parquet(self.path(table)).schema
         return self._load(table, self._found_schemas[table])
 
     def stream(self, export: str, max_bytes_per_batch: int = 2**38) -> DataFrame:
         """The files of an export as they arrive. A long backlog takes several batches."""
         reader = self.spark.readStream.schema(_SCHEMAS[export])
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        if is_file(self.spark, self._path(export)):
+        if is_file(self.spark, self.path(export)):
             # The file source takes a folder or a pattern. Braces make a pattern of a single file.
             return reader.parquet(child(self.folder, f"{{{export}}}.parquet"))
-        return reader.parquet(self._path(export))
+        return reader.parquet(self.path(export))
 
-    def _path(self, table: str) -> str:
+    def path(self, table: str) -> str:
+        """Where a table's export lies."""
         return child(self.folder, f"{_EXPORT_OF.get(table, table)}.parquet")
 
     def _load(self, table: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(self._path(table))
+        rows = self.spark.read.schema(schema).parquet(self.path(table))
         if table in _SHARED_EXPORTS:
             return rows.where(F.col("source_table") == table).drop("source_table")
         return rows

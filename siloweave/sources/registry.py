@@ -40,8 +40,11 @@ def read_registry(spark: SparkSession, path: str, with_passwords: bool = False)
     else:
         # A multi-line CSV file is read as one split, so these ids are consecutive.
         entries = cells.withColumn("entry_no", F.monotonically_increasing_id() + 1)
-    if with_passwords:
-        return entries
+    return entries if with_passwords else without_passwords(entries)
+
+
+def without_passwords(entries: DataFrame) -> DataFrame:
+    """Entries that are safe to show or store."""
     return entries.drop(*[name for name in entries.columns if "password" in name.lower()])
 
 

@@ -2,10 +2,12 @@
 
 import pytest
 
+from siloweave.catalog import QUERIES
 from siloweave.cli import main
 from siloweave.jobs.run import load_history
 from siloweave.plain_sql import plain_sql
-from tests.comparison import assert_matches_sql, frame, ordered
+from siloweave.sources.exports import Exports
+from tests.comparison import assert_matches_sql, assert_same_rows, frame, ordered
 
 
 def test_by_default_only_the_activity_is_copied(spark, awkward_dir, warehouse):
@@ -71,6 +73,22 @@ def test_a_damaged_warehouse_is_compacted_and_repaired(spark, sites, fleet, ware
     assert keys() == [(1, 1), (1, 2), (2, 1)]
 
 
+def test_a_snapshot_feeds_the_ready_made_queries(spark, awkward_dir, warehouse, tmp_path):
+    places = ["--exports", awkward_dir, "--warehouse", warehouse.root]
+    folder = str(tmp_path / "snapshot")
+    main(["adopt", *places])
+    main(["run", *places, "--steps", "installations"])
+    assert main(["snapshot", *places, "--to", folder]) == 0
+
+    is_enabled = "installation_id BETWEEN 1 AND 6"
+    for name in ("activity_reconcile", "research_group_profile", "action_catalog_drift"):
+        on_snapshot, on_sources = (QUERIES[name](spark, d) for d in (folder, awkward_dir))
+        assert_same_rows(on_snapshot.where(is_enabled), on_sources.where(is_enabled))
+    assert "password" not in Exports(spark, folder)["source_registry"].columns
+    with pytest.raises(FileExistsError):
+        main(["snapshot", *places, "--to", folder])
+
+
 def test_queries_can_be_listed_shown_and_exported(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
     main(["query", "highest_log_ids", "--exports", awkward_dir])
