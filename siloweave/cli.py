@@ -5,7 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +43,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error("--registry is needed unless the exports hold one")
     if args.command is _run and "export" in args.steps and not args.reports:
         parser.error("the export step needs --reports")
+    if args.command is _query:
+        for name in _query_options(args).keys() - inspect.signature(QUERIES[args.name]).parameters:
+            parser.error(f"{args.name} does not take --{name.replace('_', '-')}")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("siloweave").setLevel(logging.INFO)
@@ -92,6 +95,10 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     query.add_argument("--exports", required=True, help=_EXPORTS_HELP)
+    query.add_argument("--as-of", type=datetime.fromisoformat, help="the date of a report")
+    query.add_argument("--cutoff", type=date.fromisoformat, help="where a model's knowledge ends")
+    query.add_argument("--sql", help="the text of an ad-hoc query")
+    query.add_argument("--state-dir", help="where a stream keeps its table and progress")
     query.add_argument("--reports", help="write the whole result here instead of showing some rows")
 
     command("list", _list)
@@ -164,7 +171,7 @@ def _adopt(args: argparse.Namespace) -> int:
 
 def _query(args: argparse.Namespace) -> int:
     """Run a ready-made query."""
-    result = QUERIES[args.name](_session(), args.exports)
+    result = QUERIES[args.name](_session(), args.exports, **_query_options(args))
     if args.reports:
         print(export_report([result], args.reports, [args.name])[args.name])
     else:
@@ -172,6 +179,11 @@ def _query(args: argparse.Namespace) -> int:
     return 0
 
 
+def _query_options(args: argparse.Namespace) -> dict[str, object]:
+    options = {name: getattr(args, name) for name in ("as_of", "cutoff", "sql", "state_dir")}
+    return {name: value for name, value in options.items() if value is not None}
+
+
 def _list(_: argparse.Namespace) -> int:
     """List the ready-made queries."""
     width = max(map(len, QUERIES))

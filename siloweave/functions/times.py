@@ -4,7 +4,7 @@ Several built-in functions, such as ``date_trunc`` and ``unix_timestamp``, first
 session's zone, which moves times around a change of clocks. These helpers never do.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 _ORIGIN = datetime.min
 
 
-def moment(value: datetime) -> Column:
-    """A literal time without a zone."""
-    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
+def moment(value: date | datetime) -> Column:
+    """A literal time without a zone. A date stands for its midnight."""
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def interval(length: timedelta) -> Column:

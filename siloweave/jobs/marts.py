@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from siloweave.functions.times import day_of
 from siloweave.operators.idsets import id_bit, id_word, ids_in
-from siloweave.operators.joins import lookup_join
+from siloweave.operators.joins import lookup_join, measured
 from siloweave.plans.accounts import consolidated_organizations, with_name
 from siloweave.plans.activity import activity_tail, by_user, visible_actions
 from siloweave.schema import ACTIVITY, CATALOG_SOURCE, INSTALLATION, ORGANIZATION_KEY, USER_KEY
 from siloweave.sinks.rollups import Rollup, RollupTable
-from siloweave.storage import materialize
 
 _DAY_KEY = [INSTALLATION, "day"]
 
@@ -32,10 +31,10 @@ def enriched_activity(
     """
     customers = consolidated_organizations(organizations, countries, "left")
     people = by_user(users, F.col("name").alias("username"), "organization_id")
-    people = materialize(lookup_join(people, customers, ORGANIZATION_KEY, "left"), "people")
+    people = measured(lookup_join(people, measured(customers), ORGANIZATION_KEY, "left"))
     master = visible_actions(actions).where(F.col(INSTALLATION) == CATALOG_SOURCE)
     labels = with_name(master, modules, "appmod_id", "appmod")
-    labels = materialize(labels.selectExpr("id AS action_id", "name AS action", "appmod"), "labels")
+    labels = measured(labels.selectExpr("id AS action_id", "name AS action", "appmod"))
     sites = installations.selectExpr(f"id AS {INSTALLATION}", "name AS installation")
 
     wide = lookup_join(activity.distinct(), people, USER_KEY, "left", sample_from=activity)

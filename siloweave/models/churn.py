@@ -55,7 +55,8 @@ def churn_scores(
         .where("days_in_lookback > 0")
     )
     snapshots = materialize(snapshots, "churn-snapshots")
-    probability = learn_probability(snapshots.where("period > 0"), _FEATURES, "churned")
+    examples = snapshots.where("period > 0")
+    probability = learn_probability(examples, [*USER_KEY, "period"], _FEATURES, "churned")
     return snapshots.where("period = 0").select(
         *USER_KEY, "churned", probability.alias("churn_probability")
     )

@@ -16,19 +16,21 @@ _ROWS_PER_TASK = 25_000
 _MAX_TASKS = 20_000
 
 
-def learn_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column:
+def learn_probability(
+    examples: DataFrame, key: Sequence[str], features: Sequence[str], label: str
+) -> Column:
     """Fit a logistic regression, and return its prediction as an expression over ``features``.
 
     ``features`` are SQL expressions. Without examples of both outcomes the prediction is constant.
     """
     values = [F.expr(f"double({feature})") for feature in features]
-    table = examples.select(F.array(*values), F.col(label).cast("double"))
-    table = materialize(table.toDF("features", "label"), "examples")
+    table = examples.select(*key, F.array(*values), F.col(label).cast("double"))
+    table = materialize(table.toDF(*key, "features", "label"), "examples")
     total, positive = table.selectExpr("count(*)", "count_if(label = 1)").first()
     if positive in (0, total):
         return F.lit((positive + 1) / (total + 2))
 
-    training = _in_stable_order(table, table.columns, total)
+    training = _in_stable_order(table, key, total)
     training = training.withColumn("features", array_to_vector(F.col("features")))
     model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-5).fit(training)
     terms = (value * float(weight) for value, weight in zip(values, model.coefficients))
@@ -65,6 +67,6 @@ def cluster_profiles(
 
 
 def _in_stable_order(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
-    """Lay rows out by content, so that a fit does not depend on files or on the cluster's size."""
+    """Lay rows out by key, so that a fit does not depend on files or on the cluster's size."""
     tasks = min(math.ceil(row_count / _ROWS_PER_TASK), _MAX_TASKS)
     return rows.repartition(tasks, *key).sortWithinPartitions(*key)

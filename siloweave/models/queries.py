@@ -1,6 +1,6 @@
 """The models on a folder of exports."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +23,7 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def action_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2022, 1, 1)
+    spark: SparkSession, data_dir: str, cutoff: date = date(2022, 1, 1)
 ) -> DataFrame:
     """Five untried actions for each user, learned from what similar users do."""
     data = Exports(spark, data_dir)

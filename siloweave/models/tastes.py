@@ -1,6 +1,6 @@
 """Kinds of users, and what users of one's kind do."""
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ def user_segments(log: DataFrame, action_modules: DataFrame, segments: int = 6)
 def action_recommendations(
     log: DataFrame,
     actions: DataFrame,
-    cutoff: datetime,
+    cutoff: date,
     count: int = 5,
     clusters: int = 10,
 ) -> DataFrame:

@@ -47,7 +47,8 @@ def unusual_accounts(
         .withColumn("is_staff", F.col("organization_id") == staff_organization)
     )
     accounts = materialize(accounts, "accounts")
-    staff = learn_probability(accounts.where("is_staff IS NOT NULL"), _STAFF_FEATURES, "is_staff")
+    labelled = accounts.where("is_staff IS NOT NULL")
+    staff = learn_probability(labelled, USER_KEY, _STAFF_FEATURES, "is_staff")
     verdict = (
         F.when(F.col("is_staff"), "staff")
         .when(F.col("script_score") >= threshold, "script")

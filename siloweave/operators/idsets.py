@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siloweave.operators.joins import lookup_join
+from siloweave.operators.joins import lookup_join, measured
 
 WORD_BITS = 6
 WORD_SIZE = 1 << WORD_BITS
@@ -20,14 +20,14 @@ WORD_SIZE = 1 << WORD_BITS
 Extreme = tuple[Callable[[Column | str], Column], Column | str]
 
 
-def id_word() -> Column:
-    """The number of the word that holds a row's ``id``."""
-    return F.shiftright("id", WORD_BITS)
+def id_word(column: str = "id") -> Column:
+    """The number of the word that holds an id."""
+    return F.shiftright(column, WORD_BITS)
 
 
-def id_bit() -> Column:
-    """The bit that stands for a row's ``id`` within its word."""
-    return F.expr(f"shiftleft(1L, CAST(id & {WORD_SIZE - 1} AS INT))")
+def id_bit(column: str = "id") -> Column:
+    """The bit that stands for an id within its word."""
+    return F.expr(f"shiftleft(1L, CAST({column} & {WORD_SIZE - 1} AS INT))")
 
 
 def ids_in(bits: str) -> Column:
@@ -66,9 +66,20 @@ def unpack_ids(words: DataFrame) -> DataFrame:
     )
 
 
+def mark_members(
+    rows: DataFrame, column: str, members: DataFrame, within: Sequence[str], name: str
+) -> DataFrame:
+    """Add ``name``: true where ``column`` is an ``id`` of ``members``, and false or null elsewhere.
+
+    Packed, a set can be broadcast up to 64 times the usual size, and the rows then stay in place.
+    """
+    words = measured(pack_ids(members, within).toDF(*within, "_word", "_bits"))
+    keyed = rows.withColumn("_word", id_word(column))
+    is_member = (F.col("_bits").bitwiseAND(id_bit(column)) != 0).alias(name)
+    return lookup_join(keyed, words, [*within, "_word"], "left").select(*rows.columns, is_member)
+
+
 def without_ids(rows: DataFrame, others: DataFrame, within: Sequence[str]) -> DataFrame:
-    """The rows whose id does not occur in ``others``: an anti join against packed ids."""
-    taken = pack_ids(others, within).toDF(*within, "_word", "_bits")
-    joined = lookup_join(rows.withColumn("_word", id_word()), taken, [*within, "_word"], "left")
-    is_free = F.coalesce("_bits", F.lit(0)).bitwiseAND(id_bit()) == 0
-    return joined.where(is_free).select(rows.columns)
+    """The rows whose id does not occur in ``others``."""
+    marked = mark_members(rows, "id", others, within, "_taken")
+    return marked.where("_taken IS NOT TRUE").drop("_taken")

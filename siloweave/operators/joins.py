@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from siloweave.session import local_frame
+from siloweave.storage import materialize
 
 SAMPLE_FRACTION = 0.01
 ROWS_PER_SHARD = 10_000
@@ -21,6 +22,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def measured(dimension: DataFrame) -> DataFrame:
+    """Store a dimension that looks too large to broadcast, so that its true size decides.
+
+    Spark overestimates what filters, joins and aggregates leave. Writing the small side once costs
+    far less than shuffling the large side for nothing.
+    """
+    return dimension if fits_broadcast(dimension) else materialize(dimension, "dimension")
+
+
 def lookup_join(
     facts: DataFrame,
     dimension: DataFrame,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siloweave.functions.text import normalized
-from siloweave.operators.joins import lookup_join
+from siloweave.operators.joins import lookup_join, measured
 from siloweave.plans.activity import by_action, visible_actions
 from siloweave.schema import INSTALLATION
 
@@ -78,7 +78,7 @@ def action_labels(actions: DataFrame, lookup: DataFrame, id_column: str, label:
     Lookup ids differ between installations, so these names are what they have in common.
     """
     named = with_name(actions, lookup.where("name IS NOT NULL"), id_column, label, "inner")
-    return by_action(named, normalized(label).alias(label))
+    return measured(by_action(named, normalized(label).alias(label)))
 
 
 def count_per_source(rows: DataFrame, sources: DataFrame, name: str) -> DataFrame:

@@ -8,10 +8,8 @@ from siloweave.plans.accounts import action_labels
 from siloweave.plans.activity import ActivityRules, listed_watermarks
 from siloweave.schema import BIGINT, columns
 from siloweave.session import local_frame
-from siloweave.sinks.watermarks import known_watermarks
 from siloweave.sources.exports import Exports
 from siloweave.sources.registry import enabled_source_ids
-from siloweave.storage import materialize
 
 
 def log_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +24,7 @@ def source_ids_of(data: Exports) -> list[int]:
 
 def watermarks_of(data: Exports) -> dict[int, int]:
     """The watermarks in the exported list of installations."""
-    return known_watermarks(listed_watermarks(data["installations"]))
+    return dict(listed_watermarks(data["installations"]).dropna().collect())
 
 
 def rules_of(data: Exports) -> ActivityRules:
@@ -35,10 +33,8 @@ def rules_of(data: Exports) -> ActivityRules:
 
 
 def action_modules_of(data: Exports) -> DataFrame:
-    """The ``module`` name of each action, stored so that joins know how small it is."""
-    modules = data["application_modules"]
-    labels = action_labels(data["users_actions"], modules, "appmod_id", "module")
-    return materialize(labels, "action-modules")
+    """The ``module`` name of each action."""
+    return action_labels(data["users_actions"], data["application_modules"], "appmod_id", "module")
 
 
 def source_frame(spark: SparkSession, source_ids: Iterable[int]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from siloweave.functions.text import equals_loosely
 from siloweave.operators.running import number_rows
-from siloweave.schema import GROUP_KEY, INSTALLATION
+from siloweave.schema import GROUP_KEY, INSTALLATION, RECORD_TABLES
 from siloweave.storage import materialize
 
 # The configuration key under which a group stores its inheritance settings.
@@ -28,6 +28,12 @@ def inheritance_settings(configuration: DataFrame) -> DataFrame:
     return configuration.where(equals_loosely("configuration_key", INHERITANCE_KEY))
 
 
+def group_sizes(records: DataFrame) -> DataFrame:
+    """Each group's number of records, with a column for each kind."""
+    kinds = [F.expr(f"count_if(source_table = '{kind}') AS {kind}") for kind in RECORD_TABLES]
+    return records.groupBy(GROUP_KEY).agg(*kinds)
+
+
 def record_counts(records: DataFrame) -> DataFrame:
     """Germplasms, variables and scaled variables per group, in one pass. Null stands for none."""
     counts = (

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from siloweave.functions.text import normalized
 from siloweave.functions.times import period_of
 from siloweave.operators.idsets import Extreme, count_ids
-from siloweave.operators.joins import lookup_join
+from siloweave.operators.joins import lookup_join, measured
 from siloweave.plans.accounts import consolidated_organizations
 from siloweave.plans.activity import ActivityRules, by_user, dated_from
-from siloweave.plans.research import by_group
+from siloweave.plans.research import by_group, group_sizes
 from siloweave.schema import (
     ACTION_KEY,
     GROUP_KEY,
@@ -89,7 +89,7 @@ def country_rollup(
     """Usage per country and year, with a subtotal per country and a grand total."""
     located = consolidated_organizations(organizations, countries.where("name IS NOT NULL"))
     located = located.select(*ORGANIZATION_KEY, normalized("country").alias("country"))
-    residents = lookup_join(rules.customers("organization_id"), located, ORGANIZATION_KEY)
+    residents = lookup_join(rules.customers("organization_id"), measured(located), ORGANIZATION_KEY)
     usage = customer_usage(log.withColumn("year", F.year("date")), rules, ["year"])
     level = "IF(country IS NULL, 'total', IF(year IS NULL, 'country', 'year'))"
     # A user has one organization, so distinct users add up across organizations.
@@ -177,10 +177,9 @@ def organization_overview(
             F.expr("max(last_activity) AS last_activity"),
         )
     )
-    kinds = [F.expr(f"count_if(source_table = '{kind}') AS {kind}") for kind in RECORD_TABLES]
     holdings = (
         by_group(groups, "organization_id")
-        .join(records.groupBy(GROUP_KEY).agg(*kinds), GROUP_KEY, "left")
+        .join(group_sizes(records), GROUP_KEY, "left")
         .groupBy(ORGANIZATION_KEY)
         .agg(F.count("*").alias("group_count"), *[F.sum(k).alias(k) for k in RECORD_TABLES])
     )

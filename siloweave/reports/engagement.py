@@ -116,7 +116,7 @@ def onboarding_funnel(
     """
     cohort = [INSTALLATION, "year"]
     members = by_user(customer_users(users).where("creation_date IS NOT NULL"), "creation_date")
-    kinds = materialize(action_labels(actions, types, "action_type_id", "kind"), "action-kinds")
+    kinds = action_labels(actions, types, "action_type_id", "kind")
     events = lookup_join(user_events(log), kinds, ACTION_KEY, "left")
     events = events.select(*USER_KEY, "date", "kind")
 

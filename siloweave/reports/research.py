@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from siloweave.functions.text import folded
 from siloweave.operators.ranks import percentile, ranked_histogram
-from siloweave.plans.research import by_group
+from siloweave.plans.research import by_group, group_sizes
 from siloweave.schema import GROUP_KEY, INSTALLATION, RECORD_TABLES
 
 
 def group_size_distribution(groups: DataFrame, records: DataFrame) -> DataFrame:
     """Exact percentiles of group sizes per installation and kind of record, empty groups too."""
     key = [INSTALLATION, "source_table"]
-    kinds = [F.expr(f"count_if(source_table = '{kind}') AS {kind}") for kind in RECORD_TABLES]
     sizes = (
         by_group(groups)
-        .join(records.groupBy(GROUP_KEY).agg(*kinds), GROUP_KEY, "left")
+        .join(group_sizes(records), GROUP_KEY, "left")
         .fillna(0)
         .unpivot(INSTALLATION, list(RECORD_TABLES), "source_table", "size")
     )

@@ -11,11 +11,6 @@ from siloweave.session import local_frame
 from siloweave.sinks.tables import Table
 
 
-def known_watermarks(watermarks: DataFrame) -> dict[int, int]:
-    """The watermarks that are not null, one per source database, for use as scan bounds."""
-    return dict(watermarks.where("max_ual IS NOT NULL").select(WATERMARKS.names).collect())
-
-
 class WatermarkStore:
     """One ``max_ual`` per installation.
 
@@ -31,8 +26,8 @@ class WatermarkStore:
         return self.table.read()
 
     def known(self) -> dict[int, int]:
-        """The watermark of each installation that has one."""
-        return known_watermarks(self.read())
+        """The watermark of each installation that has one, for use as scan bounds."""
+        return dict(self.read().dropna().collect())
 
     def seed(self, watermarks: DataFrame) -> None:
         """Take over watermarks where none is stored. A stored one always wins."""

@@ -29,6 +29,17 @@ _SCHEMAS = {
         source_table=TEXT,
         installation_id=BIGINT,
     ),
+    # Passwords are not among these columns, so they are never read.
+    "source_registry": columns(
+        entry_no=BIGINT,
+        connect=TEXT,
+        installation_id=TEXT,
+        name=TEXT,
+        host=TEXT,
+        port=TEXT,
+        user=TEXT,
+        ssh_host=TEXT,
+    ),
 }
 
 # Source tables that share an export and are told apart by its ``source_table`` column.
@@ -38,7 +49,7 @@ _SHARED_EXPORTS = {
 }
 _EXPORT_OF = {**{table: table for table in SOURCE_TABLES}, "users": "app_users", **_SHARED_EXPORTS}
 
-TABLE_NAMES = tuple(_SCHEMAS)
+QUERYABLE_TABLES = [name for name in _SCHEMAS if name != "source_registry"]
 SOURCE_TABLES_OF = {
     export: [table for table in _EXPORT_OF if _EXPORT_OF[table] == export]
     for export in _EXPORT_OF.values()
@@ -59,8 +70,7 @@ class Exports:
 
     def __getitem__(self, table: str) -> DataFrame:
         """A table with the columns that the library knows."""
-        schema = _SCHEMAS.get(_EXPORT_OF.get(table, table))
-        return self._load(table, schema) if schema else self.whole(table)
+        return self._load(table, _SCHEMAS[_EXPORT_OF.get(table, table)])
 
     def whole(self, table: str) -> DataFrame:
         """A table with every column that its files hold."""

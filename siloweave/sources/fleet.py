@@ -21,7 +21,7 @@ from siloweave.operators.ranks import lowest_ids
 from siloweave.operators.stacking import conform, stack_by_name, tag, with_distinct_names
 from siloweave.schema import BIGINT, INSTALLATION, SOURCE_TABLES, columns
 from siloweave.session import concurrently, local_frame
-from siloweave.sources.exports import TABLE_NAMES, Exports
+from siloweave.sources.exports import QUERYABLE_TABLES, Exports
 from siloweave.sources.jdbc import Database
 from siloweave.storage import child, glob, materialize
 
@@ -104,7 +104,7 @@ class ExportFleet(Fleet):
         return rows.where(F.col(INSTALLATION) == source_id).drop(INSTALLATION)
 
     def answer(self, source_id: int, sql: str) -> DataFrame:
-        tables = {name: self.table(source_id, name) for name in _mentioned(TABLE_NAMES, sql)}
+        tables = {name: self.table(source_id, name) for name in _mentioned(QUERYABLE_TABLES, sql)}
         return self.spark.sql(_with_tables(sql, dict.fromkeys(tables, _WHOLE_TABLE)), **tables)
 
     def read(self, name: str, source_ids: Sequence[int]) -> DataFrame:
@@ -127,7 +127,7 @@ class ExportFleet(Fleet):
 
     def _query_laterally(self, sql: str, source_ids: Sequence[int]) -> DataFrame:
         tables, views = {}, {}
-        for name in _mentioned(TABLE_NAMES, sql):
+        for name in _mentioned(QUERYABLE_TABLES, sql):
             tables[name], views[name] = self.exports.whole(name), _WHOLE_TABLE
             if INSTALLATION in tables[name].columns:
                 tables[name] = tables[name].where(F.col(INSTALLATION).isin(list(source_ids)))

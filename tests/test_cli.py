@@ -98,6 +98,13 @@ def test_queries_can_be_listed_shown_and_exported(spark, awkward_dir, tmp_path,
     assert list(tmp_path.glob("output_*/highest_log_ids/*.csv"))
 
 
+def test_a_query_takes_its_own_options_and_no_others(spark, awkward_dir, capsys):
+    main(["query", "fanout_query", "--exports", awkward_dir, "--sql", "SELECT 41 + 1 AS answer"])
+    assert "42" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["query", "fanout_query", "--exports", awkward_dir, "--as-of", "2023-01-01"])
+
+
 @pytest.mark.parametrize("arguments", [["--jdbc"], ["--exports", "x", "--steps", "export"]])
 def test_missing_arguments_are_caught_before_any_work(arguments):
     with pytest.raises(SystemExit):

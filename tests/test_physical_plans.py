@@ -5,6 +5,9 @@ import re
 import pytest
 
 from siloweave.catalog import QUERIES
+from siloweave.operators.joins import fits_broadcast
+from siloweave.plans.activity import ActivityRules
+from siloweave.sources.exports import Exports
 
 
 @pytest.fixture
@@ -30,8 +33,19 @@ def test_the_delta_pushes_its_bounds_to_the_scan_and_never_shuffles_the_log(plan
 
 def test_users_are_salted_and_not_broadcast_beyond_the_threshold(plan_of, as_if_huge):
     plan = plan_of("activity_delta")
-    assert re.search(r"hashpartitioning\(installation_id#\w+, user_id#\w+, _salt", plan)
-    assert "BroadcastHashJoin LeftSemi" not in plan
+    assert re.search(r"hashpartitioning\(installation_id#\w+, _word#\w+, _salt", plan)
+    assert not re.search("BroadcastHashJoin (LeftSemi|Inner)", plan)
+
+
+def test_packed_users_still_fit_a_broadcast(spark, sample_dir, tmp_path, session_settings, capsys):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    users = spark.range(10**6).selectExpr("id", "id AS organization_id", "1L AS installation_id")
+    users.write.parquet(str(tmp_path / "users"))
+    data = Exports(spark, sample_dir)
+    rules = ActivityRules(data["users_actions"], spark.read.parquet(str(tmp_path / "users")))
+    assert not fits_broadcast(rules.customers())
+    rules.keep(data["users_actions_log"]).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
 
 
 def test_a_limit_per_source_applies_before_the_shuffle(plan_of):
