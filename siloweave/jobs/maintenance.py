@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siloweave.audits.copy_health import compare_with_log
 from siloweave.jobs.outcomes import Outcome, outcomes_of_load
-from siloweave.jobs.sync import CopySettings
+from siloweave.jobs.sync import CopySettings, read_rule_tables
 from siloweave.operators.idsets import without_ids
 from siloweave.operators.joins import lookup_join
 from siloweave.plans.activity import ActivityRules
@@ -62,7 +62,7 @@ def repair_from_sources(
     """Run ``repair_activity`` on the sources' whole logs. A failing source keeps its rows."""
 
     def read(ids: list[int]) -> list[DataFrame]:
-        return [fleet.read(name, ids) for name in (LOG, "users_actions", "users")]
+        return [fleet.read(LOG, ids), *read_rule_tables(fleet, ids)]
 
     def repair(tables: list[DataFrame], _: list[int]) -> DataFrame:
         log, actions, users = tables

@@ -15,6 +15,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siloweave.operators.ranges import IdRange, in_id_ranges
 from siloweave.operators.ranks import lowest_ids
@@ -48,10 +49,10 @@ class Fleet(ABC):
     def answer(self, source_id: int, sql: str) -> DataFrame:
         """What a query returns on one source's data alone."""
 
-    def read(self, name: str, source_ids: Sequence[int]) -> DataFrame:
-        """The known columns of a table from several sources, tagged and stacked."""
+    def read(self, name: str, source_ids: Sequence[int], only: Sequence[str] = ()) -> DataFrame:
+        """A table's known columns, or ``only`` some, from several sources, tagged and stacked."""
         tables = concurrently(self.spark, lambda i: tag(self.table(i, name), i), source_ids)
-        return self._stack_as(name, tables)
+        return self._stack_as(_schema_of(name, only), tables)
 
     def read_log(self, ranges: Mapping[int, IdRange]) -> DataFrame:
         """The log rows inside each source's id range."""
@@ -84,10 +85,10 @@ class Fleet(ABC):
         """A message without any secret of this fleet."""
         return message
 
-    def _stack_as(self, name: str, tables: Sequence[DataFrame]) -> DataFrame:
+    def _stack_as(self, schema: StructType, tables: Sequence[DataFrame]) -> DataFrame:
         if not tables:
-            return local_frame(self.spark, [], SOURCE_TABLES[name])
-        return stack_by_name(conform(table, SOURCE_TABLES[name]) for table in tables)
+            return local_frame(self.spark, [], schema)
+        return stack_by_name(conform(table, schema) for table in tables)
 
 
 class ExportFleet(Fleet):
@@ -107,9 +108,9 @@ class ExportFleet(Fleet):
         tables = {name: self.table(source_id, name) for name in _mentioned(QUERYABLE_TABLES, sql)}
         return self.spark.sql(_with_tables(sql, dict.fromkeys(tables, _WHOLE_TABLE)), **tables)
 
-    def read(self, name: str, source_ids: Sequence[int]) -> DataFrame:
+    def read(self, name: str, source_ids: Sequence[int], only: Sequence[str] = ()) -> DataFrame:
         rows = self.exports[name].where(F.col(INSTALLATION).isin(list(source_ids)))
-        return conform(rows, SOURCE_TABLES[name])
+        return conform(rows, _schema_of(name, only))
 
     def query(self, sql: str, source_ids: Sequence[int]) -> DataFrame:
         """Answer for all sources with one scan per table where Spark can, else source by source.
@@ -179,10 +180,10 @@ class DatabaseFleet(Fleet):
     def answer(self, source_id: int, sql: str) -> DataFrame:
         return self._database(source_id).query(self.spark, sql)
 
-    def read(self, name: str, source_ids: Sequence[int]) -> DataFrame:
+    def read(self, name: str, source_ids: Sequence[int], only: Sequence[str] = ()) -> DataFrame:
         if "id" not in SOURCE_TABLES[name].names:
-            return materialize(super().read(name, source_ids), name)
-        return self._read_in_chunks(name, dict.fromkeys(source_ids, IdRange()))
+            return materialize(super().read(name, source_ids, only), name)
+        return self._read_in_chunks(name, dict.fromkeys(source_ids, IdRange()), only)
 
     def read_log(self, ranges: Mapping[int, IdRange]) -> DataFrame:
         return self._read_in_chunks(LOG, ranges)
@@ -212,12 +213,20 @@ class DatabaseFleet(Fleet):
             raise LookupError(f"No connection is known for source {source_id}.")
         return self.databases[source_id]
 
-    def _read_in_chunks(self, name: str, ranges: Mapping[int, IdRange]) -> DataFrame:
+    def _read_in_chunks(
+        self, name: str, ranges: Mapping[int, IdRange], only: Sequence[str] = ()
+    ) -> DataFrame:
         def chunks(source_id: int) -> DataFrame:
             rows = self._database(source_id).read_ids(self.spark, name, ranges[source_id])
             return tag(rows, source_id)
 
-        return materialize(self._stack_as(name, concurrently(self.spark, chunks, ranges)), name)
+        tables = concurrently(self.spark, chunks, ranges)
+        return materialize(self._stack_as(_schema_of(name, only), tables), name)
+
+
+def _schema_of(table: str, only: Sequence[str]) -> StructType:
+    known = SOURCE_TABLES[table]
+    return StructType([known[name] for name in (*only, INSTALLATION)]) if only else known
 
 
 def _words(sql: str) -> list[str]:

@@ -40,7 +40,7 @@ def test_an_existing_database_is_taken_over_in_place(spark, sites, fleet, new_da
     sites.log(1, 1, 2, 3)
     source, destination = new_database(), new_database()
     for table in ("users", "users_actions", "users_actions_log"):
-        source.create(fleet.table(1, table), table)
+        source.create(fleet.table(1, table).drop("varieties", "path"), table)
     destination.create(fleet.read("users_actions_log", [1]).where("id = 2"), "am_ual")
     destination.create(frame(spark, "id int, max_ual int", [(1, 1)]), "installations")
     registry = tmp_path / "sources.csv"
