@@ -27,7 +27,8 @@ def near_equal_texts(
     ``max_comparisons`` comparisons is split, which changes the work but not the result.
     """
     settled = []
-    rows = _by_length(texts.select("text").distinct(), max_distance)
+    texts = texts.select("text").distinct().withColumn("text_id", F.xxhash64("text"))
+    rows = _by_length(texts, max_distance)
     while True:
         rows = materialize(_split_buckets(rows, max_distance), "segments")
         crowded = materialize(_crowded(rows, max_distance, max_comparisons), "crowded")
@@ -37,14 +38,28 @@ def near_equal_texts(
         settled.append(lookup_join(rows, crowded, ["bucket"], "left_anti"))
         rows = lookup_join(rows, crowded, ["bucket"], "left_semi")
 
-    rows = reduce(DataFrame.unionByName, settled)
-    anchors = rows.where("is_anchor").select("bucket", "text")
-    probes = rows.where("NOT is_anchor").select("bucket", F.col("text").alias("other"))
+    candidates = _candidates(reduce(DataFrame.unionByName, settled), max_distance)
     return (
-        lookup_join(probes, anchors, ["bucket"])
+        candidates.join(texts, "text_id")
+        .join(texts.toDF("other", "other_id"), "other_id")
         .where("length(text) < length(other) OR (length(text) = length(other) AND text < other)")
         .select("text", "other", F.levenshtein("text", "other", max_distance).alias("distance"))
         .where("distance > 0")
+    )
+
+
+def _candidates(rows: DataFrame, max_distance: int) -> DataFrame:
+    """The hashes of the texts that meet in a bucket and whose remainders are close.
+
+    Rows carry a hash and a shrinking remainder in place of their text, so a long text is compared
+    whole only once per partner. A collision of hashes can only add a candidate.
+    """
+    anchors = rows.where("is_anchor").select("bucket", "text_id", "rest")
+    probes = rows.where("NOT is_anchor").select(anchors.columns).toDF("bucket", "other_id", "other")
+    return (
+        lookup_join(probes, anchors, ["bucket"])
+        .where(F.levenshtein("rest", "other", max_distance) >= 0)
+        .select("text_id", "other_id")
         .distinct()
     )
 
@@ -53,7 +68,7 @@ def _by_length(texts: DataFrame, max_distance: int) -> DataFrame:
     """Anchor each text in the bucket of its length, and let it probe that and the shorter ones."""
     roles = ["(true, 0)", *(f"(false, {surplus})" for surplus in range(max_distance + 1))]
     return (
-        texts.selectExpr("text", f"inline(array({', '.join(roles)})) AS (is_anchor, surplus)")
+        texts.selectExpr("*", f"inline(array({', '.join(roles)})) AS (is_anchor, surplus)")
         .where("length(text) >= surplus")
         .selectExpr("*", "text AS rest", "CAST(length(text) - surplus AS BIGINT) AS bucket")
     )
@@ -81,7 +96,7 @@ def _split_buckets(rows: DataFrame, max_distance: int) -> DataFrame:
         )
         .where("start >= 0 AND stop <= length(rest)")
         .selectExpr(
-            "text",
+            "text_id",
             "is_anchor",
             "surplus",
             "concat(left(rest, start), substr(rest, stop + 1)) AS rest",
