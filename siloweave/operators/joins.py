@@ -57,8 +57,9 @@ def lookup_join(
             *rows.columns, F.coalesce("_shards", F.lit(1)).alias("_shards")
         )
 
-    # The salt is a hash of the row, so a retried task sends each row to the same place again.
-    salt = F.pmod(F.hash(*facts.columns), F.col("_shards"))
+    # The input partition tells identical rows apart. Unlike a random salt, it is the same when a
+    # task is retried, so each row goes to the same place again.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.col("_shards"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
     spread = with_shard_count(facts).withColumn("_salt", salt).drop("_shards")
     repeated = with_shard_count(dimension).withColumn("_salt", every_salt).drop("_shards")

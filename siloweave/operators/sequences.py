@@ -6,12 +6,20 @@ user sees one row per slot, which the calendar bounds.
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siloweave.functions.times import interval, slot_of
 
+# A slot with more rows than this, as a runaway script leaves, is cut by second and by id first.
+MAX_SLOT_ROWS = 50_000
+SAMPLE_FRACTION = 0.01
+
+_SLOT = timedelta(minutes=30)
+_ID_BLOCK_BITS = 14
+
 
 def number_sessions(slots: DataFrame, key: Sequence[str], timeout: timedelta) -> DataFrame:
     """Add ``session_no``, from 1, to slots that have ``started_at`` and ``ended_at``.
@@ -30,34 +38,43 @@ def number_sessions(slots: DataFrame, key: Sequence[str], timeout: timedelta) ->
 
 
 def with_previous_row(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    values: Sequence[str] = (),
-    slot_width: timedelta = timedelta(minutes=30),
+    rows: DataFrame, key: Sequence[str], time: str, values: Sequence[str] = ()
 ) -> DataFrame:
-    """Each row but the first of its key, with the time and ``values`` of the row before it.
+    """Each distinct row but the first of its key, with the time and ``values`` of the one before.
 
-    The first column of ``order`` is the time and is never null. The earlier row's columns are
-    called ``previous_<name>``. Most rows find it inside their slot. The rest are first in their
-    slot, and take the last row of the slot before.
+    Rows are ordered by ``time``, which is never null, and then ``id``. The earlier row's columns
+    are called ``previous_<name>``. Most rows find it inside their slot. Only each slot's first and
+    last row go on to the next, wider window.
     """
-    time = order[0]
     carried = [time, *values]
+    previous = [f"previous_{name}" for name in carried]
+    has_previous = F.col(previous[0]).isNotNull()
+    levels = [[slot_of(time, _SLOT)], []]
+    if _has_crowded_slot(rows, key, time):
+        same_instant = [F.col(time), F.shiftright("id", _ID_BLOCK_BITS)]
+        levels = [same_instant, [slot_of(time, timedelta(seconds=1))], *levels]
 
-    def look_back(window: WindowSpec) -> dict[str, Column]:
-        return {f"previous_{name}": F.lag(name).over(window) for name in carried}
+    linked = []
+    ends = rows.select(*dict.fromkeys([*key, "id", *carried])).distinct()
+    ends = ends.withColumn("_searching", F.lit(True))
+    for slot in levels:
+        parts = {f"_slot{number}": part for number, part in enumerate(slot)}
+        window = Window.partitionBy(*parts, *key).orderBy(time, "id")
+        ends = ends.withColumns(parts).withColumns(
+            {
+                **{name: F.lag(value).over(window) for name, value in zip(previous, carried)},
+                "_is_last": F.lead(time).over(window).isNull(),
+            }
+        )
+        linked.append(ends.where(F.col("_searching") & has_previous))
+        ends = ends.withColumn("_searching", ~has_previous).where("_searching OR _is_last")
+    return reduce(DataFrame.union, (found.select(*key, *carried, *previous) for found in linked))
 
-    in_slot = Window.partitionBy("_slot", *key).orderBy(*order)
-    linked = rows.withColumn("_slot", slot_of(time, slot_width)).withColumns(
-        {**look_back(in_slot), "_closes_slot": F.lead(time).over(in_slot).isNull()}
-    )
-    has_previous = F.col(f"previous_{time}").isNotNull()
-    across_slots = (
-        linked.withColumn("_opens_slot", ~has_previous)
-        .where("_opens_slot OR _closes_slot")
-        .withColumns(look_back(Window.partitionBy(*key).orderBy(time, "_closes_slot")))
-        .where("_opens_slot")
-    )
-    result = [*key, *carried, *look_back(in_slot)]
-    return linked.select(result).union(across_slots.select(result)).where(has_previous)
+
+def _has_crowded_slot(rows: DataFrame, key: Sequence[str], time: str) -> bool:
+    """Whether a sample shows a large slot that holds more than one task's share of the rows."""
+    sample = rows.select(*key, time).sample(SAMPLE_FRACTION, seed=0)
+    slots = sample.groupBy(*key, slot_of(time, _SLOT)).count()
+    largest, total = slots.selectExpr("max(count)", "sum(count)").fillna(0).first()
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return largest > max(total / tasks, MAX_SLOT_ROWS * SAMPLE_FRACTION)

@@ -23,9 +23,8 @@ def user_actions(log: DataFrame) -> DataFrame:
 
 def moves(log: DataFrame, timeout: timedelta = SESSION_TIMEOUT) -> DataFrame:
     """One row each time a user goes from one action to the next within ``timeout``."""
-    rows = user_actions(log).distinct()
     return (
-        with_previous_row(rows, USER_KEY, ["date", "id"], ["action_id"])
+        with_previous_row(user_actions(log), USER_KEY, "date", ["action_id"])
         .where(F.col("date") - F.col("previous_date") <= interval(timeout))
         .selectExpr(*USER_KEY, "previous_action_id AS from_action_id", "action_id AS to_action_id")
     )

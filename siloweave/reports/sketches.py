@@ -42,11 +42,10 @@ def pause_quantiles(
     log: DataFrame, percents: Sequence[int] = (50, 75, 90, 99), accuracy: int = 2_000
 ) -> DataFrame:
     """Percentiles of the seconds between a user's rows, off by at most 1/``accuracy`` in rank."""
-    rows = user_events(log).select(*USER_KEY, "date", "id").distinct()
     pause = whole_seconds("previous_date", "date")
     found = F.percentile_approx(pause, [percent / 100 for percent in percents], accuracy)
     return (
-        with_previous_row(rows, USER_KEY, ["date"])
+        with_previous_row(user_events(log), USER_KEY, "date")
         .groupBy(INSTALLATION)
         .agg(F.count("*").alias("gaps"), found.alias("seconds"))
         .withColumn("percentile", F.lit(list(percents)))

@@ -12,13 +12,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from siloweave.functions.text import folded
-from siloweave.operators import ranges
+from siloweave.operators import ranges, sequences
 from siloweave.operators.idsets import count_ids, pack_ids, unpack_ids, without_ids
 from siloweave.operators.joins import lookup_join
 from siloweave.operators.ranges import IdRange, in_id_ranges
 from siloweave.operators.ranks import lowest_ids, median, percentile, ranked_histogram
 from siloweave.operators.running import max_before, number_sorted, sum_before, with_index
-from siloweave.operators.sequences import with_previous_row
 from siloweave.operators.stacking import stack_by_name, tag, with_distinct_names
 from tests.comparison import assert_same_rows, frame, ordered
 
@@ -76,9 +75,11 @@ def test_salted_join_equals_the_plain_one(spark, as_if_huge, how):
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
-def test_salted_join_spreads_a_hot_key(spark, as_if_huge, session_settings, hot_key):
+@pytest.mark.parametrize("payload", ["id", "'all rows of a key are copies'"])
+def test_salted_join_spreads_a_hot_key(spark, as_if_huge, session_settings, hot_key, payload):
     session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    facts = spark.range(6_000).selectExpr("id", f"IF(id < 3000, {hot_key}, id) AS k")
+    ids = spark.range(0, 6_000, numPartitions=40)
+    facts = ids.selectExpr(f"{payload} AS v", f"IF(id < 3000, {hot_key}, id) AS k")
     joined = lookup_join(facts, spark.range(6_000).toDF("k"), ["k"], "left")
     tasks = Counter(row[0] for row in joined.select(F.spark_partition_id(), "*").collect())
     assert max(tasks.values()) < 1_500
@@ -106,14 +107,20 @@ def test_id_ranges_as_literals_and_as_a_join(spark, monkeypatch, max_literal_ran
     assert ordered(kept) == [(1, 11), (2, 9), (3, 10), (4, 9), (4, 10), (4, 11)]
 
 
-def test_neighbours_are_found_inside_and_across_slots(spark):
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_neighbours_are_found_across_slots(spark, monkeypatch, capsys, is_crowded):
+    monkeypatch.setattr(sequences, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(sequences, "MAX_SLOT_ROWS", 10 if is_crowded else 1_000)
     rng = random.Random(2)
+    offsets = [0] * 40 + [n / 7 for n in range(20)] + [600 * n for n in range(40)]
     start = datetime(2021, 3, 14, 1)
-    rows = [(n % 2, start + timedelta(minutes=10 * rng.randint(0, 40)), n) for n in range(50)]
-    table = frame(spark, "u long, t timestamp_ntz, id long", rows)
-    pairs = with_previous_row(table, ["u"], ["t", "id"], ["id"])
-    expected = [(a[2], b[2]) for a, b in pairwise(sorted(rows)) if a[0] == b[0]]
-    assert_same_rows(pairs.select("previous_id", "id"), expected)
+    rows = [(n % 2, start + timedelta(seconds=rng.choice(offsets)), 999 * n) for n in range(300)]
+    table = frame(spark, "u long, t timestamp_ntz, id long", rows + rows[:50])
+
+    pairs = sequences.with_previous_row(table, ["u"], "t", ["id"]).select("previous_id", "id")
+    assert_same_rows(pairs, [(a[2], b[2]) for a, b in pairwise(sorted(rows)) if a[0] == b[0]])
+    pairs.explain()
+    assert ("_slot1" in capsys.readouterr().out) == is_crowded
 
 
 def test_tag_replaces_a_column_of_the_same_name_and_comes_last(spark):
