@@ -66,20 +66,25 @@ def unpack_ids(words: DataFrame) -> DataFrame:
     )
 
 
-def mark_members(
-    rows: DataFrame, column: str, members: DataFrame, within: Sequence[str], name: str
-) -> DataFrame:
-    """Add ``name``: true where ``column`` is an ``id`` of ``members``, and false or null elsewhere.
+class IdSet:
+    """The ``id`` values of ``members``, separately for each value of the ``within`` columns.
 
-    Packed, a set can be broadcast up to 64 times the usual size, and the rows then stay in place.
+    Packed, a set can be broadcast up to 64 times the usual size, and the rows that are tested
+    against it then stay where they are.
     """
-    words = measured(pack_ids(members, within).toDF(*within, "_word", "_bits"))
-    keyed = rows.withColumn("_word", id_word(column))
-    is_member = (F.col("_bits").bitwiseAND(id_bit(column)) != 0).alias(name)
-    return lookup_join(keyed, words, [*within, "_word"], "left").select(*rows.columns, is_member)
+
+    def __init__(self, members: DataFrame, within: Sequence[str]):
+        self._key = [*within, "_word"]
+        self._words = measured(pack_ids(members, within).toDF(*self._key, "_bits"))
+
+    def mark(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Add ``name``: true where ``column`` is in the set, and false or null elsewhere."""
+        keyed = rows.withColumn("_word", id_word(column))
+        is_member = (F.col("_bits").bitwiseAND(id_bit(column)) != 0).alias(name)
+        return lookup_join(keyed, self._words, self._key, "left").select(*rows.columns, is_member)
 
 
 def without_ids(rows: DataFrame, others: DataFrame, within: Sequence[str]) -> DataFrame:
     """The rows whose id does not occur in ``others``."""
-    marked = mark_members(rows, "id", others, within, "_taken")
+    marked = IdSet(others, within).mark(rows, "id", "_taken")
     return marked.where("_taken IS NOT TRUE").drop("_taken")

@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siloweave.functions.times import moment
-from siloweave.operators.idsets import mark_members
+from siloweave.operators.idsets import IdSet
 from siloweave.operators.joins import lookup_join
 from siloweave.operators.ranges import IdRange, in_id_ranges
 from siloweave.schema import ACTION_KEY, INSTALLATION, STAFF_ORGANIZATION
@@ -70,17 +71,19 @@ class ActivityRules:
     def keep(self, log: DataFrame) -> DataFrame:
         """The qualifying rows. Repeated log rows stay repeated and nothing else multiplies."""
         rows = lookup_join(log.where(dated_from(self.start)), self.shown(), ACTION_KEY, "left_semi")
-        return self._mark_customers(rows).where("_customer").select(log.columns)
+        rows = self._customer_ids.mark(rows, "user_id", "_customer")
+        return rows.where("_customer").select(log.columns)
 
     def mark(self, log: DataFrame) -> DataFrame:
         """All rows, each with a ``qualifies`` flag that is never null."""
         rows = lookup_join(log, self.shown(F.lit(True).alias("_shown")), ACTION_KEY, "left")
-        qualifies = (dated_from(self.start) & F.col("_shown") & F.col("_customer")).eqNullSafe(True)
-        return self._mark_customers(rows).select(*log.columns, qualifies.alias("qualifies"))
+        rows = self._customer_ids.mark(rows, "user_id", "_customer")
+        qualifies = dated_from(self.start) & F.col("_shown") & F.col("_customer")
+        return rows.select(*log.columns, qualifies.eqNullSafe(True).alias("qualifies"))
 
-    def _mark_customers(self, rows: DataFrame) -> DataFrame:
-        customers = customer_users(self.users, self.staff_organization)
-        return mark_members(rows, "user_id", customers, [INSTALLATION], "_customer")
+    @cached_property
+    def _customer_ids(self) -> IdSet:
+        return IdSet(customer_users(self.users, self.staff_organization), [INSTALLATION])
 
 
 def listed_watermarks(installations: DataFrame) -> DataFrame:
