@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siloweave.functions.text import quoted
-from siloweave.operators.joins import lookup_join
+from siloweave.operators.joins import lookup_join, measured
 from siloweave.schema import BIGINT, INSTALLATION, columns
 from siloweave.session import local_frame
 from siloweave.storage import materialize
@@ -23,6 +23,8 @@ from siloweave.storage import materialize
 # A block spans 2**14 values of the ordering column; 2**18 blocks make one of the next level.
 BLOCK_BITS = (14, 18)
 MAX_BLOCK_ROWS = 100_000
+# A monotonically increasing id holds the partition above this many bits of row number.
+_ROW_BITS = 33
 
 
 def sum_before(
@@ -67,9 +69,19 @@ def number_rows(
 def number_sorted(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Like ``number_rows``, for an order on any columns, at the price of a distributed sort."""
+    """Like ``number_rows``, for an order on any columns, at the price of a distributed sort.
+
+    The sorted rows are not shuffled again. Each is numbered within its partition, and shifted by
+    the rows that its group has in earlier partitions.
+    """
     ordered = rows.orderBy(*group, *order).withColumn("_rising", F.monotonically_increasing_id())
-    return number_rows(materialize(ordered, "sorted"), group, ["_rising"], name).drop("_rising")
+    stored = materialize(ordered, "sorted").withColumn("_part", F.shiftright("_rising", _ROW_BITS))
+    part = [*group, "_part"]
+    parts = stored.groupBy(part).agg(F.max("_rising").alias("_last"), F.count("*").alias("_rows"))
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_part"))
+    shifts = measured(parts.select(*part, (rows_so_far - 1 - F.col("_last")).alias("_shift")))
+    number = (F.col("_rising") + F.col("_shift")).alias(name)
+    return stored.join(shifts, part).select(*map(quoted, rows.columns), number)
 
 
 def with_index(rows: DataFrame, id_column: str, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
