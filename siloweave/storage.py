@@ -30,10 +30,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it exists."""
+def touch(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file, failing if it exists."""
     file_system, location = _resolve(spark, path)
-    file_system.create(location, False).close()
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,3 +72,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     file_system, location = _resolve(spark, path)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def scratch_file(spark: SparkSession, label: str, suffix: str, content: bytes) -> str:
+    """Put a small file in the shared folder until the application ends, and return its path."""
+    path = fresh_folder(spark, label) + suffix
+    touch(spark, path, content)
+    file_system, location = _resolve(spark, path)
+    file_system.deleteOnExit(location)
+    return file_system.makeQualified(location).toString()
