@@ -28,8 +28,9 @@ class Turn:
 
     def read(self, record: Column) -> Column:
         """The record's turn, as an array."""
-        fields = (F.nullif(F.try_variant_get(record, f"$.{p}", "string"), F.lit("")) for p in self.paths)
-        turns = F.array(_turn(F.lit(self.role), F.concat_ws("\n\n", *fields)))
+        fields = (F.try_variant_get(record, f"$.{path}", "string") for path in self.paths)
+        text = F.concat_ws("\n\n", *(F.nullif(value, F.lit("")) for value in fields))
+        turns = F.array(_turn(F.lit(self.role), text))
         return F.filter(turns, lambda turn: turn["text"] != "") if self.skip_if_empty else turns
 
 
@@ -113,9 +114,11 @@ class ChatTemplate:
 
         def parts(turn: Column) -> Column:
             head = F.concat(F.lit(self.opening), self.escape(turn["role"]), F.lit(self.separator))
-            texts = head, self.escape(turn["text"]), F.lit(self.closing + "\n")
-            losses = F.lit(False), turn["role"] == trained_role, F.lit(False)
-            return F.array(*(F.struct(t.alias("text"), b.alias("loss")) for t, b in zip(texts, losses)))
+            return F.array(
+                _segment(head, F.lit(False)),
+                _segment(self.escape(turn["text"]), turn["role"] == trained_role),
+                _segment(F.lit(self.closing + "\n"), F.lit(False)),
+            )
 
         return F.flatten(F.transform(turns, parts))
 
@@ -152,17 +155,18 @@ def gather_turns(rows: DataFrame) -> DataFrame:
 
 
 def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
-    """Per row of ``conv_id`` and JSON ``record``: ``conv_id``, ``fingerprint``, ``layout``, ``turns``.
+    """Per JSON ``record``: its ``conv_id``, ``fingerprint``, ``layout``, ``turns`` and ``paths``.
 
     Fields that no layout names do not enter the fingerprint. A null, malformed or unknown record
-    has a null layout and null turns; ``unknown_shapes`` lists those. If layouts tie, the first wins.
-    Null roles and texts become empty. Repeated rows and null ids each get their own row.
+    has a null layout and null turns; ``unknown_shapes`` lists those. Of equal layouts the first
+    wins. Null roles and texts become empty. Repeated rows and null ids each get their own row.
     """
     known = {path for layout in layouts.values() for shape in layout.shapes() for path in shape}
     fingerprint = _fingerprint(F.array_intersect("paths", F.lit(sorted(known))))
     names = (
-        F.when(F.col("fingerprint").isin(*(_fingerprint(F.lit([*s])) for s in layout.shapes())), name)
+        F.when(F.col("fingerprint") == _fingerprint(F.lit(sorted(shape))), name)
         for name, layout in layouts.items()
+        for shape in layout.shapes()
     )
     turns = (
         F.when(F.col("layout") == name, F.concat(*(p.read(F.col("record")) for p in layout.parts)))
@@ -196,11 +200,17 @@ def format_chats(
 def unknown_shapes(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
     """The sets of ``paths`` that no layout covers, with their ``records`` and an ``example`` id."""
     unknown = canonical_turns(records, layouts).where("layout IS NULL")
-    return unknown.groupBy("paths").agg(F.count("*").alias("records"), F.min("conv_id").alias("example"))
+    totals = F.count("*").alias("records"), F.min("conv_id").alias("example")
+    return unknown.groupBy("paths").agg(*totals)
 
 
 def _turn(role: Column, text: Column) -> Column:
-    return F.struct(*(F.coalesce(v, F.lit("")).alias(n) for n, v in (("role", role), ("text", text))))
+    role, text = F.coalesce(role, F.lit("")), F.coalesce(text, F.lit(""))
+    return F.struct(role.alias("role"), text.alias("text"))
+
+
+def _segment(text: Column, loss: Column) -> Column:
+    return F.struct(text.alias("text"), loss.alias("loss"))
 
 
 def _fingerprint(paths: Column) -> Column:
@@ -211,7 +221,7 @@ def _with_paths(records: DataFrame) -> DataFrame:
     """Each parsed ``record`` with its sorted field ``paths``, such as ``messages[].role``."""
     children = """coalesce(
         transform(map_entries(try_variant_get(node.value, '$', 'map<string, variant>')),
-                  field -> named_struct('path', node.path || '.' || field.key, 'value', field.value)),
+                  pair -> named_struct('path', node.path || '.' || pair.key, 'value', pair.value)),
         transform(try_variant_get(node.value, '$', 'array<variant>'),
                   item -> named_struct('path', node.path || '[]', 'value', item)),
         array())"""

@@ -1,6 +1,6 @@
 """Near-duplicate embeddings: candidates from collision counts, verified by exact cosine.
 
-A crowd of copies would make every pair of its members a candidate. So crowds are first gathered into
+A crowd of copies would make every pair of its members a candidate. So crowds are gathered into
 *cliques*: vectors within half the threshold angle of one anchor. By the triangle inequality all
 pairs of a clique are linked, so those links are counted without being listed. The members still
 take part in the search for links to everything else.

@@ -81,7 +81,9 @@ class _Posting(NamedTuple):
     label: str
 
 
-_POSTINGS = "width int, token int, template_place int, template array<int>, needed int, label string"
+_POSTINGS = (
+    "width int, token int, template_place int, template array<int>, needed int, label string"
+)
 _FINDINGS = (
     "n_words long, phrases array<struct<start: long, label: string>>,"
     " blocks array<struct<start: long, width: int, tokens: array<int>>>"
@@ -137,7 +139,8 @@ def block_width(template_words: int) -> int:
 def _rarest_first(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int]:
     """Number the templates' words by how few documents hold them. No other word can overlap."""
     present = per_value(lambda text: list(vocabulary.intersection(words_of(text))), "array<binary>")
-    counts = docs.select(F.explode_outer(present(text_bytes())).alias("word")).groupBy("word").count()
+    held = docs.select(F.explode_outer(present(text_bytes())).alias("word"))
+    counts = held.groupBy("word").count()
     documents = {bytes(word): count for word, count in counts.collect() if word}
     order = sorted(vocabulary, key=lambda word: (documents.get(word, 0), word))
     return {word: token for token, word in enumerate(order)}

@@ -6,7 +6,8 @@ interval of the cumulative weights holds that point. A source's ``n``-th slot ge
 block. The first ``2**k`` points fill a grid evenly, so every source gets exactly its blocks, and
 any prefix of the schedule is within O(k) blocks of the weights.
 
-Everything is DataFrame operations, and only word counts are moved, never texts.
+Everything is DataFrame operations, and only word counts are moved, never texts. The targets come
+from windows over one row per source. Documents and slots are never gathered by source alone.
 """
 
 from collections.abc import Mapping, Sequence
@@ -95,7 +96,7 @@ def mixed_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
 
 def _source_targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row per source, with its ``target`` and its interval of grid points, one for each block."""
+    """One row per source, with its ``target`` and its interval of grid points, one per block."""
     whole, by_name = Window.partitionBy(), Window.orderBy("key")
     # As the words per unit of weight rise, the sources reach their caps in this order. Supposing
     # that any first few are capped gives a lower bound on that level, and the best bound is exact.
@@ -111,7 +112,7 @@ def _source_targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
         .withColumn("level", F.try_divide(words_left, weight_left))
         .withColumn("target", F.least("cap", F.max("level").over(whole) * F.col("weight")))
         .withColumn("quota", F.expr("least(bigint(round(target)), floor(cap))"))
-        .withColumn("blocks", F.expr(f"(quota + {recipe.block_words - 1}) DIV {recipe.block_words}"))
+        .withColumn("blocks", F.ceil(F.col("quota") / recipe.block_words))
         .withColumn("first_point", _before("blocks", by_name))
         .select("key", "source_no", "source_size", "target", "quota", "blocks", "first_point")
     )
@@ -147,8 +148,8 @@ def _slots(sources: DataFrame) -> DataFrame:
         f"explode(sequence(first_point DIV {CELL_POINTS},"
         f" (first_point + blocks - 1) DIV {CELL_POINTS})) AS cell",
     )
-    owned = points.join(measured(intervals), "cell").where("point BETWEEN first_point AND last_point")
-    slots = owned.select("source_no", "slot")
+    nearby = points.join(measured(intervals), "cell")
+    slots = nearby.where("point BETWEEN first_point AND last_point").select("source_no", "slot")
     return sum_before(slots, ["source_no"], ["slot"], F.lit(1), "block", [SLOT_RANGE_BITS])
 
 
@@ -162,11 +163,12 @@ def _blocks(documents: DataFrame, recipe: Recipe) -> DataFrame:
     epoch = ["source_no", "epoch"]
     laid_out = sum_before(visits, epoch, ["ticket"], F.col("size"), "earlier", [HASH_RANGE_BITS])
     words = recipe.block_words
+    spanned = F.expr(f"sequence(begins DIV {words}, (ends - 1) DIV {words})")
     return (
         laid_out.withColumn("begins", F.expr("epoch * source_size + earlier"))
         .where("begins < quota")
         .withColumn("ends", F.expr("least(begins + size, quota)"))
-        .withColumn("block", F.expr(f"explode(sequence(begins DIV {words}, (ends - 1) DIV {words}))"))
+        .withColumn("block", F.explode(spanned))
         .withColumns(
             {
                 "offset": F.expr(f"greatest(begins - block * {words}, 0)"),

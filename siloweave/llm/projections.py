@@ -1,8 +1,8 @@
 """Candidate pairs of similar vectors, by counting collisions on sorted random projections.
 
 Unit vectors are projected onto many random *lines*, and each line is sorted. A vector collides with
-those inside a window centred on itself, and pairs that collide on enough lines are candidates (Huang
-and others, "Query-aware locality-sensitive hashing", 2015).
+those inside a window centred on itself, and pairs that collide on enough lines are candidates
+(Huang and others, "Query-aware locality-sensitive hashing", 2015).
 
 A window alone would hold a fixed share of any table. Each line is therefore sorted within *cells*,
 cut by its own random hyperplanes, whose number grows so that a window holds about one stranger.
@@ -44,8 +44,8 @@ class Projections(NamedTuple):
 def calibrate(vectors: int, threshold: float, recall: float) -> Projections:
     """The fewest lines on which a pair right at ``threshold`` is a candidate with ``recall``.
 
-    Its projections differ by a normal variable, and a hyperplane parts it with a chance of its angle
-    over pi. Lines are independent, so its collisions are binomial. Closer pairs collide more often.
+    Its projections differ by a normal variable, and a hyperplane parts it with the chance
+    angle / pi. Lines are independent, so its collisions are binomial. Closer pairs collide more.
     """
     half_width = WINDOW * math.sqrt(2 - 2 * threshold) + 1e-5
     strangers = vectors * math.erf(half_width / 2)
@@ -70,7 +70,7 @@ def project(vectors: DataFrame, projections: Projections) -> DataFrame:
 
 
 def colliding_pairs(vectors: DataFrame, projections: Projections) -> DataFrame:
-    """The ids ``a < b`` from different cliques that collide on at least ``MIN_COLLISIONS`` lines."""
+    """The ids ``a < b`` from different cliques that collide ``MIN_COLLISIONS`` times or more."""
     sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(LAYOUT_SAMPLE)) == 0)
     entries = _tiled(project(vectors, projections), _crowded_cells(project(sample, projections)))
     lines = entries.repartition("tile").sortWithinPartitions("tile", "position")
@@ -102,7 +102,8 @@ def _tiled(entries: DataFrame, crowded: DataFrame) -> DataFrame:
     roles = f"""if(host IS NULL, array({role("0L", True, True)}), concat(
         transform(sequence(0, rows - 1), r -> {role(f"r * columns + {column}", False, True)}),
         if(clique = host, array(),
-           transform(sequence(0, columns - 1), c -> {role(f"{row} * columns + c", True, False)}))))"""
+           transform(sequence(0, columns - 1),
+                     c -> {role(f"{row} * columns + c", True, False)}))))"""
     return (
         lookup_join(entries, crowded, ["cell"], "left")
         .selectExpr("*", f"inline({roles})")

@@ -79,11 +79,11 @@ def score_quality(
     labels: DataFrame | None = None,
     threshold: float = 0.5,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``text_quality``, ``host_quality``, ``path_quality``, ``quality``, ``kept``.
+    """Per row: ``doc_id``, four probabilities of being good, and the verdict ``kept``.
 
-    The qualities are probabilities of being good: by the text alone, by the other documents of the
-    host and of the path, and by everything together. ``kept`` means ``quality >= threshold``, so a
-    tie is kept. Where ``labels`` know a document, its label informs its neighbours, never itself.
+    ``text_quality`` goes by the text alone, ``host_quality`` and ``path_quality`` by the site's
+    other documents, and ``quality`` by all of it. ``kept`` means ``quality >= threshold``, so a tie
+    is kept. Where ``labels`` know a document, its label counts for its neighbours' site instead.
 
     Null hosts and paths are one site with the empty ones, and a null text is scored as an empty
     one. Long texts are scored whole. Repeated rows and null ids each get their own row.

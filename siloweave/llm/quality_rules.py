@@ -65,7 +65,7 @@ _IS_COUNTED = np.array([[byte in kind for byte in range(256)] for kind in _COUNT
 
 @dataclass(frozen=True)
 class Policy:
-    """Rejects a document for one ``fatal`` failure, or for more ``minor`` ones than it tolerates."""
+    """Rejects a document for one ``fatal`` failure, or more ``minor`` ones than it tolerates."""
 
     version: int
     fatal: Sequence[str]
@@ -75,7 +75,8 @@ class Policy:
     def accepts(self, failures: Column) -> Column:
         """Whether a document with these failure bits stays."""
         minor_failures = F.bit_count(failures.bitwiseAND(rule_mask(self.minor)))
-        return (failures.bitwiseAND(rule_mask(self.fatal)) == 0) & (minor_failures <= self.tolerated)
+        fatal_failures = failures.bitwiseAND(rule_mask(self.fatal))
+        return (fatal_failures == 0) & (minor_failures <= self.tolerated)
 
     def without(self, rule: str) -> "Policy":
         """The same policy with one rule switched off."""

@@ -69,7 +69,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes, equal texts together.
 
-    The balance is by bytes, so another number of shards is another plan: there is no ``grown_shard``.
+    The balance is by bytes, so another number of shards is another plan, and no ``grown_shard``.
     """
     carried = F.crc32(text_bytes()).alias("text_crc32"), F.lit("bytes").alias("law")
     placed = assign_shards(read_table(spark, sf_dir, "documents"), shards=SHARDS, carried=carried)

@@ -120,7 +120,7 @@ def _segment_cells(fingerprints: DataFrame, segments: int) -> DataFrame:
 def _variants(cells: DataFrame, hidden_bit: int, name: str) -> DataFrame:
     """Each segment with a wildcard over each bit that equals ``hidden_bit``, and once without.
 
-    ``wildcard`` is the place of that bit. Where there is none it is negative, and names the segment.
+    ``wildcard`` is the place of that bit. Without one it is negative, and names the segment.
     """
     places = cells.selectExpr("*", "explode(sequence(low - 1, high - 1)) AS place")
     return places.where(f"place < low OR shiftright(segment, place) & 1 = {hidden_bit}").selectExpr(

@@ -57,7 +57,7 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer_path: str | None =
         encoder = encoder_for(definition.value)
         for run in text_runs(texts):
             documents = list(map(_Document, *(c[run].to_pylist() for c in (texts, trees, changes))))
-            # The documents take one edit each at a time, so that their regions are encoded together.
+            # Each document takes one edit at a time, so that their regions are encoded together.
             waiting = documents
             while waiting := [document for document in waiting if document.edits]:
                 regions = [document.splice_next_edit() for document in waiting]
