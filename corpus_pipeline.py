@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
-Every stage takes ``(spark, docs, sf_dir)``. All but the last return rows of ``docs`` unchanged, with
-any further columns that it has. A null text is an empty one, texts are never shortened, and an empty
-table stays empty. A row without ``doc_id`` is identified by its text, and rows that share an id stay
-or go together: they stay if any of them would.
+Every stage takes ``(spark, docs, sf_dir)``. All but the last return rows of ``docs`` unchanged,
+with any further columns that it has. A null text is an empty one, texts are never shortened, and an
+empty table stays empty. A row without ``doc_id`` is identified by its text. Rows that share an id
+stay or go together: they stay if any of them would. Ties go as each operator describes.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -24,7 +24,7 @@ from siloweave.storage import materialize
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current policy of quality rules rejects, empty ones among them."""
+    """Drop the documents that the current quality policy rejects, empty ones among them."""
     verdicts = apply_policy(rule_ledger(identified(docs)))
     return pick_documents(docs, verdicts.where("kept").select("doc_id"))
 
