@@ -1,5 +1,9 @@
 """Ways of comparing names that people typed."""
 
+import unicodedata
+from collections import defaultdict
+from functools import cache
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -12,8 +16,13 @@ def normalized(name: str) -> Column:
 
 
 def equals_loosely(name: str, text: str) -> Column:
-    """Equality as the source databases see it: case and accents are ignored, spaces are not."""
-    return F.collate(name, "UNICODE_CI_AI") == text
+    """Equality that ignores case and accents and nothing else, as ``folded`` would decide it.
+
+    Every spelling of each character goes into a pattern, so the rows stay in the JVM.
+    """
+    spellings = ([ord(c), *_accented_forms().get(c, ())] for c in _without_marks(text.lower()))
+    classes = ["".join(f"\\x{{{code:x}}}" for code in codes) for codes in spellings]
+    return F.lower(name).rlike(r"\A\p{M}*" + "".join(rf"[{c}]\p{{M}}*" for c in classes) + r"\z")
 
 
 def folded(name: str) -> Column:
@@ -34,3 +43,18 @@ def folded(name: str) -> Column:
 def quoted(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _without_marks(text: str) -> str:
+    decomposed = unicodedata.normalize("NFD", text)
+    return "".join(c for c in decomposed if not unicodedata.category(c).startswith("M"))
+
+
+@cache
+def _accented_forms() -> dict[str, list[int]]:
+    """For each character, the code points of the basic plane that are it with marks added."""
+    forms = defaultdict(list)
+    for code in range(0x10000):
+        if unicodedata.decomposition(chr(code)):
+            forms[_without_marks(chr(code))].append(code)
+    return forms

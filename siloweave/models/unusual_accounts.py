@@ -41,7 +41,7 @@ def unusual_accounts(
     and a customer's account that resembles them is ``unmarked_staff``.
     """
     accounts = (
-        _habits(log, actions)
+        account_habits(log, actions)
         .join(_identities(users), USER_KEY, "left")
         .fillna({"login_installations": 1, "is_admin": False})
         .withColumn("is_staff", F.col("organization_id") == staff_organization)
@@ -69,30 +69,32 @@ def unusual_accounts(
     )
 
 
-def _habits(log: DataFrame, actions: DataFrame) -> DataFrame:
+def account_habits(log: DataFrame, actions: DataFrame) -> DataFrame:
     """Each account's pace and daily breadth, rolled up from minutes through days."""
-    rows = lookup_join(user_events(log), by_action(actions, "appmod_id"), ACTION_KEY, "left")
-    module_bit = F.expr("shiftleft(1L, int(pmod(coalesce(appmod_id, 0), 64)))")
-    minutes = count_ids(
-        rows.withColumn("minute", slot_of("date", timedelta(minutes=1))),
-        [*USER_KEY, "minute"],
-        "actions",
-        modules=(F.bit_or, module_bit),
-    )
+    rows = user_events(log).withColumn("minute", slot_of("date", timedelta(minutes=1)))
+    minutes = count_ids(rows, [*USER_KEY, "minute"], "actions")
     days = minutes.groupBy(*USER_KEY, F.expr("minute div 1440 AS day")).agg(
         F.expr("sum(actions) AS actions"),
         F.expr("count(*) AS minutes"),
         F.expr("max(actions) AS busiest_minute"),
         F.expr("bit_count(bit_or(shiftleft(1L, int(minute div 60 % 24)))) AS hours"),
-        F.expr("bit_count(bit_or(modules)) AS modules"),
+    )
+    in_modules = lookup_join(rows, by_action(actions, "appmod_id"), ACTION_KEY)
+    modules = in_modules.groupBy(USER_KEY).agg(
+        F.expr("count(DISTINCT minute div 1440, appmod_id) AS module_days")
     )
     # Two imagined quiet days keep a single long day from making an account look shared.
-    return days.groupBy(USER_KEY).agg(
+    accounts = days.groupBy(USER_KEY).agg(
         F.expr("sum(actions) AS actions"),
         F.expr("sum(actions) / sum(minutes) AS actions_per_minute"),
         F.expr("max(busiest_minute) AS busiest_minute"),
         F.expr("(sum(hours) + 2) / (count(*) + 2) AS hours_per_day"),
-        F.expr("(sum(modules) + 2) / (count(*) + 2) AS modules_per_day"),
+        F.expr("count(*) AS days"),
+    )
+    return (
+        accounts.join(modules, USER_KEY, "left")
+        .withColumn("modules_per_day", F.expr("(coalesce(module_days, 0) + 2) / (days + 2)"))
+        .drop("module_days", "days")
     )
 
 

@@ -5,12 +5,13 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from siloweave.audits import copy_health, integrity, log_order
+from siloweave.models.unusual_accounts import account_habits
 from siloweave.plans.activity import ActivityRules
 from siloweave.reports import engagement, identity, navigation, sessions, volume
 from siloweave.schema import ACTIVITY
 from siloweave.session import local_frame
 from siloweave.sources.exports import Exports
-from tests.comparison import ordered
+from tests.comparison import frame, ordered
 from tests.datasets import event, write_exports
 
 START = datetime(2021, 1, 31, 23, 30)
@@ -140,3 +141,12 @@ def test_customers_are_chained_by_names_and_logins_but_not_through_staff(spark,
     data = Exports(spark, folder)
     clusters = identity.customer_clusters(data["organizations"], data["users"])
     assert ordered(clusters) == [(1, 9, 1, 9, 3), (2, 1, 1, 9, 3), (3, 1, 1, 9, 3), (4, 1, 4, 1, 1)]
+
+
+def test_modules_are_counted_exactly_and_no_module_is_none(spark, log):
+    modules = [(1, 1, 1), (2, 65, 1), (3, None, 1), (4, 1, 1)]
+    actions = frame(spark, "id long, appmod_id long, installation_id long", modules)
+    rows = log(*(event(n, action=n) for n in (1, 2, 3, 4)), event(5, user=2, action=3))
+    habits = account_habits(rows, actions).select("user_id", "modules_per_day")
+    # One real day, and two imagined ones with a module each.
+    assert ordered(habits) == [(1, (2 + 2) / 3), (2, (0 + 2) / 3)]
