@@ -1,85 +1,75 @@
-"""Weighted PageRank of many separate graphs at once."""
+"""Weighted PageRank of many separate graphs at once.
 
-import math
+Jumps and dead ends both lead to any node with equal chance, so the scores are proportional to the
+visits of one unit of flow per node that follows the edges, losing ``1 - damping`` at each step.
+
+Nodes are hashed into blocks of bounded size. In each pass, every block lets the flow that has
+reached it run through its own edges, and hands on what leaves. This is block Jacobi iteration. It
+ends when no flow to speak of is left.
+"""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siloweave.operators.joins import lookup_join
 from siloweave.storage import materialize
 
-MAX_EDGES_PER_TASK = 1_000_000
+EDGES_PER_BLOCK = 1_000_000
+
+_NODE, _BLOCK = ["graph", "node"], ["graph", "block"]
 
 
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-13,
-    max_edges_per_task: int = MAX_EDGES_PER_TASK,
+    tolerance: float = 1e-12,
+    edges_per_block: int = EDGES_PER_BLOCK,
 ) -> DataFrame:
     """Score the nodes of ``edges``, a table of ``graph``, ``source``, ``target`` and ``weight``.
 
-    An edge of weight 0 only declares its nodes. Returns ``graph``, ``node`` and ``score``, and the
-    scores of a graph sum to 1. A graph with few enough edges is solved inside one task. Larger
-    ones are solved with a join per iteration.
-
-    Jumps and dead ends both lead to any node with equal chance, so the scores are proportional to
-    the sum of ``1, M1, MM1, ...``, where ``M`` follows the edges with probability ``damping``.
+    An edge of weight 0 only declares its nodes. Returns ``graph``, ``node`` and ``score``. The
+    scores of a graph sum to 1, and their errors to about ``tolerance``.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("The damping must be at least 0 and below 1.")
+    negligible = tolerance * (1 - damping)
     edges = materialize(edges, "edges")
-    oversized = edges.groupBy("graph").count().where(F.col("count") > max_edges_per_task)
-    large_graphs = [row.graph for row in oversized.collect()]
-    is_large = F.col("graph").isin(large_graphs)
-    scores = _solve_in_tasks(edges.where(~is_large), damping, tolerance)
-    if not large_graphs:
-        return scores
-    return scores.unionByName(_solve_with_joins(edges.where(is_large), damping, tolerance))
-
-
-def _steps_needed(damping: float, tolerance: float) -> int:
-    return math.ceil(math.log(tolerance * (1 - damping), damping))
-
+    sizes = edges.groupBy("graph").agg(F.ceil(F.count("*") / edges_per_block).alias("blocks"))
+    edges = lookup_join(edges, sizes, ["graph"])
 
-def _solve_in_tasks(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    steps = _steps_needed(damping, tolerance)
-
-    def solve(graph: pa.Table) -> pa.Table:
-        ends = np.stack([graph["source"].to_numpy(), graph["target"].to_numpy()])
-        nodes, places = np.unique(ends, return_inverse=True)
-        source, target = places.reshape(ends.shape)
-        weight = graph["weight"].to_numpy().astype(float)
-        leaving = np.bincount(source, weight)[source]
-        chance = damping * np.divide(weight, leaving, out=np.zeros_like(weight), where=weight > 0)
-
-        arriving = np.ones(len(nodes))
-        visits = arriving.copy()
-        for _ in range(steps):
-            arriving = np.bincount(target, arriving[source] * chance, len(nodes))
-            visits += arriving
-        label = pa.repeat(graph["graph"][0], len(nodes))
-        return pa.table({"graph": label, "node": nodes, "score": visits / visits.sum()})
-
-    return edges.groupBy("graph").applyInArrow(solve, "graph long, node long, score double")
-
-
-def _solve_with_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    node_key = ["graph", "node"]
     outgoing = edges.where("weight > 0").withColumnRenamed("source", "node")
-    leaving = outgoing.groupBy(node_key).agg(F.sum("weight").alias("leaving"))
+    leaving = outgoing.groupBy(_NODE).agg(F.sum("weight").alias("leaving"))
     chance = (damping * F.col("weight") / F.col("leaving")).alias("chance")
-    moves = lookup_join(outgoing, leaving, node_key).select(*node_key, "target", chance)
+    moves = lookup_join(outgoing, leaving, _NODE).select(*_NODE, _block(), "target", chance)
     moves = materialize(moves, "moves")
 
-    nodes = edges.select("graph", F.explode(F.array("source", "target")).alias("node")).distinct()
-    visits = start = materialize(nodes.withColumn("visits", F.lit(1.0)), "visits")
-    for _ in range(_steps_needed(damping, tolerance)):
-        arriving = lookup_join(moves, visits, node_key).selectExpr(
-            "graph", "target AS node", "visits * chance AS visits"
-        )
-        visits = start.unionByName(arriving).groupBy(node_key).agg(F.sum("visits").alias("visits"))
-        visits = materialize(visits, "visits")
-
-    totals = visits.groupBy("graph").agg(F.sum("visits").alias("total"))
-    return lookup_join(visits, totals, ["graph"]).selectExpr(*node_key, "visits / total AS score")
+    def run_block(own: pa.Table, block_moves: pa.Table) -> pa.Table:
+        ends = [own["node"], block_moves["node"], block_moves["target"]]
+        nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
+        home, source, target = np.split(places, [len(own), len(own) + len(block_moves)])
+        chances, is_home = block_moves["chance"].to_numpy(), np.isin(nodes, nodes[home])
+        visits, flow = (np.bincount(home, own[name], len(nodes)) for name in ("visits", "flow"))
+        while (arrived := flow * is_home).max() > negligible:
+            visits += arrived
+            flow += np.bincount(target, arrived[source] * chances, len(nodes)) - arrived
+        labels = {name: pa.repeat(own[name][0], len(nodes)) for name in ("graph", "blocks")}
+        return pa.table({**labels, "node": nodes, "visits": visits, "flow": flow})
+
+    state = edges.select("graph", "blocks", F.explode(F.array("source", "target")).alias("node"))
+    state = state.distinct().withColumns({"visits": F.lit(0.0), "flow": F.lit(1.0)})
+    while True:
+        blocks = state.select("*", _block()).groupBy(_BLOCK).cogroup(moves.groupBy(_BLOCK))
+        passed = blocks.applyInArrow(run_block, state.schema.simpleString())
+        sums = F.sum("visits").alias("visits"), F.sum("flow").alias("flow")
+        state = materialize(passed.groupBy(*_NODE, "blocks").agg(*sums), "visits")
+        if state.where(F.col("flow") > negligible).isEmpty():
+            break
+
+    totals = state.groupBy("graph").agg(F.sum("visits").alias("total"))
+    return lookup_join(state, totals, ["graph"]).selectExpr(*_NODE, "visits / total AS score")
+
+
+def _block() -> Column:
+    return F.pmod(F.xxhash64("node"), "blocks").alias("block")

@@ -89,12 +89,12 @@ def solve_pagerank(edges: list[tuple], damping: float) -> list[tuple]:
     return scores
 
 
-def test_small_and_large_graphs_get_the_same_pagerank(spark):
+def test_pagerank_solves_the_linear_system_in_one_block_or_several(spark):
     small = [(1, 1, 2, 3), (1, 2, 1, 1), (1, 2, 3, 4), (1, 9, 9, 0)]
     large = [(2, *edge[1:]) for edge in small] + [(2, 3, 4, 1), (2, -1, 2, 2)]
     edges = frame(spark, "graph long, source long, target long, weight long", small + large)
-    scores = pagerank(edges, damping=0.1, tolerance=1e-11, max_edges_per_task=len(small))
-    assert_same_rows(scores, solve_pagerank(small + large, 0.1))
+    scores = pagerank(edges, damping=0.85, tolerance=1e-10, edges_per_block=len(small))
+    assert_same_rows(scores, solve_pagerank(small + large, 0.85))
 
 
 def test_navigation_rank_solves_the_linear_system(spark, data_dir):
