@@ -1,4 +1,4 @@
-"""A join of many rows to few that does not send a hot key to a single task."""
+"""Joins that do not send a hot key to a single task."""
 
 import math
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ SAMPLE_FRACTION = 0.01
 ROWS_PER_SHARD = 10_000
 # A key that does not make this list holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
+TILE_ROWS = 1_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -66,6 +67,25 @@ def lookup_join(
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join of many rows to many, in tiles of about ``TILE_ROWS`` by ``TILE_ROWS`` pairs.
+
+    Both sides say in ``left_rows`` and ``right_rows`` how many rows their key has on each side.
+    """
+    tile = [*on, "_left", "_right"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_tiles, other_tiles = (F.ceil(F.col(f"{s}_rows") / TILE_ROWS) for s in (own, other))
+        placed = rows.withColumn(f"_{own}", F.pmod(F.xxhash64(*rows.columns), own_tiles))
+        placed = placed.withColumn(f"_{other}", F.explode(F.sequence(F.lit(0), other_tiles - 1)))
+        # Tiles are small going in, so without a fixed number Spark would merge them into one task.
+        return placed.drop("left_rows", "right_rows").repartition(tasks, *tile)
+
+    pairs = spread(left, "left", "right").join(spread(right, "right", "left"), tile)
+    return pairs.drop("_left", "_right")
+
+
 def _shards_of_hot_keys(facts: DataFrame, on: list[str]) -> DataFrame | None:
     """At most ``MAX_HOT_KEYS`` rows that say into how many shards to cut each hot key."""
     spark = facts.sparkSession

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from siloweave.functions.text import normalized
 from siloweave.operators.components import linked_components
-from siloweave.operators.joins import lookup_join
+from siloweave.operators.joins import lookup_join, tiled_join
 from siloweave.operators.similarity import near_equal_texts
 from siloweave.plans.activity import by_user
 from siloweave.reports.customers import activity_per_user
@@ -52,9 +52,9 @@ def name_matches(
     at the end, where every joined row is a result.
     """
     named = customer_names(organizations, staff_organization).where(F.length("text") >= min_length)
-    sites = materialize(named.select("text", INSTALLATION).distinct(), "name-sites")
+    sites = materialize(named.groupBy("text", INSTALLATION).count(), "name-sites")
 
-    near = near_equal_texts(sites, max_distance)
+    near = near_equal_texts(sites.select("text"), max_distance)
     both_ways = near.selectExpr(
         "stack(2, text, other, other, text) AS (text_a, text_b)", "distance"
     )
@@ -68,10 +68,13 @@ def name_matches(
         .join(side(sites, "a"), "text_a")
         .join(side(sites, "b"), "text_b")
         .where("installation_id_a < installation_id_b")
+        .withColumnsRenamed({"count_a": "left_rows", "count_b": "right_rows"})
     )
     site_pairs = materialize(site_pairs, "site-pairs")
-    halves = lookup_join(side(named, "a"), site_pairs, ["text_a", "installation_id_a"])
-    return lookup_join(halves, side(named, "b"), ["text_b", "installation_id_b"]).select(
+    site_a, site_b = ["text_a", "installation_id_a"], ["text_b", "installation_id_b"]
+    left = lookup_join(side(named, "a"), site_pairs, site_a)
+    right = lookup_join(side(named, "b"), site_pairs.drop("distance"), site_b)
+    return tiled_join(left, right, [*site_a, *site_b]).select(
         "installation_id_a",
         "organization_id_a",
         "installation_id_b",
