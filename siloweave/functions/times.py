@@ -33,6 +33,12 @@ def period_of(time: str, unit: str) -> Column:
     return F.trunc(day_of(time), unit)
 
 
+def month_number(time: Column) -> Column:
+    """The month of a date or time, counted from the year 0."""
+    day = time.cast("date")
+    return 12 * F.year(day) + F.month(day) - 1
+
+
 def whole_units(start: Column, end: Column, unit: timedelta) -> Column:
     """How many whole units fit between two times, the earlier one first."""
     return F.call_function("div", end - start, interval(unit))

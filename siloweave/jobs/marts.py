@@ -65,7 +65,7 @@ DAILY_USAGE = Rollup(
     grain=["user_id", "word"],
     measures={"bits": F.bit_or, "first_load": F.min, "last_load": F.max},
     finish=_daily_totals,
-    day="day",
+    time="day",
 )
 
 

@@ -4,7 +4,8 @@ import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from siloweave.operators.joins import lookup_join
 from siloweave.schema import BIGINT, INSTALLATION, columns
@@ -12,6 +13,9 @@ from siloweave.session import local_frame
 
 # More terms than this make the scan's generated method too large for the JVM to compile.
 MAX_LITERAL_RANGES = 28
+# Ids that lie closer than 2**16 are mostly stored together, so they share a covering range.
+COVER_BLOCK_BITS = 16
+MAX_COVERING_RANGES = 8
 
 
 class IdRange(NamedTuple):
@@ -48,6 +52,30 @@ def in_id_ranges(rows: DataFrame, ranges: Mapping[int, IdRange]) -> DataFrame:
     return lookup_join(rows, bounds, [INSTALLATION]).where(inside).select(rows.columns)
 
 
+def covering_ranges(rows: DataFrame) -> list[dict[int, IdRange]]:
+    """A few id ranges per installation that hold all of ``rows`` and skip their widest gaps.
+
+    The first entry has each installation's first range, the second its second, and so on.
+    """
+    ids = rows.groupBy(INSTALLATION, F.shiftright("id", COVER_BLOCK_BITS))
+    site = Window.partitionBy(INSTALLATION)
+    widest_first = F.try_subtract("low", "before").desc_nulls_first(), "low"
+    starts = (
+        ids.agg(F.min("id").alias("low"), F.max("id").alias("high"))
+        .withColumn("before", F.lag("high").over(site.orderBy("low")))
+        .withColumn("last", F.max("high").over(site))
+        .where(f"before IS NULL OR low > before + {2**COVER_BLOCK_BITS}")
+        .withColumn("place", F.row_number().over(site.orderBy(*widest_first)))
+        .where(F.col("place") <= MAX_COVERING_RANGES)
+    )
+    end = F.coalesce(F.lead("before").over(site.orderBy("low")), "last")
+    layers = [{} for _ in range(MAX_COVERING_RANGES)]
+    for installation_id, low, high in sorted(starts.select(INSTALLATION, "low", end).collect()):
+        layer = next(layer for layer in layers if installation_id not in layer)
+        layer[installation_id] = IdRange(low - 1, high)
+    return [layer for layer in layers if layer]
+
+
 def _shared_lower_bounds(ranges: Mapping[int, IdRange]) -> str:
     by_bound = sorted(ranges, key=lambda i: (ranges[i].after is not None, ranges[i].after))
     size = math.ceil(len(ranges) / MAX_LITERAL_RANGES)

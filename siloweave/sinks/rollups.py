@@ -4,11 +4,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from siloweave.functions.times import month_number
 from siloweave.operators.joins import lookup_join
 from siloweave.session import local_frame
-from siloweave.sinks.tables import KeyedTable, ParquetTable
+from siloweave.sinks.tables import PERIOD, KeyedTable, PeriodTable
 from siloweave.storage import child
 
 
@@ -18,15 +20,15 @@ class Rollup:
 
     A summary has one row per ``key`` and ``grain``. Each of its ``measures`` is an aggregate that
     gives the same answer when it meets a value again, such as min, max or bit_or. ``finish`` turns
-    summaries into one result per ``key``. If the summaries of a key share a ``day`` column, naming
-    it lets a merge read only the days that it touches.
+    summaries into one result per ``key``. If the key holds a date or time, naming it as ``time``
+    stores both by month, and lets a merge read only the days that it touches.
     """
 
     key: Sequence[str]
     grain: Sequence[str]
     measures: Mapping[str, Callable[[str], Column]]
     finish: Callable[[DataFrame], DataFrame]
-    day: str | None = None
+    time: str | None = None
 
     def summarize(self, rows: DataFrame) -> DataFrame:
         """Shrink rows, or overlapping summaries, to one summary per key and grain."""
@@ -41,11 +43,15 @@ class RollupTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, rollup: Rollup, row_schema: StructType):
-        summaries = rollup.summarize(local_frame(spark, [], row_schema))
-        results = rollup.finish(summaries)
         self.rollup = rollup
-        self.summaries = ParquetTable(spark, child(path, "summaries"), summaries.schema)
-        self.results = KeyedTable(spark, child(path, "results"), results.schema, rollup.key)
+        self._period = month_number(F.col(rollup.time)) if rollup.time else F.lit(0)
+        summaries = self._summarize(local_frame(spark, [], row_schema))
+        results = rollup.finish(summaries.drop(PERIOD))
+        order = [rollup.time] if rollup.time else []
+        self.summaries = PeriodTable(spark, child(path, "summaries"), summaries.schema, order)
+        self.results = KeyedTable(
+            spark, child(path, "results"), results.schema, rollup.key, period=self._period
+        )
 
     def read(self) -> DataFrame:
         """The current results."""
@@ -54,20 +60,23 @@ class RollupTable:
     def merge(self, rows: DataFrame) -> None:
         """Take in rows and correct the results of the keys that they touch."""
         has_history = self.summaries.exists()
-        fresh = self.summaries.append(self._summarize_for_storage(rows))
-        self.results.upsert(self.rollup.finish(self._with_history(fresh) if has_history else fresh))
-        if len(self.summaries.live_commits()) > self.results.max_commits:
-            self.summaries.replace(self._summarize_for_storage(self.summaries.read()))
+        fresh = self.summaries.append(self._summarize(rows))
+        touched = self._with_history(fresh) if has_history else fresh.drop(PERIOD)
+        self.results.upsert(self.rollup.finish(touched))
+        self.summaries.fold(self._summarize, self.results.max_commits)
 
-    def _summarize_for_storage(self, rows: DataFrame) -> DataFrame:
-        summaries = self.rollup.summarize(rows)
-        return summaries.sortWithinPartitions(self.rollup.day) if self.rollup.day else summaries
+    def _summarize(self, rows: DataFrame) -> DataFrame:
+        return self.rollup.summarize(rows).withColumn(PERIOD, self._period)
 
     def _with_history(self, fresh: DataFrame) -> DataFrame:
-        key, day = list(self.rollup.key), self.rollup.day
-        stored = self.summaries.read()
-        if day:
-            days = [f"DATE '{row[0]}'" for row in fresh.select(day).distinct().collect()]
-            stored = stored.where(f"`{day}` IN ({', '.join(days) or 'NULL'})")
+        key, time = list(self.rollup.key), self.rollup.time
+        if time:
+            day = F.col(time).cast("date")
+            months = fresh.groupBy(PERIOD).agg(F.min(day), F.max(day) + 1).collect()
+            spans = [f"`{time}` >= '{first}' AND `{time}` < '{end}'" for _, first, end in months]
+            stored = self.summaries.read_periods(month for month, *_ in months)
+            stored = stored.where(" OR ".join(spans) or "false")
+        else:
+            stored = self.summaries.read()
         touched = lookup_join(stored, fresh.select(key).distinct(), key, "left_semi")
         return self.rollup.summarize(touched)

@@ -2,26 +2,28 @@
 
 Spark's overwrite mode deletes the old files first, so a stopped job loses the table. Here every
 write goes to a new ``commit=<n>`` folder, and readers ignore that folder until an empty marker file
-publishes it. Nothing is renamed or deleted, which also suits object stores. A table expects one
-writer at a time.
+publishes it. Nothing is renamed or overwritten, which also suits object stores. A table expects
+one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from siloweave.operators.ranges import IdRange, in_id_ranges
 from siloweave.session import local_frame
-from siloweave.storage import child, glob, touch
+from siloweave.storage import child, glob, remove_folder, touch
 
 Audit = Callable[[DataFrame], None]
 
-COMMIT = "commit"
-_REPLACES, _APPENDS = "_PUBLISHED_WHOLE", "_PUBLISHED_APPEND"
+COMMIT, PERIOD = "commit", "period"
+MAX_COMMITS = 32
+_REPLACES, _APPENDS, _FOLDS = "_PUBLISHED_WHOLE", "_PUBLISHED_APPEND", "_PUBLISHED_FOLD"
 
 
 class Table(Protocol):
@@ -37,21 +39,29 @@ class Table(Protocol):
 
     def replace(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame: ...
 
+    def clear_superseded(self) -> list[str]: ...
+
 
 class Layout(NamedTuple):
     """How a table is stored.
 
     A folder has partition columns, and SQL expressions that group its rows into files. Rebalancing
-    merges small groups and splits large ones. A database takes SQL types for some of the columns.
+    merges small groups and splits large ones. Its files may be sorted and limited in rows. A
+    database takes SQL types for some of the columns.
     """
 
     partition_by: Sequence[str] = ()
     rebalance_by: Sequence[str] = ()
     column_types: str | None = None
+    sort_by: Sequence[str] = ()
+    max_file_rows: int = 0
 
 
 class ParquetTable:
-    """A table in a folder. With a ``schema`` it reads as empty before its first write."""
+    """A table in a folder. With a ``schema`` it reads as empty before its first write.
+
+    ``own_folders`` collects the commit folders that this run makes, the only ones it may delete.
+    """
 
     def __init__(
         self,
@@ -59,11 +69,13 @@ class ParquetTable:
         path: str,
         schema: StructType | None = None,
         layout: Layout = Layout(),
+        own_folders: set[str] | None = None,
     ):
         self.spark = spark
         self.path = str(path)
         self.schema = schema
         self.layout = layout
+        self._own_folders = set() if own_folders is None else own_folders
 
     def exists(self) -> bool:
         """Whether anything was ever published."""
@@ -100,12 +112,22 @@ class ParquetTable:
         older = (number for number in self._all_commits() if number < max(live, default=0))
         return [self._folder(number) for number in older if number not in live]
 
+    def clear_superseded(self) -> list[str]:
+        """Delete the superseded folders that this run made. Returns those of earlier runs."""
+        for folder in self._own_folders.intersection(self.superseded_folders()):
+            remove_folder(self.spark, folder)
+        return self.superseded_folders()
+
     def _commit(self, rows: DataFrame, marker: str, audit: Audit | None = None) -> DataFrame:
         number = max(self._all_commits(), default=0) + 1
         if self.layout.rebalance_by:
             group = F.xxhash64(*map(F.expr, self.layout.rebalance_by))
             rows = rows.withColumn("_group", group).hint("rebalance", "_group").drop("_group")
-        rows.write.parquet(self._folder(number), partitionBy=self.layout.partition_by or None)
+        if self.layout.sort_by:
+            rows = rows.sortWithinPartitions(*self.layout.partition_by, *self.layout.sort_by)
+        writer = rows.write.option("maxRecordsPerFile", self.layout.max_file_rows)
+        writer.parquet(self._folder(number), partitionBy=self.layout.partition_by or None)
+        self._own_folders.add(self._folder(number))
         written = self._read([number], rows.schema).drop(COMMIT)
         if audit:
             audit(written)
@@ -113,8 +135,10 @@ class ParquetTable:
         return written
 
     def _read(self, commits: Sequence[int], schema: StructType | None) -> DataFrame:
+        return self._read_folders([self._folder(number) for number in commits], schema)
+
+    def _read_folders(self, folders: Sequence[str], schema: StructType | None) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
-        folders = [self._folder(number) for number in commits]
         if schema is None:
             if not folders:
                 raise FileNotFoundError(f"No table has been published in {self.path}")
@@ -132,8 +156,53 @@ class ParquetTable:
         return child(self.path, f"{COMMIT}={number}")
 
 
-class KeyedTable(ParquetTable):
-    """A table with one row per key, where an upsert writes only the rows that changed."""
+class PeriodTable(ParquetTable):
+    """A table of many small appends, kept apart by an integer column ``period``.
+
+    Reading or folding some periods leaves the files of all others alone.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, sort_by: Sequence[str] = ()
+    ):
+        super().__init__(spark, path, schema, Layout([PERIOD], [PERIOD], sort_by=sort_by))
+
+    def read(self) -> DataFrame:
+        return self.read_periods().drop(COMMIT)
+
+    def read_periods(self, periods: Iterable[int] | None = None) -> DataFrame:
+        """The rows of some periods, by default all, with the ``commit`` that wrote each."""
+        live = self.commits_by_period()
+        wanted = live if periods is None else live.keys() & set(periods)
+        folders = [child(self._folder(n), f"{PERIOD}={p}") for p in wanted for n in live[p]]
+        return self._read_folders(folders, self.schema)
+
+    def fold(self, combine: Callable[[DataFrame], DataFrame], max_commits: int) -> None:
+        """Rewrite each period that has piled up more than ``max_commits``, through ``combine``."""
+        live = self.commits_by_period()
+        if crowded := [period for period in live if len(live[period]) > max_commits]:
+            self._commit(combine(self.read_periods(crowded)), _FOLDS)
+
+    def live_commits(self) -> list[int]:
+        return sorted(set().union(*self.commits_by_period().values()))
+
+    def commits_by_period(self) -> dict[int, list[int]]:
+        """For each period, its last fold and the appends since."""
+        published = set(super().live_commits())
+        folds = set(map(_number, glob(self.spark, child(self.path, f"{COMMIT}=*", _FOLDS))))
+        folders = glob(self.spark, child(self.path, f"{COMMIT}=*", f"{PERIOD}=*"))
+        live = defaultdict(list)
+        for number, period in sorted((_number(f), int(f.rpartition("=")[2])) for f in folders):
+            if number in published:
+                live[period] = [number] if number in folds else [*live[period], number]
+        return dict(live)
+
+
+class KeyedTable(PeriodTable):
+    """A table with one row per key, where an upsert writes only the rows that changed.
+
+    If the keys grow with time, ``period`` says from a key which period it belongs to.
+    """
 
     def __init__(
         self,
@@ -141,28 +210,30 @@ class KeyedTable(ParquetTable):
         path: str,
         schema: StructType,
         key: Sequence[str],
-        max_commits: int = 32,
+        max_commits: int = MAX_COMMITS,
+        period: Column | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, StructType([*schema, StructField(PERIOD, IntegerType())]))
         self.key = list(key)
         self.max_commits = max_commits
+        self._period = F.lit(0) if period is None else period
 
     def read(self) -> DataFrame:
         """The most recently written row of each key."""
-        commits = self.live_commits()
-        versions = self._read(commits, self.schema)
-        if len(commits) <= 1:
-            return versions.drop(COMMIT)
+        versions = self.read_periods()
+        is_current = len(self.live_commits()) <= 1
+        return (versions if is_current else self._latest(versions)).drop(COMMIT, PERIOD)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or update by key, and fold the periods in which ``max_commits`` have piled up."""
+        self.append(rows.withColumn(PERIOD, self._period))
+        self.fold(self._latest, self.max_commits)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.key]
         latest = [F.max_by(name, COMMIT).alias(name) for name in values]
         return versions.groupBy(self.key).agg(*latest).select(self.schema.names)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or update by key, and fold the changes together once ``max_commits`` pile up."""
-        self.append(rows)
-        if len(self.live_commits()) > self.max_commits:
-            self.replace(self.read())
-
 
 def _number(path: str) -> int:
     return int(re.findall(rf"/{COMMIT}=(\d+)", path)[-1])

@@ -40,6 +40,12 @@ def touch(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.close()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has itself made in this run."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
@@ -60,7 +66,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute rows once into a scratch table and return that table.
 
     This cuts the lineage, survives lost executors and gives the optimizer a true size. The table
@@ -68,7 +74,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     file_system, location = _resolve(spark, path)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)

@@ -11,12 +11,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siloweave.functions.times import day_of, slot_of, slot_start, whole_seconds
-from siloweave.jobs.sync import append_missing
-from siloweave.operators.idsets import id_bit, id_word, ids_in
+from siloweave.functions.times import day_of, slot_of, slot_start
+from siloweave.operators.idsets import IdSet, id_bit, id_word, ids_in, without_ids
 from siloweave.operators.joins import lookup_join
-from siloweave.operators.ranges import IdRange
-from siloweave.operators.sequences import number_sessions
+from siloweave.operators.ranges import covering_ranges
+from siloweave.operators.stacking import stack_by_name
 from siloweave.plans.activity import (
     ActivityRules,
     activity_tail,
@@ -26,10 +25,11 @@ from siloweave.plans.activity import (
     visible_actions,
 )
 from siloweave.reports.sessions import SESSION_TIMEOUT
-from siloweave.schema import ACTION_KEY, INSTALLATION, USER_KEY
+from siloweave.schema import ACTION_KEY, INSTALLATION, ROW_KEY, USER_KEY
 from siloweave.sinks.rollups import Rollup, RollupTable
+from siloweave.sinks.sessions import SessionTable
 from siloweave.sinks.tables import KeyedTable, Table
-from siloweave.storage import child
+from siloweave.storage import child, materialize
 from siloweave.streaming.job import StreamJob
 
 _MINUTE = timedelta(minutes=1)
@@ -45,12 +45,14 @@ def activity_copy(
     """Append each qualifying row to ``table`` once, however far apart its repeats arrive.
 
     The watermarks are only a starting point. They are not raised, so ids may arrive in any order.
+    A batch reads the table only around its own ids, and shuffles none of the table's other rows.
     """
 
     def append(batch: DataFrame) -> None:
-        extents = batch.groupBy(INSTALLATION).agg(F.min("id"), F.max("id")).collect()
-        ranges = {source_id: IdRange(low - 1, high) for source_id, low, high in extents}
-        append_missing(table, rules.keep(batch), ranges)
+        due = materialize(rules.keep(batch).dropDuplicates(ROW_KEY), "batch")
+        if nearby := [table.read_ranges(ranges).select(ROW_KEY) for ranges in covering_ranges(due)]:
+            marked = IdSet(due, [INSTALLATION]).mark(stack_by_name(nearby), "id", "is_due")
+            table.append(without_ids(due, marked.where("is_due"), [INSTALLATION]))
 
     candidates = activity_tail(log, watermarks).where(dated_from(rules.start))
     return StreamJob(candidates, append, table.read, checkpoint)
@@ -96,7 +98,7 @@ def daily_module_usage(log: DataFrame, actions: DataFrame, path: str) -> StreamJ
         F.col("date").alias("last_at"),
     )
     measures = {"bits": F.bit_or, "first_at": F.min, "last_at": F.max}
-    return _rollup_job(rows, Rollup(key, ["word"], measures, totals, day="day"), path)
+    return _rollup_job(rows, Rollup(key, ["word"], measures, totals, time="day"), path)
 
 
 def burst_alerts(log: DataFrame, path: str, min_actions: int = 20) -> StreamJob:
@@ -113,43 +115,18 @@ def burst_alerts(log: DataFrame, path: str, min_actions: int = 20) -> StreamJob:
     rows = user_events(log).select(
         *USER_KEY,
         slot_start(slot_of("date", _MINUTE), _MINUTE).alias("minute_start"),
-        day_of("date").alias("day"),
         id_word().alias("word"),
         id_bit().alias("bits"),
         F.col("id").alias("first_id"),
     )
     measures = {"bits": F.bit_or, "first_id": F.min}
-    return _rollup_job(rows, Rollup(key, ["day", "word"], measures, alerts, day="day"), path)
+    return _rollup_job(rows, Rollup(key, ["word"], measures, alerts, time="minute_start"), path)
 
 
 def session_totals(log: DataFrame, path: str, timeout: timedelta = SESSION_TIMEOUT) -> StreamJob:
-    """Each user's number of sessions, and their total and longest length.
-
-    The first and last date of every active slot are kept, so a late row can still join sessions.
-    """
-
-    def totals(slots: DataFrame) -> DataFrame:
-        seconds = whole_seconds("started_at", "ended_at")
-        return (
-            number_sessions(slots, USER_KEY, timeout)
-            .groupBy(*USER_KEY, "session_no")
-            .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"))
-            .groupBy(USER_KEY)
-            .agg(
-                F.count("*").alias("sessions"),
-                F.sum(seconds).alias("total_seconds"),
-                F.max(seconds).alias("longest_seconds"),
-            )
-        )
-
-    rows = user_events(log).select(
-        *USER_KEY,
-        slot_of("date", timeout).alias("slot"),
-        F.col("date").alias("started_at"),
-        F.col("date").alias("ended_at"),
-    )
-    measures = {"started_at": F.min, "ended_at": F.max}
-    return _rollup_job(rows, Rollup(USER_KEY, ["slot"], measures, totals), path)
+    """Each user's number of sessions, and their total and longest length."""
+    table = SessionTable(log.sparkSession, child(path, "sessions"), timeout)
+    return StreamJob(user_events(log), table.merge, table.read, child(path, "checkpoint"))
 
 
 def _rollup_job(rows: DataFrame, rollup: Rollup, path: str) -> StreamJob:
