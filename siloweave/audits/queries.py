@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siloweave.audits import copy_health, integrity, log_order
+from siloweave.audits import copy_health, integrity, log_order, sources
 from siloweave.operators.stacking import stack_by_name
 from siloweave.plans.activity import listed_watermarks
-from siloweave.plans.inputs import rules_of, watermarks_of
+from siloweave.plans.inputs import rules_of, source_ids_of, watermarks_of
 from siloweave.sources.exports import Exports
 
 KEYED_TABLES = ("users_actions_log", "am_ual", "app_users", "organizations", "users_actions")
@@ -92,3 +92,9 @@ def group_owner_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.group_owner_issues(
         data["research_groups"], data["base_objects"], data["users"], data["research_records"]
     )
+
+
+def source_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that each enabled source lacks, adds or types differently from the master."""
+    data = Exports(spark, data_dir)
+    return sources.schema_drift(data["source_columns"], source_ids_of(data))

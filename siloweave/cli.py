@@ -10,24 +10,32 @@ from datetime import date, datetime
 from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
+from siloweave.audits.sources import probe_sources
 from siloweave.catalog import QUERIES
+from siloweave.jobs.erasure import erase_customers
 from siloweave.jobs.maintenance import compact_activity, repair_from_sources
 from siloweave.jobs.outcomes import succeeded
+from siloweave.jobs.recovery import recover_restored_sources
 from siloweave.jobs.run import DEFAULT_QUERY, ExportSettings, Steps, adopt_state, run_consolidation
 from siloweave.jobs.snapshot import take_snapshot
 from siloweave.jobs.sync import CopySettings
+from siloweave.operators.stacking import conform
 from siloweave.session import build_session
+from siloweave.sinks.erasures import ERASED_ORGANIZATIONS
 from siloweave.sinks.report import export_report
 from siloweave.sinks.warehouse import DatabaseWarehouse, FolderWarehouse, Warehouse
 from siloweave.sources.exports import Exports
+from siloweave.sources.failures import load_healthy_sources
 from siloweave.sources.fleet import DatabaseFleet, ExportFleet, Fleet, FolderFleet
 from siloweave.sources.jdbc import Database
 from siloweave.sources.registry import (
     MYSQL_URL,
+    database_names,
     enabled_source_ids,
     read_registry,
     source_databases,
 )
+from siloweave.storage import materialize
 
 USER_VARIABLE = "SILOWEAVE_WAREHOUSE_USER"
 PASSWORD_VARIABLE = "SILOWEAVE_WAREHOUSE_PASSWORD"
@@ -39,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is 1 if a source failed or a load was refused."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command in (_run, _repair, _snapshot) and not (args.registry or args.exports):
+    if "registry" in args and not (args.registry or args.exports):
         parser.error("--registry is needed unless the exports hold one")
     if args.command is _run and "export" in args.steps and not args.reports:
         parser.error("the export step needs --reports")
@@ -74,13 +82,15 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--since", type=datetime.fromisoformat, default=CopySettings.start)
     rules.add_argument("--staff-organization", type=int, default=CopySettings.staff_organization)
 
-    run = command("run", _run, _source_options(), warehouse, rules)
+    sheets = argparse.ArgumentParser(add_help=False)
+    sheets.add_argument("--guard-formulas", action="store_true", help="make text safe in a sheet")
+
+    run = command("run", _run, _source_options(), warehouse, rules, sheets)
     run.add_argument("--steps", nargs="+", choices=Steps.names(), default=["activity"])
     run.add_argument("--initial-watermark", type=int, help="start sources that have no watermark")
     run.add_argument("--reports", help="the folder for the export step's report")
     run.add_argument("--sql", default=DEFAULT_QUERY, help="what the export step asks every source")
     run.add_argument("--order-by", nargs="+", default=(), help="the order of the exported rows")
-    run.add_argument("--guard-formulas", action="store_true", help="escape text for spreadsheets")
 
     earlier = command("adopt", _adopt, warehouse).add_mutually_exclusive_group(required=True)
     earlier.add_argument("--exports", help="a folder with its am_ual and installations tables")
@@ -88,11 +98,17 @@ def _parser() -> argparse.ArgumentParser:
 
     command("repair", _repair, _source_options(), warehouse, rules)
     command("compact", _compact, warehouse)
+    command("recover", _recover, _source_options(), warehouse)
+    command("probe", _probe, _source_options())
+    command("superseded", _superseded).add_argument("--warehouse", required=True, help="a folder")
+
+    erase = command("erase", _erase, _source_options(), warehouse)
+    erase.add_argument("--requests", required=True, help="CSV: installation_id,organization_id")
 
     snapshot = command("snapshot", _snapshot, _source_options(), warehouse)
     snapshot.add_argument("--to", required=True, help="a new folder for the exports")
 
-    query = command("query", _query)
+    query = command("query", _query, sheets)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     query.add_argument("--exports", required=True, help=_EXPORTS_HELP)
     query.add_argument("--as-of", type=datetime.fromisoformat, help="the date of a report")
@@ -143,6 +159,50 @@ def _repair(args: argparse.Namespace) -> int:
     return 0 if succeeded(outcomes) else 1
 
 
+def _recover(args: argparse.Namespace) -> int:
+    """Restart the copy for sources that were restored from a backup."""
+    spark = _session()
+    fleet, warehouse = _fleet(spark, args), _warehouse(spark, args.warehouse)
+    source_ids = enabled_source_ids(_registry(spark, args))
+    return 0 if succeeded(recover_restored_sources(fleet, warehouse, source_ids)) else 1
+
+
+def _probe(args: argparse.Namespace) -> int:
+    """Show where each enabled source is reached, and whether it answers."""
+    spark = _session()
+    probes = probe_sources(_fleet(spark, args), _registry(spark, args), args.jdbc or MYSQL_URL)
+    probes.orderBy("installation_id").show(probes.count(), truncate=False)
+    return 0 if probes.where("status = 'failed'").isEmpty() else 1
+
+
+def _erase(args: argparse.Namespace) -> int:
+    """Erase departed customers, and list the replaced versions that still hold their rows."""
+    spark = _session()
+    fleet = _fleet(spark, args)
+    users, failures = load_healthy_sources(
+        fleet,
+        enabled_source_ids(_registry(spark, args)),
+        lambda ids: fleet.read("users", ids, only=["id", "organization_id"]),
+        lambda rows, _: materialize(rows, "members"),
+    )
+    requests = spark.read.csv(args.requests, header=True, ignoreLeadingWhiteSpace=True)
+    erasure = erase_customers(
+        _warehouse(spark, args.warehouse),
+        conform(requests, ERASED_ORGANIZATIONS),
+        fleet.read("users", []) if users is None else users,
+    )
+    for folder in erasure.left_over:
+        print(folder)
+    return 1 if failures else 0
+
+
+def _superseded(args: argparse.Namespace) -> int:
+    """List the replaced versions of the warehouse's tables, for a retention job to delete."""
+    for folder in FolderWarehouse(_session(), args.warehouse).superseded_folders():
+        print(folder)
+    return 0
+
+
 def _snapshot(args: argparse.Namespace) -> int:
     """Export the sources and the warehouse's state for the ready-made queries."""
     spark = _session()
@@ -161,7 +221,7 @@ def _adopt(args: argparse.Namespace) -> int:
     spark = _session()
     if args.exports:
         data = Exports(spark, args.exports)
-        activity, installations = data["am_ual"], data["installations"]
+        activity, installations = data.stored("am_ual"), data.stored("installations")
     else:
         old = _destination(args.database)
         activity, installations = old.read_ids(spark, "am_ual"), old.read(spark, "installations")
@@ -173,7 +233,8 @@ def _query(args: argparse.Namespace) -> int:
     """Run a ready-made query."""
     result = QUERIES[args.name](_session(), args.exports, **_query_options(args))
     if args.reports:
-        print(export_report([result], args.reports, [args.name])[args.name])
+        guard = args.guard_formulas
+        print(export_report([result], args.reports, [args.name], guard_formulas=guard)[args.name])
     else:
         result.show()
     return 0
@@ -204,9 +265,9 @@ def _registry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _fleet(spark: SparkSession, args: argparse.Namespace) -> Fleet:
     if args.exports:
-        return ExportFleet(Exports(spark, args.exports))
+        return ExportFleet(Exports(spark, args.exports), database_names(_registry(spark, args)))
     if args.folders:
-        return FolderFleet(spark, args.folders)
+        return FolderFleet(spark, args.folders, database_names(_registry(spark, args)))
     entries = read_registry(spark, args.registry, with_passwords=True)
     return DatabaseFleet(spark, source_databases(entries, args.jdbc))
 

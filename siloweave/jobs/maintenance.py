@@ -62,7 +62,7 @@ def repair_from_sources(
     """Run ``repair_activity`` on the sources' whole logs. A failing source keeps its rows."""
 
     def read(ids: list[int]) -> list[DataFrame]:
-        return [fleet.read(LOG, ids), *read_rule_tables(fleet, ids)]
+        return [fleet.read(LOG, ids), *read_rule_tables(fleet, warehouse, ids)]
 
     def repair(tables: list[DataFrame], _: list[int]) -> DataFrame:
         log, actions, users = tables

@@ -6,14 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siloweave.jobs import fanout, maintenance, marts, refresh, run, snapshot, sync, transfer
+from siloweave.jobs import (
+    erasure,
+    fanout,
+    history,
+    maintenance,
+    marts,
+    recovery,
+    refresh,
+    run,
+    snapshot,
+    sync,
+    transfer,
+)
 from siloweave.jobs.outcomes import OUTCOMES
+from siloweave.operators.joins import lookup_join, measured
 from siloweave.operators.ranges import in_id_ranges
 from siloweave.operators.stacking import stack_by_name
 from siloweave.plans.accounts import count_per_source
 from siloweave.plans.activity import activity_tail, listed_watermarks, ranges_through
 from siloweave.plans.inputs import rules_of, source_frame, source_ids_of, watermarks_of
-from siloweave.schema import BIGINT, INSTALLATION, ROW_KEY, TEXT, columns
+from siloweave.schema import ACTIVITY, BIGINT, INSTALLATION, ROW_KEY, TEXT, USER_KEY, columns
 from siloweave.session import local_frame
 from siloweave.sinks.constraints import Constraints
 from siloweave.sinks.report import export_report, read_sheet
@@ -38,6 +51,13 @@ JOIN countries c ON c.id = o.country_id
 GROUP BY c.name
 """
 
+GROUP_OWNERS = """
+SELECT b.id AS research_group_id, b.name AS research_group_name, u.name AS owner
+FROM app.base_objects b
+LEFT JOIN (SELECT DISTINCT id, name FROM app.users) u ON u.id = b.user_id
+WHERE b.id IN (SELECT id FROM app.research_groups)
+"""
+
 
 def consolidation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all six steps and count the rows of each output."""
@@ -223,6 +243,15 @@ def fanout_query_export(
     return fanout.export_replies(fanout_query(spark, data_dir, sql), fresh_folder(spark, "reports"))
 
 
+def fanout_spreadsheet_report(
+    spark: SparkSession, data_dir: str, sql: str = GROUP_OWNERS
+) -> DataFrame:
+    """Export every source's research groups and owners for a spreadsheet, formulas guarded."""
+    replies, root = fanout_query(spark, data_dir, sql), fresh_folder(spark, "reports")
+    (path,) = export_report([replies], root, guard_formulas=True, reversible=False).values()
+    return read_sheet(spark, path, replies.schema)
+
+
 def report_export(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Export the names of organizations, users and objects as three sheets, and read them back."""
     data = Exports(spark, data_dir)
@@ -246,7 +275,7 @@ def log_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log in chunks of 100,000 rows, and read each row back with its ``chunk_no``."""
     log, path = Exports(spark, data_dir)["users_actions_log"], fresh_folder(spark, "log-chunks")
     transfer.write_log_chunks(log, path)
-    return transfer.chunk_table(spark, path).read()
+    return transfer.chunk_table(spark, path).read().drop("shelf")
 
 
 def activity_compact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,6 +324,44 @@ def daily_usage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select(INSTALLATION, "day", "actions", "active_users", outcome.alias("outcome"))
 
 
+def restored_source_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive what restored sources have lost, and show where each activity row is afterwards."""
+    data = Exports(spark, data_dir)
+    warehouse = _adopted(data)
+    recovery.recover_restored_sources(ExportFleet(data), warehouse, list(watermarks_of(data)))
+    tables = {"activity": warehouse.activity, "archive": recovery.activity_archive(warehouse)}
+    rows = stack_by_name(t.read().withColumn("stored_in", F.lit(n)) for n, t in tables.items())
+    marked = lookup_join(rows, warehouse.watermarks.read(), [INSTALLATION], "left")
+    return marked.select(*ACTIVITY.names, "stored_in", "max_ual")
+
+
+def activity_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase departed customers, then refresh, copy and repair, and list the users and activity."""
+    data = Exports(spark, data_dir)
+    fleet, warehouse = ExportFleet(data), _adopted(data)
+    tags = stack_by_name(data[name].select(INSTALLATION) for name in ("users", "users_actions_log"))
+    source_ids = [source_id for (source_id,) in tags.distinct().collect()]
+    refresh.refresh_users(fleet, warehouse, source_ids)
+
+    erasure.erase_customers(warehouse, data["erasure_requests"], data["users"])
+    for job in (refresh.refresh_users, sync.sync_activity, maintenance.repair_from_sources):
+        job(fleet, warehouse, source_ids)
+    users = warehouse.table("am_users").read().select(USER_KEY)
+    tables = {"am_ual": warehouse.activity.read(), "am_users": users}
+    return stack_by_name(t.select(F.lit(n).alias("table_name"), "*") for n, t in tables.items())
+
+
+def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the users' history, merge in each latest refresh, and credit activity to versions."""
+    data = Exports(spark, data_dir)
+    snapshots, table = data["user_snapshots"], history.history_table(FolderWarehouse.fresh(spark))
+    latest = measured(snapshots.groupBy(INSTALLATION).agg(F.max("refreshed_at").alias("latest")))
+    snapshots = lookup_join(snapshots, latest, [INSTALLATION])
+    history.merge_refreshes(table, snapshots.where("refreshed_at < latest"))
+    versions = history.merge_refreshes(table, snapshots.where("refreshed_at = latest"))
+    return history.with_actions(versions, data["users_actions_log"])
+
+
 def _adopted(data: Exports) -> FolderWarehouse:
     """A fresh warehouse that continues from the exported activity table and watermarks."""
     warehouse = FolderWarehouse.fresh(data.spark)

@@ -5,16 +5,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siloweave.jobs.outcomes import Outcome, outcomes_of_load
-from siloweave.operators.stacking import conform, stack_by_name
-from siloweave.schema import BIGINT, CATALOG_SOURCE, INSTALLATION, TEXT, columns
-from siloweave.session import concurrently
+from siloweave.jobs.outcomes import OUTCOMES, Outcome, outcomes_of_load
+from siloweave.jobs.refresh import with_stored_watermarks
+from siloweave.operators.stacking import stack_by_name, tag
+from siloweave.schema import CATALOG_SOURCE, DIRECTORY_SOURCE, INSTALLATION
+from siloweave.session import concurrently, local_frame
 from siloweave.sinks.warehouse import Warehouse
-from siloweave.sources.exports import SOURCE_TABLES_OF, Exports
+from siloweave.sources.exports import SNAPSHOT_MARKER, SNAPSHOT_OUTCOMES, SOURCE_TABLES_OF, Exports
 from siloweave.sources.failures import load_healthy_sources
 from siloweave.sources.fleet import Fleet
 from siloweave.sources.registry import enabled_source_ids, without_passwords
-from siloweave.storage import child, glob, touch
+from siloweave.storage import child, glob, materialize, touch
 
 # The exports that also hold the master catalogue.
 _CATALOG_EXPORTS = ("users_actions", "lookup_names")
@@ -25,45 +26,60 @@ def take_snapshot(
 ) -> list[Outcome]:
     """Fill a new folder with exports, so that audits and reports never load the live databases.
 
-    Tables are partitioned by installation. A source that fails is missing from that one export.
+    Tables keep every column but passwords and are partitioned by installation. The outcomes are
+    stored with them: jobs on the snapshot report a source that failed here as failed, and reports
+    leave it out. A snapshot that was stopped cannot be read at all.
     """
     spark, target = fleet.spark, Exports(fleet.spark, folder)
     if glob(spark, child(folder, "*")):
         raise FileExistsError(f"The snapshot folder {folder} is not empty.")
+    touch(spark, child(folder, SNAPSHOT_MARKER))
     source_ids = enabled_source_ids(registry)
 
     def read(export: str, ids: list[int]) -> DataFrame:
-        tables = {name: fleet.read(name, ids) for name in SOURCE_TABLES_OF[export]}
+        tables = {name: fleet.read_whole(name, ids) for name in SOURCE_TABLES_OF[export]}
         if len(tables) > 1:
             tables = {name: t.withColumn("source_table", F.lit(name)) for name, t in tables.items()}
-        return stack_by_name(tables.values())
+        return without_passwords(stack_by_name(tables.values()))
 
     def write(export: str, rows: DataFrame, _: list[int]) -> DataFrame:
+        path = target.path(export)
         # A failed attempt leaves an empty folder, which the next attempt may append to.
-        rows.write.parquet(target.path(export), mode="append", partitionBy=INSTALLATION)
-        return target[export]
+        rows.write.parquet(path, mode="append", partitionBy=INSTALLATION)
+        if not glob(spark, child(path, f"{INSTALLATION}=*")):
+            rows.limit(0).write.parquet(path, mode="append")  # an empty file keeps the columns
+        return spark.read.schema(rows.schema).parquet(path)
 
     def copy(export: str) -> list[Outcome]:
         ids = [CATALOG_SOURCE, *source_ids] if export in _CATALOG_EXPORTS else source_ids
         written, failures = load_healthy_sources(
             fleet, ids, partial(read, export), partial(write, export)
         )
+        if written is None:
+            write(export, read(export, []), [])
         return outcomes_of_load(export, ids, written, failures)
 
     # The watermarks go first and the logs last. Whatever runs meanwhile, the snapshot then holds
     # every row that its watermarks claim.
-    _installations(warehouse).write.parquet(target.path("installations"))
+    outcomes = _copy_installations(fleet, warehouse, target.path("installations"))
     warehouse.activity.read().write.parquet(target.path("am_ual"))
     without_passwords(registry).write.parquet(target.path("source_registry"))
-    outcomes = concurrently(spark, copy, SOURCE_TABLES_OF, threads=2)
+    for of_export in concurrently(spark, copy, SOURCE_TABLES_OF, threads=2):
+        outcomes += of_export
+    local_frame(spark, outcomes, OUTCOMES).coalesce(1).write.parquet(target.path(SNAPSHOT_OUTCOMES))
     touch(spark, child(folder, "_SUCCESS"))
-    return [outcome for of_export in outcomes for outcome in of_export]
+    return outcomes
 
 
-def _installations(warehouse: Warehouse) -> DataFrame:
-    """The current watermarks, with names if the list of installations was ever refreshed."""
-    watermarks = warehouse.watermarks.read().toDF("id", "max_ual")
-    listed = warehouse.table("installations")
-    if not listed.exists():
-        return watermarks
-    return conform(listed.read(), columns(id=BIGINT, name=TEXT)).join(watermarks, "id", "full")
+def _copy_installations(fleet: Fleet, warehouse: Warehouse, path: str) -> list[Outcome]:
+    """Write the list of installations with the current watermarks, or else the watermarks alone."""
+    listed, failures = load_healthy_sources(
+        fleet,
+        [DIRECTORY_SOURCE],
+        lambda _: without_passwords(fleet.table(DIRECTORY_SOURCE, "installations")),
+        lambda rows, _: materialize(rows, "installations"),
+    )
+    known = fleet.spark.range(0) if listed is None else listed
+    with_stored_watermarks(known, warehouse, "full").write.parquet(path)
+    counted = tag(known, DIRECTORY_SOURCE)
+    return outcomes_of_load("installations", [DIRECTORY_SOURCE], counted, failures)

@@ -26,3 +26,5 @@ SELECT w.installation_id, w.export, 'loaded' AS status, count(e.export) AS row_c
 FROM wanted w
 LEFT JOIN exported e ON e.export = w.export AND e.installation_id = w.installation_id
 GROUP BY w.installation_id, w.export
+UNION ALL
+SELECT 7, 'installations', 'loaded', count(*) FROM installations

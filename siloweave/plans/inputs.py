@@ -18,8 +18,8 @@ def log_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_ids_of(data: Exports) -> list[int]:
-    """The enabled sources of the exported registry."""
-    return enabled_source_ids(data["source_registry"])
+    """The enabled sources of the exported registry, but for those that a snapshot missed."""
+    return [i for i in enabled_source_ids(data["source_registry"]) if i not in data.failures]
 
 
 def watermarks_of(data: Exports) -> dict[int, int]:

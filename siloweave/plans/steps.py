@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from siloweave.operators.idsets import count_ids
 from siloweave.operators.joins import lookup_join
-from siloweave.operators.ranks import lowest_per_group
+from siloweave.operators.ranks import lowest_ids
 from siloweave.operators.running import number_rows, number_sorted, with_index
-from siloweave.operators.stacking import stack_by_name, tag
+from siloweave.operators.stacking import stack_by_name
 from siloweave.plans import accounts, activity, research
 from siloweave.plans.inputs import log_of, rules_of, source_frame, source_ids_of, watermarks_of
 from siloweave.schema import ACTION_KEY, GROUP_KEY, INSTALLATION, RECORD_TABLES, ROW_KEY
@@ -68,16 +68,17 @@ def qualifying_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log rows past a watermark, each beside the watermark that it is past."""
     data = Exports(spark, data_dir)
-    log, watermarks = data["users_actions_log"], activity.listed_watermarks(data["installations"])
-    marked = lookup_join(log, watermarks, [INSTALLATION])
-    return marked.where("id > max_ual").select(*log.columns, "max_ual")
+    tail = activity.activity_tail(data["users_actions_log"], watermarks_of(data))
+    marked = lookup_join(tail, activity.listed_watermarks(data["installations"]), [INSTALLATION])
+    return marked.select(*tail.columns, "max_ual")
 
 
 def next_log_rows(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """The first qualifying rows that the next copy would deliver for each installation."""
     data = Exports(spark, data_dir)
     due = activity.activity_delta(data["users_actions_log"], watermarks_of(data), rules_of(data))
-    return lowest_per_group(due.distinct(), [INSTALLATION], "id", count)
+    first = F.broadcast(lowest_ids(due, [INSTALLATION], count))  # count rows per installation
+    return due.join(first, ROW_KEY, "left_semi").select(due.columns).distinct()
 
 
 def unconfirmed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +101,7 @@ def source_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each enabled source's own table of research groups, tagged with the source."""
     data = Exports(spark, data_dir)
-    fleet = ExportFleet(data)
-    tagged = [tag(fleet.table(i, "research_groups"), i) for i in source_ids_of(data)]
-    return stack_by_name(tagged or [fleet.read("research_groups", [])])
+    return ExportFleet(data).read_whole("research_groups", source_ids_of(data))
 
 
 def source_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ _MAX_ROWS_PER_FILE = 1_000_000
 # A null in a sheet of one column would be a blank line, which is skipped. An empty second column
 # keeps the row.
 _FILLER = "_blank"
-_FORMULA_START = r"\A(?=[=+\-@\t\r'])"
+# The characters with which text can start a formula.
+_FORMULA_STARTS = r"=+\-@\t\r"
 
 
 def export_report(
@@ -41,11 +42,13 @@ def export_report(
     sheet_names: Sequence[str] | None = None,
     now: datetime | None = None,
     guard_formulas: bool = False,
+    reversible: bool = True,
 ) -> dict[str, str]:
     """Write each result as a sheet and return the sheets' paths by name.
 
     Text is written exactly. CSV has no cell types, so for files that will be opened in a
     spreadsheet, ``guard_formulas`` puts an apostrophe before text that it would run as a formula.
+    A ``reversible`` guard also doubles a leading apostrophe, so that ``read_sheet`` can undo it.
     """
     names = list(sheet_names or map(SHEET_FORMAT.format, range(len(results))))
     if not results or len(names) != len(results) or len(set(names)) != len(names):
@@ -60,7 +63,8 @@ def export_report(
     sheets = {name: child(folder, name) for name in names}
     for rows, path in zip(results, sheets.values()):
         if guard_formulas:
-            rows = _replace_in_text(rows, _FORMULA_START, "'")
+            starts = _FORMULA_STARTS + ("'" if reversible else "")
+            rows = _replace_in_text(rows, rf"\A(?=[{starts}])", "'")
         if len(rows.columns) == 1:
             rows = rows.withColumn(_FILLER, F.lit(None).cast("string"))
         rows.write.options(**_DIALECT, maxRecordsPerFile=_MAX_ROWS_PER_FILE).csv(path)

@@ -6,11 +6,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from siloweave.schema import ACTIVITY, INSTALLATION, WATERMARKS
+from siloweave.sinks.erasures import ERASED_ORGANIZATIONS, ERASED_USERS, ErasureStore
 from siloweave.sinks.jdbc import DatabaseTable
-from siloweave.sinks.tables import Layout, ParquetTable, Table
+from siloweave.sinks.tables import COMMIT, Layout, ParquetTable, Table
 from siloweave.sinks.watermarks import WatermarkStore
 from siloweave.sources.jdbc import Database
-from siloweave.storage import child, fresh_folder
+from siloweave.storage import child, fresh_folder, glob
 
 # A file holds one installation, so its id statistics show at once whether it reaches past that
 # watermark. Runs of 65,536 ids are dealt into 32 groups, so a hot installation has many writers.
@@ -39,6 +40,12 @@ class Warehouse(ABC):
         """How far each log has been copied."""
         return WatermarkStore(self.spark, self.table("watermarks", WATERMARKS))
 
+    @property
+    def erasures(self) -> ErasureStore:
+        """Whose data must stay out."""
+        organizations = self.table("erased_organizations", ERASED_ORGANIZATIONS)
+        return ErasureStore(organizations, self.table("erased_users", ERASED_USERS))
+
 
 class FolderWarehouse(Warehouse):
     """A warehouse with one folder per table under ``root``."""
@@ -46,6 +53,7 @@ class FolderWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark)
         self.root = str(root)
+        self._own_folders: set[str] = set()
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "FolderWarehouse":
@@ -55,7 +63,13 @@ class FolderWarehouse(Warehouse):
     def table(
         self, name: str, schema: StructType | None = None, layout: Layout = Layout()
     ) -> ParquetTable:
-        return ParquetTable(self.spark, child(self.root, name), schema, layout)
+        return ParquetTable(self.spark, child(self.root, name), schema, layout, self._own_folders)
+
+    def superseded_folders(self) -> list[str]:
+        """The replaced and abandoned versions of all tables, which no new reader will open."""
+        commits = glob(self.spark, child(self.root, "*", f"{COMMIT}=*"))
+        names = sorted({path.split("/")[-2] for path in commits})
+        return [folder for name in names for folder in self.table(name).superseded_folders()]
 
 
 class DatabaseWarehouse(Warehouse):

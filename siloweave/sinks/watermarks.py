@@ -1,8 +1,8 @@
 """How far each installation's log has been copied."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siloweave.operators.stacking import conform
@@ -36,8 +36,15 @@ class WatermarkStore:
         self.table.replace(merged.selectExpr(INSTALLATION, "coalesce(max_ual, offered) AS max_ual"))
 
     def advance(self, highest_ids: Mapping[int, int]) -> None:
-        """Raise the watermarks of these installations. A watermark never falls."""
-        if not highest_ids:
+        """Raise the watermarks of these installations. None of them falls."""
+        self._merge(highest_ids, F.max)
+
+    def rewind(self, highest_ids: Mapping[int, int]) -> None:
+        """Lower the watermarks of installations whose logs have lost their newest rows."""
+        self._merge(highest_ids, F.min)
+
+    def _merge(self, offered: Mapping[int, int], choose: Callable[[str], Column]) -> None:
+        if not offered:
             return
-        both = self.read().unionByName(local_frame(self.spark, highest_ids.items(), WATERMARKS))
-        self.table.replace(both.groupBy(INSTALLATION).agg(F.max("max_ual").alias("max_ual")))
+        both = self.read().unionByName(local_frame(self.spark, offered.items(), WATERMARKS))
+        self.table.replace(both.groupBy(INSTALLATION).agg(choose("max_ual").alias("max_ual")))

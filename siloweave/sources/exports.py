@@ -1,5 +1,9 @@
 """A folder of Parquet exports in which the rows of all installations are already stacked."""
 
+import logging
+from collections.abc import Iterable
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,13 +11,21 @@ from pyspark.sql.types import StructType
 from siloweave.schema import (
     ACTIVITY,
     BIGINT,
+    INSTALLATION,
     LOOKUP_TABLES,
     RECORD_TABLES,
     SOURCE_TABLES,
     TEXT,
+    TIME,
     columns,
 )
-from siloweave.storage import child, is_file
+from siloweave.storage import child, glob, is_file
+
+logger = logging.getLogger(__name__)
+
+# The file that makes a folder a snapshot, and the export that says how each source fared in it.
+SNAPSHOT_MARKER = "_SNAPSHOT"
+SNAPSHOT_OUTCOMES = "snapshot_outcomes"
 
 # Declared schemas spare each read a look at the files' footers.
 _SCHEMAS = {
@@ -37,8 +49,20 @@ _SCHEMAS = {
         name=TEXT,
         host=TEXT,
         port=TEXT,
+        database=TEXT,
         user=TEXT,
         ssh_host=TEXT,
+        url=TEXT,
+    ),
+}
+QUERYABLE_TABLES = [name for name in _SCHEMAS if name != "source_registry"]
+
+# Tables that are kept about the installations, not in them.
+_SCHEMAS |= {
+    "user_snapshots": StructType([*SOURCE_TABLES["users"], *columns(refreshed_at=TIME)]),
+    "erasure_requests": columns(organization_id=BIGINT, installation_id=BIGINT),
+    "source_columns": columns(
+        installation_id=BIGINT, table_name=TEXT, column_name=TEXT, column_type=TEXT
     ),
 }
 
@@ -49,13 +73,16 @@ _SHARED_EXPORTS = {
 }
 _EXPORT_OF = {**{table: table for table in SOURCE_TABLES}, "users": "app_users", **_SHARED_EXPORTS}
 
-QUERYABLE_TABLES = [name for name in _SCHEMAS if name != "source_registry"]
 SOURCE_TABLES_OF = {
     export: [table for table in _EXPORT_OF if _EXPORT_OF[table] == export]
     for export in _EXPORT_OF.values()
 }
 
 
+class IncompleteSnapshot(Exception):
+    """A snapshot lacks rows that were asked for."""
+
+
 class Exports:
     """Reads ``<folder>/<export>.parquet``, each a file or a folder, which may be partitioned.
 
@@ -69,17 +96,59 @@ class Exports:
         self._found_schemas: dict[str, StructType] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        """A table with the columns that the library knows."""
+        """A table as reports see it. In a snapshot, only the sources that it holds whole appear."""
+        rows = self.stored(table)
+        if self._snapshot_outcomes is None or table == "source_registry":
+            return rows
+        asked = {i for i, export in self._snapshot_outcomes if export != "installations"}
+        source = F.col("id" if table == "installations" else INSTALLATION)
+        return rows.where(source.isin(list(asked - self.failures.keys())))
+
+    def stored(self, table: str) -> DataFrame:
+        """All rows of a table, with the columns that the library knows."""
         return self._load(table, _SCHEMAS[_EXPORT_OF.get(table, table)])
 
     def whole(self, table: str) -> DataFrame:
-        """A table with every column that its files hold."""
+        """All rows of a table, with every column that its files hold."""
         if table not in self._found_schemas:
-            self._found_schemas[table] = self.spark.read.parquet(self.path(table)).schema
+            found = self.spark.read.parquet(self.path(table)).schema
+            if self.is_partitioned(table):
+                found[INSTALLATION].dataType = BIGINT
+            self._found_schemas[table] = found
         return self._load(table, self._found_schemas[table])
 
+    def is_partitioned(self, table: str) -> bool:
+        """Whether each installation's rows of a table lie in a folder of their own."""
+        return bool(glob(self.spark, child(self.path(table), f"{INSTALLATION}=*")))
+
+    @cached_property
+    def failures(self) -> dict[int, str]:
+        """The sources of which a snapshot lacks some table, each with the reason."""
+        failures = {
+            source_id: f"{export}: {reason}"
+            for (source_id, export), reason in (self._snapshot_outcomes or {}).items()
+            if reason and export != "installations"
+        }
+        if failures:
+            logger.warning("The snapshot is incomplete for the sources %s.", sorted(failures))
+        return failures
+
+    def require(self, table: str, source_ids: Iterable[int]) -> None:
+        """Raise unless these sources' rows are all here. Else a missing source would look empty."""
+        export = _EXPORT_OF.get(table, table)
+        if self._snapshot_outcomes is None or export == "am_ual":
+            return
+        for source_id in source_ids:
+            reason = self._snapshot_outcomes.get((source_id, export), f"{export} was not exported")
+            if export != "installations":
+                reason = self.failures.get(source_id, reason)
+            if reason:
+                raise IncompleteSnapshot(f"The snapshot lacks source {source_id} ({reason})")
+
     def stream(self, export: str, max_bytes_per_batch: int = 2**38) -> DataFrame:
         """The files of an export as they arrive. A long backlog takes several batches."""
+        if self.failures:
+            raise IncompleteSnapshot(f"A stream would skip the sources {sorted(self.failures)}.")
         reader = self.spark.readStream.schema(_SCHEMAS[export])
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         if is_file(self.spark, self.path(export)):
@@ -91,6 +160,17 @@ class Exports:
         """Where a table's export lies."""
         return child(self.folder, f"{_EXPORT_OF.get(table, table)}.parquet")
 
+    @cached_property
+    def _snapshot_outcomes(self) -> dict[tuple[int, str], str | None] | None:
+        """Why each source and export failed, or None where it did not. None for other folders."""
+        markers = {path.rpartition("/")[2] for path in glob(self.spark, child(self.folder, "_S*"))}
+        if SNAPSHOT_MARKER not in markers:
+            return None
+        if "_SUCCESS" not in markers:
+            raise IncompleteSnapshot(f"The snapshot in {self.folder} was never finished.")
+        outcomes = self.spark.read.parquet(self.path(SNAPSHOT_OUTCOMES)).collect()
+        return {(row.installation_id, row.step): row.detail for row in outcomes}
+
     def _load(self, table: str, schema: StructType) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(self.path(table))
         if table in _SHARED_EXPORTS:

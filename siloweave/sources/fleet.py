@@ -5,10 +5,8 @@ one Spark job however many sources it covers.
 """
 
 import logging
-import re
 from abc import ABC, abstractmethod
-from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 
 from py4j.protocol import Py4JJavaError
@@ -20,10 +18,12 @@ from pyspark.sql.types import StructType
 from siloweave.operators.ranges import IdRange, in_id_ranges
 from siloweave.operators.ranks import lowest_ids
 from siloweave.operators.stacking import conform, stack_by_name, tag, with_distinct_names
-from siloweave.schema import BIGINT, INSTALLATION, SOURCE_TABLES, columns
+from siloweave.schema import BIGINT, DIRECTORY_SOURCE, INSTALLATION, SOURCE_TABLES, columns
 from siloweave.session import concurrently, local_frame
+from siloweave.sources import adhoc
 from siloweave.sources.exports import QUERYABLE_TABLES, Exports
 from siloweave.sources.jdbc import Database
+from siloweave.sources.registry import NO_ADDRESS, database_names, without_passwords
 from siloweave.storage import child, glob, materialize
 
 logger = logging.getLogger(__name__)
@@ -54,6 +54,11 @@ class Fleet(ABC):
         tables = concurrently(self.spark, lambda i: tag(self.table(i, name), i), source_ids)
         return self._stack_as(_schema_of(name, only), tables)
 
+    def read_whole(self, name: str, source_ids: Sequence[int]) -> DataFrame:
+        """Like ``read``, with every column that any of the sources has."""
+        tables = concurrently(self.spark, lambda i: tag(self.table(i, name), i), source_ids)
+        return self._stack_whole(name, tables)
+
     def read_log(self, ranges: Mapping[int, IdRange]) -> DataFrame:
         """The log rows inside each source's id range."""
         return in_id_ranges(self.read(LOG, list(ranges)), ranges)
@@ -68,6 +73,11 @@ class Fleet(ABC):
             tail = lowest_ids(tail, [INSTALLATION], first)
         return dict(tail.groupBy(INSTALLATION).agg(F.max("id")).collect())
 
+    def log_extents(self, source_ids: Sequence[int]) -> DataFrame:
+        """The ``log_rows`` and ``log_max_id`` of each source. An empty log may have no row."""
+        logs = self.read(LOG, source_ids, only=["id"]).groupBy(INSTALLATION)
+        return logs.agg(F.count("*").alias("log_rows"), F.max("id").alias("log_max_id"))
+
     def query(self, sql: str, source_ids: Sequence[int]) -> DataFrame:
         """The replies of several sources to one query, tagged and stacked by column name."""
 
@@ -90,53 +100,106 @@ class Fleet(ABC):
             return local_frame(self.spark, [], schema)
         return stack_by_name(conform(table, schema) for table in tables)
 
+    def _stack_whole(self, name: str, tables: Sequence[DataFrame]) -> DataFrame:
+        """Stack tables with all their columns, the known ones in their declared types."""
+        if not tables:
+            return local_frame(self.spark, [], SOURCE_TABLES[name])
+        typed = {f.name: F.col(f.name).cast(f.dataType) for f in SOURCE_TABLES[name]}
+        return stack_by_name(table.withColumns(typed) for table in tables)
+
+
+class FileFleet(Fleet):
+    """Installations whose tables are files, so that Spark answers their ad-hoc queries.
+
+    ``databases`` names each source's database, for queries that say ``database.table``.
+    """
+
+    def __init__(self, spark: SparkSession, databases: Mapping[int, str] | None = None):
+        super().__init__(spark)
+        self.databases = databases
+
+    def _with_bare_names(self, sql: str, source_ids: Sequence[int]) -> str:
+        """The query without database names. Raises if it names any but a source's own."""
+        qualified = adhoc.qualified_tables(self.spark, sql)
+        for database in {database for database, _ in qualified}:
+            for source_id in source_ids:
+                if self._database_names().get(source_id) != database:
+                    raise LookupError(f"Source {source_id} has no database '{database}'.")
+            sql = adhoc.without_database(sql, database, (table for _, table in qualified))
+        return sql
+
+    def _database_names(self) -> Mapping[int, str]:
+        return self.databases or {}
+
+    def _run(self, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+        return self.spark.sql(adhoc.with_tables(sql, dict.fromkeys(tables, _WHOLE_TABLE)), **tables)
 
-class ExportFleet(Fleet):
-    """Installations whose tables were exported already stacked."""
 
-    def __init__(self, exports: Exports):
-        super().__init__(exports.spark)
+class ExportFleet(FileFleet):
+    """Installations whose tables were exported already stacked.
+
+    Asking for a source that a snapshot holds only in part, or not at all, raises an error.
+    """
+
+    def __init__(self, exports: Exports, databases: Mapping[int, str] | None = None):
+        super().__init__(exports.spark, databases)
         self.exports = exports
 
     def table(self, source_id: int, name: str) -> DataFrame:
-        rows = self.exports.whole(name)
-        if INSTALLATION not in rows.columns:
-            return rows
-        return rows.where(F.col(INSTALLATION) == source_id).drop(INSTALLATION)
+        return _own_rows(self._stacked(name, [source_id]), source_id)
 
     def answer(self, source_id: int, sql: str) -> DataFrame:
-        tables = {name: self.table(source_id, name) for name in _mentioned(QUERYABLE_TABLES, sql)}
-        return self.spark.sql(_with_tables(sql, dict.fromkeys(tables, _WHOLE_TABLE)), **tables)
+        sql = self._with_bare_names(sql, [source_id])
+        names = adhoc.mentioned(QUERYABLE_TABLES, sql)
+        return self._run(sql, {name: self.table(source_id, name) for name in names})
 
     def read(self, name: str, source_ids: Sequence[int], only: Sequence[str] = ()) -> DataFrame:
-        rows = self.exports[name].where(F.col(INSTALLATION).isin(list(source_ids)))
+        self.exports.require(name, source_ids)
+        rows = self.exports.stored(name).where(F.col(INSTALLATION).isin(list(source_ids)))
         return conform(rows, _schema_of(name, only))
 
+    def read_whole(self, name: str, source_ids: Sequence[int]) -> DataFrame:
+        return self._stack_whole(name, [self._stacked(name, source_ids)] if source_ids else [])
+
     def query(self, sql: str, source_ids: Sequence[int]) -> DataFrame:
-        """Answer for all sources with one scan per table where Spark can, else source by source.
+        """Answer for all sources while reading each row of the exports once.
 
         As a lateral subquery over the list of sources, the query means "once per source", and
         Catalyst adds the installation to each of its joins, groupings, windows and limits. It does
-        not reach into nested subqueries, so only a query of a single block goes that way.
+        not reach into subqueries or outer joins. Those queries run per source, on tables that are
+        first split by installation unless they already are.
         """
-        words = Counter(_words(sql))
-        if words["select"] == words["from"] == 1 and not words["table"]:
+        sql = self._with_bare_names(sql, source_ids)
+        tables = {n: self._stacked(n, source_ids) for n in adhoc.mentioned(QUERYABLE_TABLES, sql)}
+        if adhoc.is_single_block(self.spark, sql):
             with suppress(PySparkException, Py4JJavaError):
-                return self._query_laterally(sql, source_ids)
+                return self._query_laterally(sql, source_ids, tables)
+
+        def reply(source_id: int) -> DataFrame:
+            own = {name: _own_rows(rows, source_id) for name, rows in tables.items()}
+            return tag(with_distinct_names(self._run(sql, own)), source_id)
+
+        # This also rejects a faulty query before anything is written for it.
+        first_reply = reply(source_ids[0]) if source_ids else reply(0).limit(0)
+        if len(source_ids) <= 1:
+            return first_reply
         logger.debug("The query cannot share scans between sources; planning it per source.")
-        return super().query(sql, source_ids)
-
-    def _query_laterally(self, sql: str, source_ids: Sequence[int]) -> DataFrame:
-        tables, views = {}, {}
-        for name in _mentioned(QUERYABLE_TABLES, sql):
-            tables[name], views[name] = self.exports.whole(name), _WHOLE_TABLE
-            if INSTALLATION in tables[name].columns:
-                tables[name] = tables[name].where(F.col(INSTALLATION).isin(list(source_ids)))
-                views[name] = _OWN_ROWS
+        for name, rows in tables.items():
+            if INSTALLATION in rows.columns and not self.exports.is_partitioned(name):
+                tables[name] = materialize(rows, "by-source", partition_by=INSTALLATION)
+        return stack_by_name(concurrently(self.spark, reply, source_ids))
+
+    def _query_laterally(
+        self, sql: str, source_ids: Sequence[int], tables: Mapping[str, DataFrame]
+    ) -> DataFrame:
+        views = {
+            name: _OWN_ROWS if INSTALLATION in rows.columns else _WHOLE_TABLE
+            for name, rows in tables.items()
+        }
         sources = local_frame(self.spark, [(i,) for i in source_ids], columns(_source_id=BIGINT))
         replies = self.spark.sql(
             "SELECT reply.*, _source_id FROM {_sources}"
-            f" JOIN LATERAL ({_with_tables(sql, views)}) AS reply",
+            f" JOIN LATERAL ({adhoc.with_tables(sql, views)}) AS reply",
             _sources=sources,
             **tables,
         )
@@ -145,48 +208,68 @@ class ExportFleet(Fleet):
         untagged = with_distinct_names(replies).drop(INSTALLATION)
         return untagged.withColumnRenamed("_source_id", INSTALLATION)
 
+    def _stacked(self, name: str, source_ids: Sequence[int]) -> DataFrame:
+        """A whole table, less the rows of other sources. The list of installations is shared."""
+        self.exports.require(name, [DIRECTORY_SOURCE] if name == "installations" else source_ids)
+        rows = self.exports.whole(name)
+        if INSTALLATION not in rows.columns:
+            return rows
+        return rows.where(F.col(INSTALLATION).isin(list(source_ids)))
+
+    def _database_names(self) -> Mapping[int, str]:
+        if self.databases is None:
+            self.databases = database_names(self.exports["source_registry"])
+        return self.databases
+
 
-class FolderFleet(Fleet):
+class FolderFleet(FileFleet):
     """Installations that each export to ``<root>/<installation id>/<table>.parquet``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark)
+    def __init__(self, spark: SparkSession, root: str, databases: Mapping[int, str] | None = None):
+        super().__init__(spark, databases)
         self.root = root
 
     def table(self, source_id: int, name: str) -> DataFrame:
         return self.spark.read.parquet(child(self.root, str(source_id), f"{name}.parquet"))
 
     def answer(self, source_id: int, sql: str) -> DataFrame:
+        sql = self._with_bare_names(sql, [source_id])
         paths = glob(self.spark, child(self.root, str(source_id), "*.parquet"))
         names = [path.rpartition("/")[2].removesuffix(".parquet") for path in paths]
-        tables = {name: self.table(source_id, name) for name in _mentioned(names, sql)}
-        return self.spark.sql(_with_tables(sql, dict.fromkeys(tables, _WHOLE_TABLE)), **tables)
+        return self._run(sql, {n: self.table(source_id, n) for n in adhoc.mentioned(names, sql)})
 
 
 class DatabaseFleet(Fleet):
     """Installations that are live SQL databases.
 
     What is read lands in a scratch table first. Each database is then asked once, however often
-    Spark scans or retries, and every later stage sees the same rows.
+    Spark scans or retries, and every later stage sees the same rows. A source that has None for
+    its database lies behind SSH without an address of its own, and fails whenever it is asked.
     """
 
-    def __init__(self, spark: SparkSession, databases: Mapping[int, Database]):
+    def __init__(self, spark: SparkSession, databases: Mapping[int, Database | None]):
         super().__init__(spark)
         self.databases = dict(databases)
 
     def table(self, source_id: int, name: str) -> DataFrame:
-        return self._database(source_id).read(self.spark, name)
+        return self._database(source_id).read_in_chunks(self.spark, name)
 
     def answer(self, source_id: int, sql: str) -> DataFrame:
         return self._database(source_id).query(self.spark, sql)
 
     def read(self, name: str, source_ids: Sequence[int], only: Sequence[str] = ()) -> DataFrame:
-        if "id" not in SOURCE_TABLES[name].names:
-            return materialize(super().read(name, source_ids, only), name)
-        return self._read_in_chunks(name, dict.fromkeys(source_ids, IdRange()), only)
+        return materialize(super().read(name, source_ids, only), name)
+
+    def read_whole(self, name: str, source_ids: Sequence[int]) -> DataFrame:
+        return materialize(without_passwords(super().read_whole(name, source_ids)), name)
 
     def read_log(self, ranges: Mapping[int, IdRange]) -> DataFrame:
-        return self._read_in_chunks(LOG, ranges)
+        def chunks(source_id: int) -> DataFrame:
+            rows = self._database(source_id).read_ids(self.spark, LOG, ranges[source_id])
+            return tag(rows, source_id)
+
+        tables = concurrently(self.spark, chunks, ranges)
+        return materialize(self._stack_as(SOURCE_TABLES[LOG], tables), LOG)
 
     def highest_log_ids(self, above: Mapping[int, int], first: int | None = None) -> dict[int, int]:
         def highest(source_id: int) -> int | None:
@@ -196,6 +279,14 @@ class DatabaseFleet(Fleet):
         found = zip(above, concurrently(self.spark, highest, above))
         return {source_id: high for source_id, high in found if high is not None}
 
+    def log_extents(self, source_ids: Sequence[int]) -> DataFrame:
+        def extent(source_id: int) -> tuple:
+            count, _, highest = self._database(source_id).extent(self.spark, LOG)
+            return source_id, count, highest
+
+        schema = columns(installation_id=BIGINT, log_rows=BIGINT, log_max_id=BIGINT)
+        return local_frame(self.spark, concurrently(self.spark, extent, source_ids), schema)
+
     def query(self, sql: str, source_ids: Sequence[int]) -> DataFrame:
         return materialize(super().query(sql, source_ids), "replies")
 
@@ -203,7 +294,8 @@ class DatabaseFleet(Fleet):
         self._database(source_id).execute(self.spark)
 
     def redact(self, message: str) -> str:
-        passwords = {database.password for database in self.databases.values()} - {None, ""}
+        reachable = filter(None, self.databases.values())
+        passwords = {database.password for database in reachable} - {None, ""}
         for password in sorted(passwords, key=len, reverse=True):
             message = message.replace(password, "***")
         return message
@@ -211,36 +303,17 @@ class DatabaseFleet(Fleet):
     def _database(self, source_id: int) -> Database:
         if source_id not in self.databases:
             raise LookupError(f"No connection is known for source {source_id}.")
+        if self.databases[source_id] is None:
+            raise LookupError(NO_ADDRESS.format(source_id))
         return self.databases[source_id]
 
-    def _read_in_chunks(
-        self, name: str, ranges: Mapping[int, IdRange], only: Sequence[str] = ()
-    ) -> DataFrame:
-        def chunks(source_id: int) -> DataFrame:
-            rows = self._database(source_id).read_ids(self.spark, name, ranges[source_id])
-            return tag(rows, source_id)
-
-        tables = concurrently(self.spark, chunks, ranges)
-        return materialize(self._stack_as(_schema_of(name, only), tables), name)
-
 
 def _schema_of(table: str, only: Sequence[str]) -> StructType:
     known = SOURCE_TABLES[table]
     return StructType([known[name] for name in (*only, INSTALLATION)]) if only else known
 
 
-def _words(sql: str) -> list[str]:
-    return re.findall(r"\w+", sql.lower())
-
-
-def _mentioned(names: Iterable[str], sql: str) -> list[str]:
-    """The tables that a query may use. Opening the others would only cost time."""
-    words = set(_words(sql))
-    return [name for name in names if name.lower() in words]
-
-
-def _with_tables(sql: str, views: Mapping[str, str]) -> str:
-    """A ``SparkSession.sql`` template in which the query's table names stand for these views."""
-    body = "SELECT * FROM (" + sql.replace("{", "{{").replace("}", "}}") + "\n)"
-    bound = [f"`{name}` AS ({view.format(table=f'{{{name}}}')})" for name, view in views.items()]
-    return f"WITH {', '.join(bound)} {body}" if bound else body
+def _own_rows(stacked: DataFrame, source_id: int) -> DataFrame:
+    if INSTALLATION not in stacked.columns:
+        return stacked
+    return stacked.where(F.col(INSTALLATION) == source_id).drop(INSTALLATION)

@@ -1,8 +1,9 @@
 """The hand-kept CSV list of source databases."""
 
 import logging
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siloweave.schema import INSTALLATION
@@ -12,15 +13,22 @@ logger = logging.getLogger(__name__)
 
 # The registry's headers, and the values that stand in for a missing name or id in ``full_name``.
 REQUIRED_HEADERS = ("host", "port", "user", "password")
-OPTIONAL_HEADERS = ("connect", "installation_id", "name", "database", "ssh_host")
+OPTIONAL_HEADERS = ("connect", "installation_id", "name", "database", "ssh_host", "url")
 DEFAULT_NAME = "Default"
 DEFAULT_ID = "0"
 
-# Zero dates become null, TINYINT(1) flags stay numbers, and large results come through a cursor.
-MYSQL_URL = (
-    "jdbc:mysql://{host}:{port}/{database}"
-    "?zeroDateTimeBehavior=CONVERT_TO_NULL&tinyInt1isBit=false&useCursorFetch=true"
-)
+MYSQL_URL = "jdbc:mysql://{host}:{port}/{database}"
+NO_ADDRESS = "Source {} lies behind SSH and has no url in the registry."
+
+# A login before the host of a JDBC URL, or a password among its properties.
+_URL_SECRETS = r"(?i)(?<=//)[^/]*@|(?<=[?&;(,])(\w*password\w*|pwd)=[^&;),]*[&;,]?"
+
+
+class Address(NamedTuple):
+    """Where a source is reached: by its own ``url``, ``direct``, or by ``none`` of them."""
+
+    route: str
+    url: str | None
 
 
 def read_registry(spark: SparkSession, path: str, with_passwords: bool = False) -> DataFrame:
@@ -43,9 +51,10 @@ def read_registry(spark: SparkSession, path: str, with_passwords: bool = False)
     return entries if with_passwords else without_passwords(entries)
 
 
-def without_passwords(entries: DataFrame) -> DataFrame:
-    """Entries that are safe to show or store."""
-    return entries.drop(*[name for name in entries.columns if "password" in name.lower()])
+def without_passwords(rows: DataFrame) -> DataFrame:
+    """Rows that are safe to show or store: no password as a column or in a JDBC ``url``."""
+    rows = rows.drop(*[name for name in rows.columns if "password" in name.lower()])
+    return rows.withColumn("url", _safe_url()) if ("url", "string") in rows.dtypes else rows
 
 
 def check_entries(entries: DataFrame) -> DataFrame:
@@ -75,28 +84,55 @@ def enabled_source_ids(entries: DataFrame) -> list[int]:
     return sorted(entry.installation_id for entry in checked if entry.status == "enabled")
 
 
-def source_databases(entries: DataFrame, url_template: str = MYSQL_URL) -> dict[int, Database]:
-    """The connection of each source, from entries that were read with their passwords.
+def source_addresses(entries: DataFrame, url_template: str = MYSQL_URL) -> dict[int, Address]:
+    """The address of each source: its ``url`` cell if it has one, or else the filled-in template.
+
+    The host and port of an entry with an ``ssh_host`` are meant as seen from that server. Dialled
+    from here they could reach another database, so without a ``url`` such a source has no address.
+    The template may use ``{host}``, ``{port}``, ``{database}`` and ``{installation_id}``.
+    """
+    return {i: _address(entry, url_template) for i, entry in _entry_of_each(entries).items()}
+
+
+def source_databases(
+    entries: DataFrame, url_template: str = MYSQL_URL
+) -> dict[int, Database | None]:
+    """The connection of each source that has an address, from entries with their passwords."""
+
+    def connection(entry: Row) -> Database | None:
+        url = _address(entry, url_template).url
+        return Database(url, entry.user, entry.password) if url else None
 
-    A disabled entry serves where its id has no enabled one. That lets the registry list the master
-    catalogue's source without having it consolidated. The template may use ``{host}``, ``{port}``,
-    ``{database}`` and ``{installation_id}``.
+    return {source_id: connection(entry) for source_id, entry in _entry_of_each(entries).items()}
+
+
+def database_names(entries: DataFrame) -> dict[int, str | None]:
+    """What each source's database is called."""
+    return {source_id: entry.database for source_id, entry in _entry_of_each(entries).items()}
+
+
+def _entry_of_each(entries: DataFrame) -> dict[int, Row]:
+    """Each source's enabled entry, or else its first disabled one.
+
+    That lets the registry list the master catalogue's source without having it consolidated.
     """
     usable = _with_status(entries).where("status IN ('enabled', 'disabled')").collect()
     preferred_last = sorted(usable, key=lambda entry: (entry.status == "enabled", -entry.entry_no))
-    return {
-        entry.source_id: Database(
-            url_template.format(
-                host=entry.host,
-                port=entry.port,
-                database=entry.database or "",
-                installation_id=entry.source_id,
-            ),
-            entry.user,
-            entry.password,
-        )
-        for entry in preferred_last
-    }
+    return {entry.source_id: entry for entry in preferred_last}
+
+
+def _address(entry: Row, url_template: str) -> Address:
+    if entry.url:
+        return Address("url", entry.url)
+    if entry.ssh_host:
+        return Address("none", None)
+    cells = {"host": entry.host, "port": entry.port, "database": entry.database or ""}
+    return Address("direct", url_template.format(**cells, installation_id=entry.source_id))
+
+
+def _safe_url() -> Column:
+    url = F.col("url")
+    return F.when(url.startswith("jdbc:"), F.regexp_replace(url, _URL_SECRETS, "")).otherwise(url)
 
 
 def _with_status(entries: DataFrame) -> DataFrame:
@@ -113,4 +149,4 @@ def _with_status(entries: DataFrame) -> DataFrame:
     )
     first = F.min(F.when(fault.isNull(), F.col("entry_no"))).over(Window.partitionBy(source_id))
     status = F.coalesce(fault, F.when(F.col("entry_no") > first, "duplicate").otherwise("enabled"))
-    return cleaned.withColumns({"source_id": source_id, "status": status})
+    return cleaned.withColumns({"source_id": source_id, "status": status, "url": _safe_url()})

@@ -5,7 +5,8 @@ Pass the same ``state_dir`` again to resume with the files that have arrived sin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siloweave.plans.inputs import rules_of, watermarks_of
+from siloweave.plans.activity import ActivityRules
+from siloweave.plans.inputs import watermarks_of
 from siloweave.sinks.warehouse import FolderWarehouse
 from siloweave.sources.exports import Exports
 from siloweave.storage import child, fresh_folder
@@ -18,10 +19,11 @@ def activity_stream_sync(
     """Copy the qualifying rows of arriving log files to the activity table."""
     data = Exports(spark, data_dir)
     warehouse = FolderWarehouse(spark, state_dir or fresh_folder(spark, "warehouse"))
+    users = warehouse.erasures.without_erased(data["users"], "id")
     job = activity.activity_copy(
         data.stream("users_actions_log"),
         watermarks_of(data),
-        rules_of(data),
+        ActivityRules(data["users_actions"], users),
         warehouse.activity,
         child(warehouse.root, "checkpoint"),
     )

@@ -9,6 +9,10 @@ import pyarrow.parquet as pq
 
 _TYPES = {"": pa.int64(), "text": pa.string(), "flag": pa.int32(), "time": pa.timestamp("us")}
 _LOG = "id user_id date:time action_id installation_id"
+_USERS = (
+    "id organization_id name:text role:text language_id creation_date:time"
+    " is_adminisrator:flag active:flag create_research_group:flag varieties:flag"
+)
 _LAYOUTS = {
     "source_registry": "entry_no connect:text installation_id:text name:text host:text port:text"
     " database:text user:text password:text ssh_host:text ssh_port:text ssh_user:text"
@@ -16,8 +20,11 @@ _LAYOUTS = {
     "installations": "id name:text hosting:text max_ual",
     "users_actions_log": _LOG,
     "am_ual": _LOG,
-    "app_users": "id organization_id name:text role:text language_id creation_date:time"
-    " is_adminisrator:flag active:flag create_research_group:flag varieties:flag installation_id",
+    "app_users": f"{_USERS} installation_id",
+    "user_snapshots": f"{_USERS} refreshed_at:time installation_id",
+    "erasure_requests": "request_no organization_id requested_at:time installation_id",
+    "source_columns": "installation_id table_name:text column_name:text column_type:text"
+    " ordinal_position:flag",
     "organizations": "id name:text country_id notes:text installation_id",
     "users_actions": "id name:text path:text arguments:text action_type_id category_id appmod_id"
     " to_display:flag installation_id",
@@ -114,16 +121,16 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         copied.append(row | rng.choice(changes))
     watermarks = {1: 120, 2: 0, 3: None, 5: 2**50, 6: 10, 7: None, 9: 64}
 
-    return dict(
+    tables = dict(
         source_registry=[
             entry(1, "1", connect="0", name=' "first", one\r\n'),
             entry(2, "1", name="é", password="made-up,secret", ssh_host=" "),
             entry(4, "001", name=""),
-            entry(5, "002"),
-            entry(6, "3"),
-            entry(7, "4", ssh_host=""),
+            entry(5, "002", database="app"),
+            entry(6, "3", database="App"),
+            entry(7, "4", database="app", ssh_host=""),
             entry(8, "5"),
-            entry(9, "6"),
+            entry(9, "6", database="app", ssh_host="gate.example.invalid"),
             entry(10, "9", connect="1 "),
             entry(11, "9\n"),
             entry(12, "٩"),
@@ -193,6 +200,33 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             subkey=["a", "", None],
         ),
     )
+    snapshots = [
+        user
+        for refreshed_at in _LANDMARKS[2:8]
+        for user in rows(
+            range(1, 7),
+            rng.sample(sites, 4),
+            organization_id=[1] * 8 + [2, None],
+            role=["breeder"] * 8 + ["breeder ", None],
+            name=logins,
+            refreshed_at=[refreshed_at],
+        )
+    ]
+    requests = [(1, 1), (1, 1), (2, None), (3, 2), (4, 1), (8, 1), (9, 99)]
+    return tables | dict(
+        user_snapshots=with_repeats(snapshots),
+        erasure_requests=[
+            dict(request_no=number, installation_id=site, organization_id=organization)
+            for number, (site, organization) in enumerate(requests)
+        ],
+        source_columns=[
+            column | dict(table_name=table, column_name=name)
+            for table, holders in [("users", [0, *sites]), ("Users", sites), ("countries", [0, 1])]
+            for name in ("id", " ID", "name", "notes", "größe")
+            for column in rows([1], holders, column_type=["int", "int", "INT ", "text", None])
+            if rng.random() < 0.8
+        ],
+    )
 
 
 # Year and month ends, the cutoffs of the reports, and the hours when New York changes its clocks.

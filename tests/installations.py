@@ -5,9 +5,10 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from siloweave.schema import RECORD_TABLES
 from tests.datasets import SCHEMAS, event
 
-_LAYOUT_OF = {"users": "app_users"}
+_LAYOUT_OF = {"users": "app_users", **dict.fromkeys(RECORD_TABLES, "research_records")}
 
 
 class Installations:

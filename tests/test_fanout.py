@@ -6,7 +6,7 @@ import pytest
 
 from siloweave.jobs.fanout import AllSourcesFailed, export_replies, fan_out
 from siloweave.sources.exports import Exports
-from siloweave.sources.fleet import ExportFleet
+from siloweave.sources.fleet import ExportFleet, FolderFleet
 from tests.comparison import assert_same_rows, ordered, sql_rows
 
 SOURCES = [1, 2, 6]
@@ -35,6 +35,8 @@ QUERIES = [
     "SELECT role, active, count(*) AS n FROM app_users GROUP BY role, ROLLUP (active)",
     "WITH named AS (SELECT * FROM app_users WHERE name <> '{x}') SELECT id FROM named -- note",
     "SELECT count(*) AS n FROM installations",
+    "SELECT extract(year FROM creation_date) AS y, count(*) AS n FROM app_users GROUP BY 1",
+    "SELECT id FROM organizations WHERE EXISTS (TABLE research_groups)",
     "SELECT 1 AS one;",
 ]
 
@@ -76,3 +78,12 @@ def test_the_export_numbers_each_source_from_zero(fleet, tmp_path):
     expected = [(0, 15, None, 1), (1, 1, "farm1", 1), (0, 15, None, 2), (1, 1, "farm2", 2)]
     assert_same_rows(sheet, expected)
     assert list((tmp_path / "output_230405_060708" / "sheet0").glob("*.csv"))
+
+
+def test_database_names_come_from_the_registry(spark, awkward_dir, sites):
+    sql = "SELECT app.organizations.id, 'app.organizations' FROM `app` . organizations WHERE id = 1"
+    folders = FolderFleet(spark, str(sites.root), {2: "app", 3: "App"})
+    for sources in (folders, ExportFleet(Exports(spark, awkward_dir))):
+        replies = fan_out(sources, [1, 2, 3], sql)
+        assert ordered(replies.rows) == [(1, "app.organizations", 2)]
+        assert [o.status for o in replies.outcomes] == ["failed", "loaded", "failed"]

@@ -3,11 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from siloweave.catalog import QUERIES
+from siloweave.operators import joins
 from siloweave.operators.joins import fits_broadcast
 from siloweave.plans.activity import ActivityRules
+from siloweave.reports.identity import name_matches
 from siloweave.sources.exports import Exports
+from siloweave.sources.fleet import ExportFleet
+from tests.comparison import frame
 
 
 @pytest.fixture
@@ -52,6 +57,31 @@ def test_a_limit_per_source_applies_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(.*\), 100, Partial", plan_of("next_log_rows"))
 
 
+def test_a_limit_per_source_shuffles_no_backlog_row_that_it_will_drop(plan_of):
+    tree = plan_of("next_log_rows").partition("\n\n")[0]
+    last_shuffled_stage = tree.split("Exchange")[1]
+    assert "BroadcastHashJoin LeftSemi" in last_shuffled_stage.partition("Join Inner")[0]
+    assert "WindowGroupLimit" not in last_shuffled_stage
+
+
+def test_the_watermarks_reach_the_scan_of_the_pending_log(plan_of):
+    (scan,) = log_scans(plan_of("pending_log"))
+    assert re.search(r"EqualTo\(installation_id,\d+\),GreaterThan\(id,\d+\)", scan)
+
+
+def test_tagged_groups_take_one_scan(plan_of):
+    assert plan_of("source_groups").count("research_groups.parquet") == 1
+
+
+def test_the_pairs_of_one_common_name_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 20)
+    rows = [(100 + n, "acme seeds", site) for site in (1, 2) for n in range(200)]
+    pairs = name_matches(frame(spark, "id long, name string, installation_id long", rows))
+    per_task = pairs.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+    assert pairs.distinct().count() == sum(count for _, count in per_task) == 200 * 200
+    assert max(count for _, count in per_task) < 200 * 200 / 4
+
+
 def test_gaps_need_only_the_key_columns(plan_of):
     scans = log_scans(plan_of("log_id_gaps"))
     assert scans and all("struct<id:bigint,installation_id:bigint>" in scan for scan in scans)
@@ -61,6 +91,26 @@ def test_all_sources_share_one_scan_per_table_of_an_ad_hoc_query(plan_of):
     assert plan_of("organizations_per_country").count("organizations.parquet") == 1
 
 
+def test_a_keyword_inside_a_function_does_not_multiply_the_scans(spark, sample_dir, capsys):
+    sql = "SELECT extract(year FROM date), count(*) FROM users_actions_log GROUP BY 1"
+    ExportFleet(Exports(spark, sample_dir)).query(sql, [1, 2, 3]).explain("formatted")
+    assert len(log_scans(capsys.readouterr().out)) == 1
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT l.id, u.name FROM users_actions_log l LEFT JOIN users u ON u.id = l.user_id",
+        "SELECT id FROM users_actions_log WHERE user_id IN (SELECT id FROM users)",
+    ],
+)
+def test_a_query_per_source_scans_only_that_source(spark, sample_dir, capsys, sql):
+    ExportFleet(Exports(spark, sample_dir)).query(sql, [1, 2, 3]).explain("formatted")
+    scans = [node for node in capsys.readouterr().out.split("\n\n") if "Location:" in node]
+    own_folder = r"PartitionFilters: .*\(installation_id#\w+ = (\d)\)"
+    assert sorted(re.search(own_folder, scan)[1] for scan in scans) == [*"112233"]
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -49,12 +50,16 @@ def test_a_hand_kept_registry(spark, tmp_path, caplog):
 
 
 def test_connections_keep_the_password_out_of_sight(spark, tmp_path):
-    path = write(tmp_path / "sources.csv", REGISTRY)
+    relayed = "gate.invalid, jdbc:mysql://me:made-up-4@relay.invalid/app?password=made-up-5&a=1"
+    cells = REGISTRY.replace("ssh_host", "ssh_host, url").replace("gate.invalid", relayed)
+    path = write(tmp_path / "sources.csv", cells)
     databases = registry.source_databases(registry.read_registry(spark, path, with_passwords=True))
     database = databases[7]
     assert (set(databases), database.user, database.password) == ({7, 8}, "reader", "made-up-1")
-    assert database.url.startswith("jdbc:mysql://a.invalid:3306/app?")
+    assert database.url == "jdbc:mysql://relay.invalid/app?a=1"
+    assert databases[8].url == "jdbc:mysql://c.invalid:3306/app"
     assert "made-up" not in repr(database) and database.quote("id") == "`id`"
+    assert "made-up" not in str(registry.read_registry(spark, path).collect())
 
 
 def test_required_and_optional_headers(spark, tmp_path):
@@ -88,6 +93,10 @@ def test_chunks_hold_each_row_once_and_match_their_manifest(spark, awkward_dir,
     assert_same_rows(spark.sql(sql, p=pieces), manifest)
     assert max(row.row_count for row in manifest.collect()) == 50
 
+    files = list(tmp_path.rglob("*.parquet"))
+    assert max(pq.read_metadata(file).num_rows for file in files) == 50
+    assert len({file.parent for file in files}) == log.select("installation_id").distinct().count()
+
 
 @pytest.mark.parametrize("guard_formulas", [False, True])
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
