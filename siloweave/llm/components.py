@@ -44,7 +44,8 @@ def connected_roots(links: DataFrame) -> DataFrame:
     """
     merges = []
     for step in count():
-        spread = links.select("a", "b").hint("rebalance", "a")
+        # Sorted, a task that is run again takes its links in the same portions.
+        spread = links.select("a", "b").hint("rebalance", "a").sortWithinPartitions("a", "b")
         found = map_batches(spread, partial(_contract, step), "node long, root long, rank long")
         merge = found.groupBy("node").agg(
             F.min_by("root", "rank").alias("root"), F.collect_set("root").alias("proposed")

@@ -90,11 +90,10 @@ def close_links(rows: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
         "wildcard >= 0 OR left_cell < right_cell"
     )
     members = cells.select("cell", "members")
-    between = (
-        neighbours.join(members.toDF("left_cell", "a"), "left_cell")
-        .join(members.toDF("right_cell", "b"), "right_cell")
-        .select("a", "b")
-    )
+    between = neighbours.join(members.toDF("left_cell", "a"), "left_cell")
+    between = between.join(members.toDF("right_cell", "b"), "right_cell")
+    # The forest depends on the order of the pairs, which must not change when a task is run again.
+    between = between.sortWithinPartitions("right_cell", "left_cell").select("a", "b")
     within = members.where("size(members) > 1").selectExpr("members AS a", "members AS b")
     return map_batches(between.union(within), partial(_verify, max_distance), "a long, b long")
 
