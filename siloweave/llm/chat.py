@@ -13,9 +13,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siloweave.llm.documents import whole_text
+from siloweave.operators.joins import lookup_join, measured
 
 MAX_DEPTH = 4
+TURNS_PER_PART = 1024
 
 
 @dataclass(frozen=True)
@@ -142,20 +143,33 @@ class ChatTemplate:
         return rf"(?=\\*+(?:{names}))"
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """One row of ``turns`` per ``conv_id``, from a table of ``turn``, ``role`` and ``text``.
+def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as an array of ``turns`` per ``part``.
+
+    A part spans ``turns_per_part`` turn numbers, so a huge conversation is formatted by many tasks.
+    Its formatted parts, in order, spell its text. ``is_whole`` marks a part 0 that has no others.
 
     Rows go by turn, null last, and ties by role and text. Repeated rows stay repeated, null roles
-    and texts become empty, and the rows without an id are one conversation. A conversation is one
-    training example and so becomes one row.
+    and texts become empty, and the rows without an id are one conversation.
     """
-    role = F.coalesce("role", F.lit(""))
-    entry = F.struct(F.isnull("turn"), "turn", _turn(role, whole_text()).alias("said"))
-    return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(entry))["said"].alias("turns"))
+    last = F.lit(2**63 - 1)
+    rows = rows.select(
+        "conv_id",
+        F.coalesce(F.floor(F.col("turn") / turns_per_part), last).alias("part"),
+        F.struct("turn", _turn(F.col("role"), F.col("text")).alias("said")).alias("entry"),
+    )
+    turns = F.sort_array(F.collect_list("entry"))["said"].alias("turns")
+    parts = rows.groupBy("conv_id", "part").agg(turns)
+    divided = rows.where("part != 0").select("conv_id", F.lit(True).alias("cut")).distinct()
+    parts = lookup_join(parts, measured(divided), ["conv_id"], "left", sample_from=rows)
+    is_whole = F.isnull("cut") & F.col("conv_id").isNotNull()
+    return parts.select("conv_id", "part", is_whole.alias("is_whole"), "turns")
 
 
-def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
-    """Per JSON ``record``: its ``conv_id``, ``fingerprint``, ``layout``, ``turns`` and ``paths``.
+def canonical_turns(
+    records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS, key: Sequence[str] = ("conv_id",)
+) -> DataFrame:
+    """Per JSON ``record``: its ``key``, ``fingerprint``, ``layout``, ``turns`` and ``paths``.
 
     Fields that no layout names do not enter the fingerprint. A null, malformed or unknown record
     has a null layout and null turns; ``unknown_shapes`` lists those. Of equal layouts the first
@@ -173,10 +187,10 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
         for name, layout in layouts.items()
     )
     return (
-        _with_paths(records)
+        _with_paths(records, key)
         .withColumn("fingerprint", fingerprint)
         .withColumn("layout", F.coalesce(*names))
-        .select("conv_id", "fingerprint", "layout", F.coalesce(*turns).alias("turns"), "paths")
+        .select(*key, "fingerprint", "layout", F.coalesce(*turns).alias("turns"), "paths")
     )
 
 
@@ -185,16 +199,51 @@ def format_chats(
     template: ChatTemplate = ChatTemplate(),
     layouts: Mapping[str, Layout] = LAYOUTS,
     trained_role: str = "assistant",
+    key: Sequence[str] = ("conv_id",),
 ) -> DataFrame:
-    """Per record: ``conv_id``, ``layout``, the formatted ``text`` and its loss mask, ``segments``.
+    """Per record: its ``key``, ``layout``, the formatted ``text`` and its loss mask, ``segments``.
 
     The segments spell the text, and those with ``loss`` are exactly the texts of ``trained_role``.
     Texts are formatted whole. Both columns are null where ``canonical_turns`` finds no layout.
     """
     segments = template.segments(F.col("turns"), trained_role)
-    masked = canonical_turns(records, layouts).withColumn("segments", segments)
+    masked = canonical_turns(records, layouts, key).withColumn("segments", segments)
     text = F.array_join("segments.text", "").alias("text")
-    return masked.select("conv_id", "layout", text, "segments")
+    return masked.select(*key, "layout", text, "segments")
+
+
+def transcript_digests(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Read formatted parts of ``gather_turns`` back, and give each conversation's SHA-256 digests.
+
+    One covers each turn's role and text, a line each, and one the unescaped text under the loss
+    mask. SHA-256 cannot be taken in parts, so here a divided conversation meets in one task again.
+    """
+
+    def spelled(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    def in_order(name: str) -> Column:
+        texts = F.sort_array(F.collect_list(F.struct("part", name)))[name]
+        return F.array_join(texts, "").alias(name)
+
+    masked = F.filter("segments", lambda segment: segment["loss"])["text"]
+    parts = chats.withColumn("turns", template.parse(F.col("text"))).select(
+        *("conv_id", "part", "is_whole", "layout"),
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.array_join(F.transform("turns", spelled), "").alias("said"),
+        F.array_join(F.transform(masked, template.unescape), "").alias("loss"),
+        F.length("text").cast("bigint").alias("formatted_chars"),
+    )
+    sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
+    merged = in_order("said"), in_order("loss"), F.min_by("layout", "part").alias("layout"), *sums
+    rejoined = parts.where("NOT is_whole").groupBy("conv_id").agg(*merged)
+    return rejoined.unionByName(parts.where("is_whole").drop("part", "is_whole")).select(
+        *("conv_id", "n_turns"),
+        F.sha2("said", 256).alias("turns_sha256"),
+        F.length("loss").cast("bigint").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        *("formatted_chars", "layout"),
+    )
 
 
 def unknown_shapes(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
@@ -217,7 +266,7 @@ def _fingerprint(paths: Column) -> Column:
     return F.xxhash64(F.array_join(F.sort_array(paths), "\n"))
 
 
-def _with_paths(records: DataFrame) -> DataFrame:
+def _with_paths(records: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each parsed ``record`` with its sorted field ``paths``, such as ``messages[].role``."""
     children = """coalesce(
         transform(map_entries(try_variant_get(node.value, '$', 'map<string, variant>')),
@@ -232,6 +281,6 @@ def _with_paths(records: DataFrame) -> DataFrame:
             'level', flatten(transform(walk.level, node -> {children})),
             'seen', array_union(walk.seen, walk.level.path)),
         walk -> array_remove(array_union(walk.seen, walk.level.path), ''))"""
-    parsed = records.select("conv_id", F.try_parse_json("record").alias("record"))
+    parsed = records.select(*key, F.try_parse_json("record").alias("record"))
     paths = F.transform(F.expr(level_by_level), lambda path: F.substr(path, F.lit(2)))
     return parsed.withColumn("paths", F.sort_array(paths))

@@ -2,6 +2,7 @@
 
 import json
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from siloweave.llm import chat
 from tests.comparison import frame, ordered
 from tests.llm.corpus import prose, with_clashes
 
+TURN_ROWS = "conv_id long, turn long, role string, text string"
 GREETING = [("user", "hi"), ("assistant", "hello")]
 
 
@@ -93,15 +95,35 @@ def test_hostile_texts_come_back_exactly_and_forge_no_turn(spark, markers, capsy
 
 
 def test_rows_of_turns_are_ordered_and_none_is_lost(spark):
-    schema = "conv_id long, turn long, role string, text string"
     rows = [(1, None, "user", "last"), (1, 10, None, None), (1, 2, "b", "x"), (1, 2, "a", "y")]
     rows += [(None, 0, "user", "again")] * 2
-    gathered = chat.gather_turns(with_clashes(frame(spark, schema, rows)))
-    assert [(conv_id, list(map(tuple, turns))) for conv_id, turns in ordered(gathered)] == [
-        (None, [("user", "again")] * 2),
-        (1, [("a", "y"), ("b", "x"), ("", ""), ("user", "last")]),
+    rows += [(2, 0, "assistant", "short")]
+    gathered = chat.gather_turns(with_clashes(frame(spark, TURN_ROWS, rows)), turns_per_part=10)
+    assert [(i, whole, list(map(tuple, turns))) for i, _, whole, turns in ordered(gathered)] == [
+        (None, False, [("user", "again")] * 2),
+        (1, False, [("a", "y"), ("b", "x")]),
+        (1, False, [("", "")]),
+        (1, False, [("user", "last")]),
+        (2, True, [("assistant", "short")]),
     ]
-    assert chat.gather_turns(frame(spark, schema, [])).collect() == []
+    assert chat.gather_turns(frame(spark, TURN_ROWS, [])).collect() == []
+
+
+def test_a_divided_conversation_has_the_digests_of_the_whole(spark, as_if_huge):
+    turns = [(["user", "assistant"][n % 2], f"é{n}</turn>") for n in range(3000)]
+    rows = [(size, n, *turn) for size in (4, 3000) for n, turn in enumerate(turns[:size])]
+    parts = chat.gather_turns(frame(spark, TURN_ROWS, rows))
+    listed = F.col("turns").cast("array<struct<role: string, content: string>>").alias("messages")
+    given = parts.withColumn("record", F.to_json(F.struct(listed)))
+    digests = chat.transcript_digests(chat.format_chats(given, key=["conv_id", "part", "is_whole"]))
+
+    def expected(size: int) -> tuple:
+        said = "".join(f"{role}\n{text}\n" for role, text in turns[:size])
+        loss = "".join(text for _, text in turns[1:size:2])
+        said_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (said, loss))
+        return size, size, said_digest, len(loss), loss_digest, len(said) + 19 * size, "messages"
+
+    assert parts.count() == 4 and ordered(digests) == [expected(4), expected(3000)]
 
 
 def test_repeated_records_and_an_empty_table(spark):
