@@ -62,7 +62,8 @@ def write_shards(
 ) -> None:
     """Write each ``document`` with its ``slot`` to the new folders ``<path>/shard=<n>``."""
     placed = assign_shards(docs, capacity, shards, group, [F.struct("*").alias("document")])
-    placed.select("shard", "slot", "document").write.partitionBy("shard").parquet(path)
+    in_order = placed.select("shard", "slot", "document").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
 
 
 def plan_shards(counts: Mapping[int, int], capacity: int) -> list[Placement]:
