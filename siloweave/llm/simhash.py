@@ -56,13 +56,15 @@ def drop_near_duplicates(
     one row stays for each of its different texts.
     """
     groups = simhash_groups(identified(docs), shingle_words, max_distance)
-    firsts = materialize(groups.where("doc_id = component_id").select("doc_id"), "firsts")
-    ids = identified(docs).groupBy("doc_id").count()
-    repeated = materialize(ids.where("count > 1").join(firsts, "doc_id", "left_semi"), "repeated")
+    ids = groups.groupBy("doc_id").agg(
+        F.expr("count(*) AS rows"), F.expr("bool_or(doc_id = component_id) AS is_first")
+    )
+    firsts = materialize(ids.where("is_first"), "firsts")
+    kept = pick_documents(docs, firsts.where("rows = 1").select("doc_id"))
+    repeated = firsts.where("rows > 1").select("doc_id")
     if repeated.isEmpty():
-        return pick_documents(docs, firsts)
-    single = pick_documents(docs, firsts.join(repeated, "doc_id", "left_anti"))
-    return single.union(pick_documents(docs, repeated).dropDuplicates(["doc_id", "text"]))
+        return kept
+    return kept.union(pick_documents(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
