@@ -31,6 +31,7 @@ LONGEST_CACHED_PART = 32
 # The code points with Unicode's White_Space property, beyond ASCII.
 _OTHER_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _STOPS = ",.;:!?"
+_SPACE_IN_TOKENS = "Ġ"
 
 
 def _byte_set(characters: str) -> np.ndarray:
@@ -57,22 +58,30 @@ def seams(data: np.ndarray) -> np.ndarray:
 
 
 class Encoder(dict):
-    """Maps parts of texts to their ids, as ``TOKEN_ID`` bytes, and remembers the recent ones."""
+    """Maps parts of texts to their ids, as ``TOKEN_ID`` bytes, and remembers a bounded number."""
 
     def __init__(self, definition: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
 
     def __missing__(self, part: bytes) -> bytes:
-        encoding = self._tokenizer.encode(part.decode(errors="replace"), add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_ID).tobytes()
+        text = part.decode(errors="replace")
+        if part.removeprefix(b" ").isalpha():
+            # An ASCII word is a single pre-token, so it can go straight to the merges.
+            ids = [token.id for token in self._merge(text.replace(" ", _SPACE_IN_TOKENS))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         if len(self) >= CACHED_PARTS:
-            self.clear()
+            # Common parts turn up early, so the later half makes room.
+            for _ in range(CACHED_PARTS // 2):
+                self.popitem()
+        encoded = np.array(ids, TOKEN_ID).tobytes()
         if len(part) <= LONGEST_CACHED_PART:
-            self[part] = ids
-        return ids
+            self[part] = encoded
+        return encoded
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the number of ids of each text."""
@@ -100,12 +109,14 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     definition = file.read_text(encoding="utf-8")
     settings = json.loads(definition)
     cutting = settings.get("pre_tokenizer") or {}
-    spans_seams = any(
-        token["lstrip"] or token["rstrip"] or set(token["content"]) & {*string.whitespace, *_STOPS}
-        for token in settings.get("added_tokens", [])
+    is_plain = (
+        cutting.get("type") == "ByteLevel"
+        and cutting.get("use_regex", True)
+        and not cutting.get("add_prefix_space")
+        and not settings.get("normalizer")
+        and all(map(_is_marker, settings.get("added_tokens", [])))
     )
-    is_plain = cutting.get("use_regex", True) and not cutting.get("add_prefix_space")
-    if cutting.get("type") != "ByteLevel" or not is_plain or settings["normalizer"] or spans_seams:
+    if not is_plain:
         raise ValueError(f"{file.name} is not a plain byte-level tokenizer")
     return spark.sparkContext.broadcast(definition)
 
@@ -125,3 +136,9 @@ def binary_array(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The parts of ``data`` between consecutive byte offsets, without copying."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def _is_marker(added_token: dict) -> bool:
+    """Whether an added token can neither span a seam nor be part of a word."""
+    content, takes_spaces = added_token["content"], added_token["lstrip"] or added_token["rstrip"]
+    return not (takes_spaces or content.isalpha() or set(content) & {*string.whitespace, *_STOPS})

@@ -35,6 +35,12 @@ def test_no_character_makes_a_false_seam(encoder, plain_ids):
     assert encoder.encode([text.encode()])[0].tolist() == plain_ids(text)
 
 
+def test_a_full_cache_makes_room_and_changes_no_id(tokenizer_file, plain_ids, monkeypatch):
+    monkeypatch.setattr("siloweave.llm.tokenizer.CACHED_PARTS", 100)
+    small, text = Encoder(tokenizer_file.read_text(encoding="utf-8")), prose(1, 2000)
+    assert small.encode([text.encode()])[0].tolist() == plain_ids(text) and len(small) <= 100
+
+
 def test_a_tokenizer_without_such_seams_is_refused(spark, tokenizer_file):
     with pytest.raises(ValueError, match="byte-level"):
         share_tokenizer(spark, str(tokenizer_file.with_name("word_bpe_49k.json")))
