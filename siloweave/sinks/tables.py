@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from siloweave.operators.ranges import IdRange, in_id_ranges
 from siloweave.session import local_frame
-from siloweave.storage import child, glob, remove_folder, touch
+from siloweave.storage import OwnFolders, child, glob, touch
 
 Audit = Callable[[DataFrame], None]
 
@@ -58,10 +58,7 @@ class Layout(NamedTuple):
 
 
 class ParquetTable:
-    """A table in a folder. With a ``schema`` it reads as empty before its first write.
-
-    ``own_folders`` collects the commit folders that this run makes, the only ones it may delete.
-    """
+    """A table in a folder. With a ``schema`` it reads as empty before its first write."""
 
     def __init__(
         self,
@@ -69,13 +66,13 @@ class ParquetTable:
         path: str,
         schema: StructType | None = None,
         layout: Layout = Layout(),
-        own_folders: set[str] | None = None,
+        own_folders: OwnFolders | None = None,
     ):
         self.spark = spark
         self.path = str(path)
         self.schema = schema
         self.layout = layout
-        self._own_folders = set() if own_folders is None else own_folders
+        self._own_folders = own_folders or OwnFolders(spark)
 
     def exists(self) -> bool:
         """Whether anything was ever published."""
@@ -114,8 +111,7 @@ class ParquetTable:
 
     def clear_superseded(self) -> list[str]:
         """Delete the superseded folders that this run made. Returns those of earlier runs."""
-        for folder in self._own_folders.intersection(self.superseded_folders()):
-            remove_folder(self.spark, folder)
+        self._own_folders.delete_among(self.superseded_folders())
         return self.superseded_folders()
 
     def _commit(self, rows: DataFrame, marker: str, audit: Audit | None = None) -> DataFrame:
@@ -125,9 +121,9 @@ class ParquetTable:
             rows = rows.withColumn("_group", group).hint("rebalance", "_group").drop("_group")
         if self.layout.sort_by:
             rows = rows.sortWithinPartitions(*self.layout.partition_by, *self.layout.sort_by)
-        writer = rows.write.option("maxRecordsPerFile", self.layout.max_file_rows)
-        writer.parquet(self._folder(number), partitionBy=self.layout.partition_by or None)
-        self._own_folders.add(self._folder(number))
+        writer = rows.write.partitionBy(*self.layout.partition_by)
+        writer = writer.option("maxRecordsPerFile", self.layout.max_file_rows)
+        self._own_folders.create(writer, self._folder(number))
         written = self._read([number], rows.schema).drop(COMMIT)
         if audit:
             audit(written)

@@ -11,7 +11,7 @@ from siloweave.sinks.jdbc import DatabaseTable
 from siloweave.sinks.tables import COMMIT, Layout, ParquetTable, Table
 from siloweave.sinks.watermarks import WatermarkStore
 from siloweave.sources.jdbc import Database
-from siloweave.storage import child, fresh_folder, glob
+from siloweave.storage import OwnFolders, child, fresh_folder, glob
 
 # A file holds one installation, so its id statistics show at once whether it reaches past that
 # watermark. Runs of 65,536 ids are dealt into 32 groups, so a hot installation has many writers.
@@ -53,7 +53,7 @@ class FolderWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark)
         self.root = str(root)
-        self._own_folders: set[str] = set()
+        self._own_folders = OwnFolders(spark)
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "FolderWarehouse":

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from siloweave.session import is_local
 
@@ -40,10 +41,24 @@ def touch(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.close()
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the caller has itself made in this run."""
-    file_system, location = _resolve(spark, path)
-    file_system.delete(location, True)
+class OwnFolders:
+    """The folders that this run has created, which are the only ones that it may delete."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: set[str] = set()
+
+    def create(self, writer: DataFrameWriter, path: str) -> None:
+        """Write Parquet files to a folder that does not exist yet."""
+        writer.mode("errorifexists").parquet(path)
+        self._paths.add(path)
+
+    def delete_among(self, paths: Iterable[str]) -> None:
+        """Delete those of ``paths`` that were created here, and leave all others alone."""
+        for path in self._paths.intersection(paths):
+            file_system, location = _resolve(self._spark, path)
+            file_system.delete(location, True)
+            self._paths.remove(path)
 
 
 def shared_folder(spark: SparkSession) -> str:
