@@ -50,17 +50,20 @@ def with_previous_row(
     previous = [f"previous_{name}" for name in carried]
     has_previous = F.col(previous[0]).isNotNull()
     levels = [[slot_of(time, _SLOT)], []]
-    if _has_crowded_slot(rows, key, time):
+    if is_crowded := _has_crowded_slot(rows, key, time):
         same_instant = [F.col(time), F.shiftright("id", _ID_BLOCK_BITS)]
         levels = [same_instant, [slot_of(time, timedelta(seconds=1))], *levels]
 
     linked = []
-    ends = rows.select(*dict.fromkeys([*key, "id", *carried])).distinct()
-    ends = ends.withColumn("_searching", F.lit(True))
+    ends = rows.select(*dict.fromkeys([*key, "id", *carried])).withColumn("_searching", F.lit(True))
     for slot in levels:
         parts = {f"_slot{number}": part for number, part in enumerate(slot)}
         window = Window.partitionBy(*parts, *key).orderBy(time, "id")
-        ends = ends.withColumns(parts).withColumns(
+        ends = ends.withColumns(parts)
+        if not linked:
+            # The window's shuffle also drops the repeats, unless they may be what crowds a slot.
+            ends = (ends if is_crowded else ends.repartition(*parts, *key)).distinct()
+        ends = ends.withColumns(
             {
                 **{name: F.lag(value).over(window) for name, value in zip(previous, carried)},
                 "_is_last": F.lead(time).over(window).isNull(),

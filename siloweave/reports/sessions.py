@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siloweave.functions.times import interval, period_of, slot_of
-from siloweave.operators.idsets import count_ids
+from siloweave.operators.idsets import WORD_SIZE, id_bit, id_word, ids_in
 from siloweave.operators.running import sum_before
 from siloweave.operators.sequences import number_sessions
 from siloweave.plans.activity import user_events
@@ -20,14 +20,22 @@ _TIME_BLOCK_BITS = (30,)
 
 def user_sessions(log: DataFrame, timeout: timedelta = SESSION_TIMEOUT) -> DataFrame:
     """Split each user's rows into sessions at pauses of more than ``timeout``."""
-    step = F.struct("date", "id", "action_id")
-    slots = count_ids(
-        user_events(log).withColumn("slot", slot_of("date", timeout)),
-        [*USER_KEY, "slot"],
-        "actions",
-        entry=(F.min, step),
-        exit=(F.max, step),
-    ).selectExpr(
+    # Within a slot and a word of ids, one integer orders the rows by date and id. That keeps the
+    # pass over the whole log a hash aggregation, which a struct would turn into a sort.
+    tick = timedelta(microseconds=1)
+    place = slot_of("date", tick) % (timeout // tick) * WORD_SIZE + F.pmod("id", F.lit(WORD_SIZE))
+    words = user_events(log).groupBy(
+        *USER_KEY, slot_of("date", timeout).alias("slot"), id_word().alias("word")
+    )
+    words = words.agg(
+        F.bit_or(id_bit()).alias("bits"),
+        _step(F.min("date"), F.min_by("action_id", place)).alias("entry"),
+        _step(F.max("date"), F.max_by("action_id", place)).alias("exit"),
+    )
+    slots = words.groupBy(*USER_KEY, "slot").agg(
+        ids_in("bits").alias("actions"), F.min("entry").alias("entry"), F.max("exit").alias("exit")
+    )
+    slots = slots.selectExpr(
         *USER_KEY,
         "actions",
         "entry.date AS started_at",
@@ -79,3 +87,7 @@ def peak_concurrency(log: DataFrame, timeout: timedelta = SESSION_TIMEOUT) -> Da
         .groupBy(INSTALLATION, "month")
         .agg(F.max("online").alias("peak_users"), F.max_by("reached_at", "online").alias("peak_at"))
     )
+
+
+def _step(date: Column, action_id: Column) -> Column:
+    return F.struct(date.alias("date"), "word", action_id.alias("action_id"))

@@ -59,9 +59,8 @@ def test_a_limit_per_source_applies_before_the_shuffle(plan_of):
 
 def test_a_limit_per_source_shuffles_no_backlog_row_that_it_will_drop(plan_of):
     tree = plan_of("next_log_rows").partition("\n\n")[0]
-    last_shuffled_stage = tree.split("Exchange")[1]
-    assert "BroadcastHashJoin LeftSemi" in last_shuffled_stage.partition("Join Inner")[0]
-    assert "WindowGroupLimit" not in last_shuffled_stage
+    assert re.search(r"LeftSemi.*BroadcastExchange.*WindowGroupLimit", tree, re.DOTALL)
+    assert tree.partition("Scan parquet")[0].count(" Exchange") == 1
 
 
 def test_the_watermarks_reach_the_scan_of_the_pending_log(plan_of):
@@ -82,6 +81,14 @@ def test_the_pairs_of_one_common_name_are_spread_over_tasks(spark, monkeypatch):
     assert max(count for _, count in per_task) < 200 * 200 / 4
 
 
+def test_sessions_hash_the_log_and_transitions_shuffle_it_once(plan_of):
+    def from_scan_to(node: str, name: str) -> str:
+        return plan_of(name).partition("Scan parquet")[0].rpartition(node)[2]
+
+    assert "Sort" not in from_scan_to("Exchange", "user_sessions")
+    assert from_scan_to("Window", "action_transitions").count("Exchange") == 1
+
+
 def test_gaps_need_only_the_key_columns(plan_of):
     scans = log_scans(plan_of("log_id_gaps"))
     assert scans and all("struct<id:bigint,installation_id:bigint>" in scan for scan in scans)
