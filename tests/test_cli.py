@@ -98,6 +98,13 @@ def test_queries_can_be_listed_shown_and_exported(spark, awkward_dir, tmp_path,
     assert list(tmp_path.glob("output_*/highest_log_ids/*.csv"))
 
 
+def test_a_query_can_guard_its_report_against_formulas(spark, awkward_dir, tmp_path):
+    asked = ["fanout_query", "--exports", awkward_dir, "--sql", "SELECT '=1+1' AS cell"]
+    main(["query", *asked, "--reports", str(tmp_path), "--guard-formulas"])
+    lines = [line for path in tmp_path.rglob("*.csv") for line in path.read_text().splitlines()]
+    assert {line.partition(",")[0] for line in lines} == {"cell", "'=1+1"}
+
+
 def test_a_query_takes_its_own_options_and_no_others(spark, awkward_dir, capsys):
     main(["query", "fanout_query", "--exports", awkward_dir, "--sql", "SELECT 41 + 1 AS answer"])
     assert "42" in capsys.readouterr().out
