@@ -15,13 +15,17 @@ from pyspark.sql.types import DataType, StructType
 
 from siloweave.storage import scratch_file
 
+# Spark's default batches of whole texts take many times this memory, in the JVM and in Python.
+BATCH_BYTES = 8 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_applications: set[str] = set()
 _supplying = threading.Lock()
 
 
 def per_batch(function: Callable[..., Iterable], result_type: str) -> Callable[..., Column]:
     """An Arrow UDF from a function that takes Arrow arrays and gives one value for each row."""
-    _supply_library(SparkSession.active())
+    _prepare(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -41,7 +45,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its results as tuples of columns."""
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
@@ -69,6 +73,13 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for Python tasks. A batch size that it has chosen itself stays."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    _supply_library(spark)
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Send this library to the executors once, so that it need not be installed there."""
     context = spark.sparkContext
