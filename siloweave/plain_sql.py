@@ -19,7 +19,7 @@ def plain_sql(package: str, name: str) -> str:
 def plain_sql_of(query: Callable) -> str | None:
     """The statement that is named after a query function, if SQL can state its result."""
     package, name = query.__module__.rpartition(".")[0], query.__name__
-    return plain_sql(package, name) if _location(package, name).is_file() else None
+    return plain_sql(package, name) if package and _location(package, name).is_file() else None
 
 
 def _location(package: str, name: str):
