@@ -24,15 +24,17 @@ def plan_by_linear_grouping(
     1. Items above ``small_share`` of the capacity are sorted and cut into at most ``groups`` groups
        of equally many. Each is rounded up to the longest of its group, which leaves few sizes.
     2. A linear program says how often to use each *configuration*: a way to fill one bin with them.
-    3. Real items take the places of the rounded ones.
-    4. The small items, and those that fractions of a bin were to hold, follow by best fit.
+    3. Real items take the places of the rounded ones. The last place of a shared bin is given away
+       by best fit, which wins back what rounding wasted: any item meant for it is sure of a room.
+    4. The small items, and those that fractions of a bin were to hold, go by best fit too.
     """
     large = {length: count for length, count in counts.items() if length > small_share * capacity}
     members = _round_up(large, groups)
     demand = {size: lengths.total() for size, lengths in members.items()}
     plan = BinPlan(capacity)
     for configuration, bins in optimal_configurations(demand, capacity):
-        _substitute(plan, [_take(members[size], bins) for size in configuration])
+        leading = configuration[:-1] or configuration
+        _substitute(plan, [_take(members[size], bins) for size in leading])
     plan.best_fit_decreasing(sum(members.values(), Counter(counts) - Counter(large)))
     return plan
 

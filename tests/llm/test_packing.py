@@ -56,10 +56,10 @@ def test_configurations_beat_best_fit_decreasing_on_its_worst_case():
     assert (plan_by_linear_grouping(counts, 1000, 5, 0.2).bins, greedy.bins) == (900, 1100)
 
 
-def test_the_sample_is_within_a_percent_of_the_bound(spark, sample_dir, sample_texts, plain_ids):
+def test_the_sample_takes_the_fewest_sequences(spark, sample_dir, sample_texts, plain_ids):
     documents = [(doc_id, [*plain_ids(text), 0]) for doc_id, text in sample_texts.items()]
     sequences = assert_packs(packed_pieces(spark, sample_dir).collect(), documents, 2048)
-    assert sequences <= 1.01 * math.ceil(sum(len(ids) for _, ids in documents) / 2048)
+    assert sequences == math.ceil(sum(len(ids) for _, ids in documents) / 2048)
 
 
 def test_odd_rows_each_get_their_pieces(odd_docs, no_docs, plain_ids, as_if_huge):
