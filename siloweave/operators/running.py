@@ -34,13 +34,17 @@ def sum_before(
     value: Column,
     name: str,
     block_bits: Sequence[int] = BLOCK_BITS,
+    then_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the group's earlier rows, 0 for its first."""
+    """Add ``name``: the sum of ``value`` over the group's earlier rows, 0 for its first.
+
+    Rows that tie in ``order`` go by ``then_by``. Without it, a retried task may swap them.
+    """
 
     def add(*parts: Column) -> Column:
         return sum(F.coalesce(part, F.lit(0)) for part in parts)
 
-    return _fold_earlier(rows, group, order, value, name, F.sum, add, block_bits)
+    return _fold_earlier(rows, group, order, value, name, F.sum, add, block_bits, then_by)
 
 
 def max_before(
@@ -116,9 +120,10 @@ def _fold_earlier(
     aggregate: Callable[[Column], Column],
     combine: Callable[..., Column],
     block_bits: Sequence[int],
+    then_by: Sequence[str] = (),
 ) -> DataFrame:
     def earlier(partition: Sequence[str], by: Sequence[str]) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*by)
+        window = Window.partitionBy(*partition).orderBy(*by, *then_by)
         return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     if not block_bits:

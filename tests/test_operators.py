@@ -53,6 +53,13 @@ def test_running_aggregates_do_not_depend_on_the_blocks(spark, block_bits):
     assert_same_rows(summed.join(maxed, ["g", "id"]), expected)
 
 
+@pytest.mark.parametrize("block_bits", [(), (1, 2)])
+def test_tied_rows_are_summed_in_the_given_order(spark, block_bits):
+    rows = frame(spark, "g long, id long, v long", [(1, 9, 30), (1, 9, 10), (1, 9, 20), (1, 0, 99)])
+    summed = sum_before(rows, ["g"], ["id"], F.col("v"), "s", block_bits, then_by=["v"])
+    assert ordered(summed.select("v", "s")) == [(10, 99), (20, 109), (30, 129), (99, 0)]
+
+
 @pytest.mark.parametrize("max_block_rows", [100, 1])
 def test_index_keeps_repeated_and_null_ids(spark, max_block_rows):
     rows = [(5, 2), (5, 2), (None, 2), (2**40, 1), (-1, 1)]
