@@ -160,8 +160,9 @@ def _blocks(documents: DataFrame, recipe: Recipe) -> DataFrame:
         .withColumn("epoch", F.expr("explode(sequence(0, int((quota - 1) DIV source_size)))"))
         .withColumn("ticket", F.xxhash64(F.lit(recipe.seed), "epoch", "doc_id", "size"))
     )
-    epoch = ["source_no", "epoch"]
-    laid_out = sum_before(visits, epoch, ["ticket"], F.col("size"), "earlier", [HASH_RANGE_BITS])
+    # Repeated rows draw the same ticket, and must keep their order when a task is run again.
+    epoch, size = ["source_no", "epoch"], F.col("size")
+    laid_out = sum_before(visits, epoch, ["ticket"], size, "earlier", [HASH_RANGE_BITS], ["row"])
     words = recipe.block_words
     spanned = F.expr(f"sequence(begins DIV {words}, (ends - 1) DIV {words})")
     return (
