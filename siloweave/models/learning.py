@@ -38,32 +38,34 @@ def learn_probability(
 
 
 def cluster_profiles(
-    profiles: DataFrame, key: Sequence[str], axes: Column, clusters: int, starts: int = 1
+    profiles: DataFrame, axes: Column, clusters: int, starts: int = 1
 ) -> DataFrame:
     """Replace the map column ``weights`` by a ``cluster``, from 0, found by k-means.
 
     ``axes`` is the array of the map keys to measure distance along. An absent key weighs 0.
-    K-means can settle in a poor optimum, so the best of several ``starts`` is kept.
+    Equal profiles are fitted as one point, weighted by their number. K-means can settle in a poor
+    optimum, so the best of several ``starts`` is kept.
     """
     profiles = materialize(profiles, "profiles")
-    total = profiles.count()
-    if not total:
+    if profiles.isEmpty():
         return profiles.drop("weights").withColumn("cluster", F.lit(0))
 
-    point = array_to_vector(F.expr("transform(axes, axis -> coalesce(weights[axis], 0D))"))
+    point = F.expr("transform(axes, axis -> coalesce(weights[axis], 0D))")
     profiles = profiles.withColumn("axes", axes).withColumn("profile", point)
     profiles = materialize(profiles.drop("axes", "weights"), "points")
-    training = _in_stable_order(profiles.select(*key, "profile"), key, total)
+    distinct = materialize(profiles.groupBy("profile").count(), "distinct-points")
+    as_vector = {"profile": array_to_vector(F.col("profile"))}
+    training = _in_stable_order(distinct, ["profile"], distinct.count()).withColumns(as_vector)
 
     def fit(seed: int) -> KMeansModel:
-        learner = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3)
+        learner = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, weightCol="count")
         return learner.setFeaturesCol("profile").setPredictionCol("cluster").fit(training)
 
     def shortfall(model: KMeansModel) -> tuple[int, float]:
         return model.summary.clusterSizes.count(0), model.summary.trainingCost
 
     model = min(concurrently(profiles.sparkSession, fit, range(starts)), key=shortfall)
-    return model.transform(profiles).drop("profile")
+    return model.transform(profiles.withColumns(as_vector)).drop("profile")
 
 
 def _in_stable_order(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:

@@ -19,7 +19,7 @@ def user_segments(log: DataFrame, action_modules: DataFrame, segments: int = 6)
     modules = action_modules.agg(F.sort_array(F.collect_set("module"))).scalar()
     rows = lookup_join(log.where("user_id IS NOT NULL"), action_modules, ACTION_KEY)
     profiles = _shares(count_ids(rows, [*USER_KEY, "module"], "uses"), "module")
-    clustered = cluster_profiles(profiles, USER_KEY, modules, segments, starts=6)
+    clustered = cluster_profiles(profiles, modules, segments, starts=6)
     return clustered.selectExpr(*USER_KEY, "actions", "cluster AS segment")
 
 
@@ -46,7 +46,7 @@ def action_recommendations(
         "transform_values(weights, (action, share) -> sqrt(share)) AS weights",
     )
     catalogue = offered.agg(F.sort_array(F.collect_set("action_id"))).scalar()
-    members = cluster_profiles(profiles, USER_KEY, catalogue, clusters)
+    members = cluster_profiles(profiles, catalogue, clusters)
     members = materialize(members, "cluster-members")
 
     sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
