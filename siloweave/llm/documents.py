@@ -34,11 +34,24 @@ def pick_documents(docs: DataFrame, picks: DataFrame) -> DataFrame:
     The ids are those of ``identified(docs)``. They are packed 64 to a word, so the texts stay
     where they are until even the packed ids exceed the session's broadcast threshold.
     """
-    occasion = [name for name in picks.columns if name != "doc_id"]
-    packed = pack_ids(picks.withColumnRenamed("doc_id", "id"), occasion).select("word", "bits")
+    return _looked_up(docs, picks, "inner").where("is_listed").select("row.*")
+
+
+def omit_documents(docs: DataFrame, omitted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, that ``pick_documents`` would not pick.
+
+    A filter that drops few documents should name those, as their ids still fit a broadcast when
+    the ids that stay would have every text shuffled.
+    """
+    return _looked_up(docs, omitted.select("doc_id"), "left").where("NOT is_listed").select("row.*")
+
+
+def _looked_up(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    occasion = [name for name in ids.columns if name != "doc_id"]
+    packed = pack_ids(ids.withColumnRenamed("doc_id", "id"), occasion).select("word", "bits")
     rows = docs.select(_identity().alias("id"), F.struct("*").alias("row"))
-    joined = rows.withColumn("word", id_word()).join(measured(packed), "word")
-    return joined.where(F.col("bits").bitwiseAND(id_bit()) != 0).select("row.*")
+    joined = rows.withColumn("word", id_word()).join(measured(packed), "word", how)
+    return joined.withColumn("is_listed", F.coalesce("bits", F.lit(0)).bitwiseAND(id_bit()) != 0)
 
 
 def _identity() -> Column:

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siloweave.llm.documents import text_bytes
+from siloweave.llm.documents import identified, omit_documents, text_bytes
 from siloweave.llm.quality_rules import measure
 from siloweave.llm.tasks import per_value
 from siloweave.operators.joins import lookup_join, measured
@@ -133,6 +133,23 @@ def score_quality(
     )
 
 
+def drop_low_quality(
+    docs: DataFrame,
+    model: TextModel,
+    host: Column,
+    path: Column,
+    labels: DataFrame | None = None,
+    threshold: float = 0.5,
+) -> DataFrame:
+    """The documents that ``score_quality`` keeps, with all their columns.
+
+    A row without an id is identified by its text. Rows that share an id stay if any of them would.
+    """
+    scores = score_quality(identified(docs), model, host, path, labels, threshold)
+    verdicts = scores.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    return omit_documents(docs, verdicts.where("NOT kept"))
+
+
 def url_site(url: Column) -> tuple[Column, Column]:
     """A URL's host in lower case and the first step of its path, or nulls if it is malformed."""
     host, path = (F.try_parse_url(url, F.lit(part)) for part in ("HOST", "PATH"))

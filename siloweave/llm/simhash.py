@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from siloweave.llm.components import local_roots, with_component_id
-from siloweave.llm.documents import identified, pick_documents, text_bytes
+from siloweave.llm.documents import identified, omit_documents, pick_documents, text_bytes
 from siloweave.llm.tasks import bounded_slices, expand, map_batches, per_value
 from siloweave.storage import materialize
 
@@ -59,9 +59,9 @@ def drop_near_duplicates(
     ids = groups.groupBy("doc_id").agg(
         F.expr("count(*) AS rows"), F.expr("bool_or(doc_id = component_id) AS is_first")
     )
-    firsts = materialize(ids.where("is_first"), "firsts")
-    kept = pick_documents(docs, firsts.where("rows = 1").select("doc_id"))
-    repeated = firsts.where("rows > 1").select("doc_id")
+    duplicates = materialize(ids.where("rows > 1 OR NOT is_first"), "duplicates")
+    kept = omit_documents(docs, duplicates)
+    repeated = duplicates.where("is_first").select("doc_id")
     if repeated.isEmpty():
         return kept
     return kept.union(pick_documents(docs, repeated).dropDuplicates(["doc_id", "text"]))

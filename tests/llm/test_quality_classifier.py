@@ -4,10 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from siloweave.llm.documents import read_table
-from siloweave.llm.quality_classifier import fit_text_model, score_quality, url_site
+from siloweave.llm.quality_classifier import (
+    drop_low_quality,
+    fit_text_model,
+    score_quality,
+    url_site,
+)
 from siloweave.llm.queries import quality_scores
-from tests.comparison import frame, ordered
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.comparison import assert_same_rows, frame, ordered
+from tests.llm.corpus import ODD_ROWS, documents, prose
 
 LABELS = "doc_id long, quality int"
 
@@ -83,6 +88,15 @@ def test_odd_rows_and_labels_each_get_a_score(spark, odd_docs, no_docs):
     assert by_site(no_docs, model, labels).collect() == []
 
 
+def test_rejected_documents_go_and_the_others_stay_unchanged(spark):
+    good = [(n, prose(seed, 60), "en", "a", 1) for seed, n in enumerate([*range(8), None])]
+    junk = [(n, "$$$ WIN ### " * 20, "en", "a", 1) for n in [*range(100, 108), None]]
+    docs = documents(spark, good + junk)
+    labels = frame(spark, LABELS, [(n, int(n < 100)) for n in [*range(5), *range(100, 105)]])
+    kept = drop_low_quality(docs, fit_text_model(docs, labels), F.col("source"), F.col("lang"))
+    assert_same_rows(kept, documents(spark, good).collect())
+
+
 def test_a_url_gives_its_host_and_first_step(spark):
     urls = frame(spark, "url string", [("https://A.example.com/en/1?x",), ("no url",), (None,)])
     sites = urls.select(*url_site(F.col("url")))
