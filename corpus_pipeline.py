@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from siloweave.llm.documents import identified, pick_documents, read_table
 from siloweave.llm.mixing import mixed_documents
 from siloweave.llm.packing import packing_layout
-from siloweave.llm.quality_classifier import fit_text_model, score_quality
+from siloweave.llm.quality_classifier import drop_low_quality, fit_text_model
 from siloweave.llm.quality_rules import apply_policy, rule_ledger
 from siloweave.llm.simhash import drop_near_duplicates
 from siloweave.session import build_session
@@ -36,8 +36,7 @@ def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     labels = read_table(spark, sf_dir, "labels")
     model = fit_text_model(read_table(spark, sf_dir, "documents"), labels)
-    scores = score_quality(identified(docs), model, F.col("source"), F.col("lang"), labels)
-    return pick_documents(docs, scores.where("kept").select("doc_id"))
+    return drop_low_quality(docs, model, F.col("source"), F.col("lang"), labels)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
