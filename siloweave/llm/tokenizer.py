@@ -24,8 +24,9 @@ from siloweave.llm.tasks import bounded_slices
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
-BYTES_AT_ONCE = 1 << 21
-CACHED_PARTS = 690_000
+# These bound the memory that a worker keeps between tasks. No id depends on them.
+BYTES_AT_ONCE = 1 << 19
+CACHED_PARTS = 1 << 18
 LONGEST_CACHED_PART = 32
 
 # The code points with Unicode's White_Space property, beyond ASCII.
