@@ -74,10 +74,11 @@ def plan_shards(counts: Mapping[int, int], capacity: int) -> list[Placement]:
 
 
 def plan_equal_shards(counts: Mapping[int, int], shards: int) -> list[Placement]:
-    """Best-fit decreasing with an equal share of the bytes as the capacity.
+    """Best-fit decreasing with an equal share of the bytes, rounded down, as the capacity.
 
-    Fewer than ``shards`` groups can be left over, as each exceeds every gap and the gaps add up to
-    all of them. They go to the emptiest shards, so sizes differ by about one such group at most.
+    Fewer than ``shards`` groups can be left over, as each exceeds every gap, and together they
+    exceed the gaps by under ``shards`` bytes. They go to the emptiest shards, so sizes differ by
+    one group at most.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -107,4 +108,4 @@ def _equal_share(counts: Mapping[int, int], shards: int) -> int:
         if size * shards <= total:
             break
         total, shards = total - size, shards - 1
-    return max(-(-total // shards), 1)
+    return max(total // shards, 1)

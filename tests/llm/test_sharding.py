@@ -5,7 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -61,6 +61,7 @@ def test_the_plan_equals_placing_groups_one_by_one(sizes):
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(SIZES, st.integers(1, 9))
+@example([1] * 5, 4)
 def test_a_fixed_number_of_shards_differ_by_at_most_one_group(sizes, shards):
     bins = contents(plan_equal_shards(Counter(sizes), shards))
     assert set(bins) <= set(range(shards)) and sorted(sum(bins.values(), [])) == sorted(sizes)
