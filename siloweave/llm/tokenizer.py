@@ -3,14 +3,16 @@
 Such a tokenizer first cuts a text into pre-tokens and never merges across them. Some of its cuts
 can be told from the two adjacent characters alone; these are called *seams* here. The ids of a text
 are the ids of its parts between seams, and a corpus repeats the same parts all the time, so each
-worker sends a part to the tokenizer only once.
+worker sends a part to the tokenizer only once. Unseen words go there many at a time.
 """
 
+import codecs
 import json
 import os
 import string
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count, islice
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from siloweave.llm.tasks import bounded_slices
 
@@ -28,11 +30,21 @@ TOKEN_ID = np.dtype("<u4")
 BYTES_AT_ONCE = 1 << 19
 CACHED_PARTS = 1 << 18
 LONGEST_CACHED_PART = 32
+WORDS_PER_CALL = 64
 
 # The code points with Unicode's White_Space property, beyond ASCII.
 _OTHER_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _STOPS = ",.;:!?"
-_SPACE_IN_TOKENS = "Ġ"
+# Latin or Cyrillic letters in UTF-8, after at most one space. Such a word is a single pre-token.
+_WORD = r"^ ?([A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|[\xC4-\xC9\xD0\xD1][\x80-\xBF])+$"
+# A byte that UTF-8 never uses.
+_DIVIDER = b"\xff"
+# How tokens spell each byte: visible Latin-1 characters as themselves, the others from U+0100 on.
+_stand_ins = map(chr, count(0x100))
+_ALPHABET = "".join(
+    character if character.isprintable() and character != " " else next(_stand_ins)
+    for character in map(chr, range(256))
+)
 
 
 def _byte_set(characters: str) -> np.ndarray:
@@ -58,31 +70,20 @@ def seams(data: np.ndarray) -> np.ndarray:
     return places[np.where(_IS_SPACE[data[places]], after_word, _IS_ALPHANUMERIC[last])]
 
 
-class Encoder(dict):
-    """Maps parts of texts to their ids, as ``TOKEN_ID`` bytes, and remembers a bounded number."""
+class Encoder:
+    """Encodes texts by their parts, and remembers the ids of a bounded number of parts."""
 
     def __init__(self, definition: str):
-        super().__init__()
+        self._known: dict[bytes, bytes] = {}
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
-
-    def __missing__(self, part: bytes) -> bytes:
-        text = part.decode(errors="replace")
-        if part.removeprefix(b" ").isalpha():
-            # An ASCII word is a single pre-token, so it can go straight to the merges.
-            ids = [token.id for token in self._merge(text.replace(" ", _SPACE_IN_TOKENS))]
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        if len(self) >= CACHED_PARTS:
-            # Common parts turn up early, so the later half makes room.
-            for _ in range(CACHED_PARTS // 2):
-                self.popitem()
-        encoded = np.array(ids, TOKEN_ID).tobytes()
-        if len(part) <= LONGEST_CACHED_PART:
-            self[part] = encoded
-        return encoded
+        self._merges_only = Tokenizer(self._tokenizer.model)
+        self._divider_id = _divider_id(self._tokenizer)
+
+    def __len__(self) -> int:
+        """The number of parts that it remembers."""
+        return len(self._known)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the number of ids of each text."""
@@ -94,12 +95,46 @@ class Encoder(dict):
         is_cut[text_bounds] = is_cut[seams(np.frombuffer(data, np.uint8))] = True
         cuts = np.flatnonzero(is_cut)
         parts = binary_array(data, cuts).dictionary_encode()
-        distinct = pa.array(map(self.__getitem__, parts.dictionary.to_numpy(False)), pa.binary())
-        _, ends, ids = distinct.cast(pa.large_binary()).take(parts.indices).buffers()
+        _, ends, ids = self._part_ids(parts.dictionary).take(parts.indices).buffers()
         id_bounds = np.frombuffer(ends, np.int64, len(cuts))[np.searchsorted(cuts, text_bounds)]
         id_bounds //= TOKEN_ID.itemsize
         return np.frombuffer(ids, TOKEN_ID, id_bounds[-1]), np.diff(id_bounds)
 
+    def _part_ids(self, parts: pa.Array) -> pa.Array:
+        """The ids of each part, as ``TOKEN_ID`` bytes."""
+        keys = parts.to_numpy(False)
+        ids = np.fromiter(map(self._known.get, keys), object, len(keys))
+        unseen = np.flatnonzero(~ids.astype(bool))
+        new_parts = parts.take(unseen)
+        is_word = pc.match_substring_regex(new_parts, _WORD).to_numpy(False)
+        is_word = is_word & (self._divider_id is not None)
+        ids[unseen[is_word]] = self._word_ids(keys[unseen[is_word]].tolist()).to_numpy(False)
+        for place in unseen[~is_word]:
+            text = keys[place].decode(errors="replace")
+            ids[place] = np.array(_plain_ids(self._tokenizer, text), TOKEN_ID).tobytes()
+
+        short = unseen[pc.binary_length(new_parts).to_numpy() <= LONGEST_CACHED_PART]
+        self._remember(keys[short], ids[short])
+        return pa.array(ids, pa.large_binary())
+
+    def _remember(self, parts: np.ndarray, ids: np.ndarray) -> None:
+        if len(self) + len(parts) > CACHED_PARTS:
+            # Common parts turn up early, so the later half makes room.
+            for _ in range(len(self) - CACHED_PARTS // 2):
+                self._known.popitem()
+        self._known.update(islice(zip(parts, ids), CACHED_PARTS - len(self)))
+
+    def _word_ids(self, words: list[bytes]) -> pa.Array:
+        """Words share a call to the merges, with a divider after each that no merge crosses."""
+        found = []
+        for start in range(0, len(words), WORDS_PER_CALL):
+            joined = _DIVIDER.join(words[start : start + WORDS_PER_CALL]) + _DIVIDER
+            found += _plain_ids(self._merges_only, _spelled(joined))
+        ids = np.array(found, TOKEN_ID)
+        dividers = np.flatnonzero(ids == self._divider_id)
+        bounds = np.append(0, dividers - np.arange(len(dividers)))
+        return binary_array(np.delete(ids, dividers), bounds * TOKEN_ID.itemsize)
+
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a tokenizer file to the executors. The default lies in the folder ``TOKENIZER_DIR``.
@@ -125,6 +160,7 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """This worker's encoder, which outlives its tasks."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A worker has one core.
     return Encoder(definition)
 
 
@@ -139,6 +175,26 @@ def binary_array(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def _plain_ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    # Unlike ``encode``, this does not work out the tokens' offsets.
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _spelled(data: bytes) -> str:
+    return codecs.charmap_decode(data, "strict", _ALPHABET)[0]
+
+
+def _divider_id(tokenizer: Tokenizer) -> int | None:
+    """The divider's id, or None if words between dividers might not get the ids they get alone."""
+    model, divider = tokenizer.model, _spelled(_DIVIDER)
+    is_safe = (
+        isinstance(model, models.BPE)
+        and not (model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and [token for token in tokenizer.get_vocab() if divider in token] == [divider]
+    )
+    return model.token_to_id(divider) if is_safe else None
+
+
 def _is_marker(added_token: dict) -> bool:
     """Whether an added token can neither span a seam nor be part of a word."""
     content, takes_spaces = added_token["content"], added_token["lstrip"] or added_token["rstrip"]

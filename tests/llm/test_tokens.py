@@ -1,11 +1,13 @@
 """Cached encoding and edit-aware counts, against tokenizing whole texts."""
 
+import json
 import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from siloweave.llm.token_counts import apply_edits, count_tokens
 from siloweave.llm.tokenizer import Encoder, share_tokenizer
@@ -35,6 +37,24 @@ def test_no_character_makes_a_false_seam(encoder, plain_ids):
     assert encoder.encode([text.encode()])[0].tolist() == plain_ids(text)
 
 
+def test_words_of_any_script_get_the_ids_that_they_get_alone(encoder, plain_ids):
+    texts = [form.format(chr(code)) for code in range(0x530) for form in ("{}", " {}s", "th{}re")]
+    ids, counts = encoder.encode([text.encode() for text in texts])
+    assert ids.tolist() == [token for text in texts for token in plain_ids(text)]
+    assert counts.tolist() == [len(plain_ids(text)) for text in texts]
+
+
+def test_words_go_one_by_one_if_the_divider_could_merge(tokenizer_file):
+    # A merge of "a" with the byte 0xFF, made up for the test.
+    settings = json.loads(tokenizer_file.read_text(encoding="utf-8"))
+    vocabulary, merges = settings["model"]["vocab"], settings["model"]["merges"]
+    vocabulary["aÿ"] = len(vocabulary)
+    merges.insert(0, "a ÿ" if isinstance(merges[0], str) else ["a", "ÿ"])
+    definition, text = json.dumps(settings), prose(2, 300)
+    expected = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert Encoder(definition).encode([text.encode()])[0].tolist() == expected
+
+
 def test_a_full_cache_makes_room_and_changes_no_id(tokenizer_file, plain_ids, monkeypatch):
     monkeypatch.setattr("siloweave.llm.tokenizer.CACHED_PARTS", 100)
     small, text = Encoder(tokenizer_file.read_text(encoding="utf-8")), prose(1, 2000)
