@@ -6,27 +6,27 @@ interval of the cumulative weights holds that point. A source's ``n``-th slot ge
 block. The first ``2**k`` points fill a grid evenly, so every source gets exactly its blocks, and
 any prefix of the schedule is within O(k) blocks of the weights.
 
-Everything is DataFrame operations, and only word counts are moved, never texts. The targets come
-from windows over one row per source. Documents and slots are never gathered by source alone.
+Everything is DataFrame operations, and only word counts are moved, never texts. No task holds all
+documents or slots of a source, nor all sources, so a source may be a whole crawl or a single host.
 """
 
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siloweave.llm.documents import identified, pick_documents, whole_text
 from siloweave.operators.joins import lookup_join, measured
-from siloweave.operators.running import sum_before
+from siloweave.operators.running import number_sorted, sum_before
 from siloweave.storage import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 2048
 # Points find their interval by an equality join on cells of this many grid points.
 CELL_POINTS = 1024
-# Running sums are taken over 4,096 hash ranges of a source, and over stretches of 2**18 slots.
-HASH_RANGE_BITS, SLOT_RANGE_BITS = 52, 18
+# Running sums go by 4,096 hash ranges of a source, and by stretches of 2**18 slots or sources.
+HASH_RANGE_BITS, STRETCH_BITS = 52, 18
 
 
 class Recipe(NamedTuple):
@@ -97,29 +97,41 @@ def mixed_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
 def _source_targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per source, with its ``target`` and its interval of grid points, one per block."""
-    whole, by_name = Window.partitionBy(), Window.orderBy("key")
-    # As the words per unit of weight rise, the sources reach their caps in this order. Supposing
-    # that any first few are capped gives a lower bound on that level, and the best bound is exact.
-    by_cap = Window.orderBy(F.try_divide("cap", "weight"), "key")
-    words_left = recipe.share * F.sum("source_size").over(whole) - _before("cap", by_cap)
-    weight_left = F.sum("weight").over(whole) - _before("weight", by_cap)
-    return (
-        sized.groupBy("key", "source")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("source_no", F.row_number().over(by_name) - 1)
+    sizes = sized.groupBy("key", "source").agg(F.sum("size").alias("source_size"))
+    sources = (
+        number_sorted(sizes, [], ["key"], "source_no")
         .withColumn("weight", _weight(recipe.weights))
         .withColumn("cap", F.expr("if(weight > 0, source_size, 0)") * float(recipe.max_epochs))
-        .withColumn("level", F.try_divide(words_left, weight_left))
-        .withColumn("target", F.least("cap", F.max("level").over(whole) * F.col("weight")))
+    )
+    sources = materialize(sources, "sources")
+    fair_share = F.col("weight") * _words_per_weight(sources, recipe.share)
+    targets = (
+        sources.withColumn("target", F.least("cap", fair_share))
         .withColumn("quota", F.expr("least(bigint(round(target)), floor(cap))"))
         .withColumn("blocks", F.ceil(F.col("quota") / recipe.block_words))
-        .withColumn("first_point", _before("blocks", by_name))
-        .select("key", "source_no", "source_size", "target", "quota", "blocks", "first_point")
+        .select("key", "source_no", "source_size", "target", "quota", "blocks")
     )
+    return sum_before(targets, [], ["source_no"], F.col("blocks"), "first_point", [STRETCH_BITS])
 
 
-def _before(column: str, order: Window) -> Column:
-    return F.sum(column).over(order) - F.col(column)
+def _words_per_weight(sources: DataFrame, share: float) -> float:
+    """The words for each unit of weight, once all excess over the caps has been shared out.
+
+    Each pass reshares the excess of the pass before. That at least halves either the excess or the
+    weight that is still free, so there are few passes however many sources there are.
+    """
+    level, capped_before = 0.0, None
+    while True:
+        marked = sources.withColumn("is_capped", F.col("cap") <= level * F.col("weight"))
+        words, capped, capped_words, free_weight = marked.selectExpr(
+            "sum(source_size)",
+            "count_if(is_capped)",
+            "sum(if(is_capped, cap, 0))",
+            "sum(if(is_capped, 0, weight))",
+        ).first()
+        if capped == capped_before or not free_weight:
+            return level
+        level, capped_before = max(level, (share * words - capped_words) / free_weight), capped
 
 
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
@@ -150,7 +162,7 @@ def _slots(sources: DataFrame) -> DataFrame:
     )
     nearby = points.join(measured(intervals), "cell")
     slots = nearby.where("point BETWEEN first_point AND last_point").select("source_no", "slot")
-    return sum_before(slots, ["source_no"], ["slot"], F.lit(1), "block", [SLOT_RANGE_BITS])
+    return sum_before(slots, ["source_no"], ["slot"], F.lit(1), "block", [STRETCH_BITS])
 
 
 def _blocks(documents: DataFrame, recipe: Recipe) -> DataFrame:

@@ -63,6 +63,20 @@ def test_odd_rows_are_documents_of_their_own(odd_docs, no_docs, as_if_huge):
     assert mix_sources(no_docs).taken_words().collect() == []
 
 
+def test_many_unequal_sources_are_planned_in_stretches(spark, monkeypatch):
+    monkeypatch.setattr("siloweave.llm.mixing.STRETCH_BITS", 4)
+    rows = [(n, "w " * (2000 // (n + 1) - 3), "en", f"host-{n}", 0) for n in range(600)]
+    mix = mix_sources(documents(spark, rows), Recipe(block_words=8))
+    assert_targets_are_met(mix.taken_words().collect())
+    owners = mix.schedule.select("slot", "source").distinct().collect()
+    assert len(owners) == len(dict(owners))
+
+
+def test_a_share_beyond_all_caps_takes_every_source_up_to_its_cap(docs):
+    rows = mix_sources(docs, Recipe(share=5)).taken_words().collect()
+    assert all((row.target, row.taken) == (2 * row.source_size, 2 * row.size) for row in rows)
+
+
 def test_every_stretch_of_the_schedule_keeps_the_weights(docs):
     recipe = Recipe(block_words=20)
     schedule = ordered(mix_sources(docs, recipe).schedule.drop("row"))
