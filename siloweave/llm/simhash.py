@@ -88,10 +88,12 @@ def close_links(rows: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
 
     # Segments that differ in one bit meet once, with the 0 on the left. Equal ones meet unchanged.
     left, right = _variants(cells, 0, "left_cell"), _variants(cells, 1, "right_cell")
-    neighbours = left.join(right, ["wildcard", "variant"]).where(
+    # Spark sizes variants and members by the compressed cells, and so would broadcast tables that
+    # take up to a hundred times that much of one machine's memory.
+    neighbours = left.join(right.hint("merge"), ["wildcard", "variant"]).where(
         "wildcard >= 0 OR left_cell < right_cell"
     )
-    members = cells.select("cell", "members")
+    members = cells.select("cell", "members").hint("merge")
     between = neighbours.join(members.toDF("left_cell", "a"), "left_cell")
     between = between.join(members.toDF("right_cell", "b"), "right_cell")
     # The forest depends on the order of the pairs, which must not change when a task is run again.

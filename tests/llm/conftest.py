@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from siloweave.llm import components
 from siloweave.llm.tokenizer import DEFAULT_FILE
 from tests.llm.corpus import ODD_ROWS, documents
 
@@ -23,6 +24,21 @@ def no_docs(spark):
     return documents(spark, [])
 
 
+@pytest.fixture
+def link_plans(monkeypatch, capsys) -> list[str]:
+    """Gains the executed plan of each search whose links are made into components."""
+    plans, connected_roots = [], components.connected_roots
+
+    def recorded(links):
+        links.collect()
+        links.explain()
+        plans.append(capsys.readouterr().out)
+        return connected_roots(links)
+
+    monkeypatch.setattr(components, "connected_roots", recorded)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_texts(sample_dir) -> dict[int, str]:
     """The sample documents by id."""

@@ -43,6 +43,12 @@ def test_every_decision_takes_effect(spark, sample_dir, monkeypatch):
     assert fates[1, False] < 0.05 * fates[1, True] and fates[0, True] < 0.05 * fates[0, False]
 
 
+def test_near_duplicates_are_searched_without_a_broadcast(spark, sample_dir, odd_docs, link_plans):
+    corpus_pipeline.remove_near_duplicates(spark, odd_docs, sample_dir)
+    (plan,) = link_plans
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_each_stage_takes_odd_rows(each_stage, odd_docs):
     *filtered, pieces = each_stage(odd_docs).values()
     given = odd_docs.collect()
