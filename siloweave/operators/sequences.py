@@ -4,6 +4,7 @@ Time is cut into slots. Work on single rows stays inside one user's slot, and a
 user sees one row per slot, which the calendar bounds.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
@@ -16,6 +17,10 @@ from siloweave.functions.times import interval, slot_of
 # A slot with more rows than this, as a runaway script leaves, is cut by second and by id first.
 MAX_SLOT_ROWS = 50_000
 SAMPLE_FRACTION = 0.01
+# Spark sizes tasks by compressed bytes, and such narrow rows take twenty times that to sort.
+ROWS_PER_TASK = 500_000
+# An idle core gets a task only for this many rows.
+MIN_ROWS_PER_TASK = 65_000
 
 _SLOT = timedelta(minutes=30)
 _ID_BLOCK_BITS = 14
@@ -44,25 +49,28 @@ def with_previous_row(
 
     Rows are ordered by ``time``, which is never null, and then ``id``. The earlier row's columns
     are called ``previous_<name>``. Most rows find it inside their slot. Only each slot's first and
-    last row go on to the next, wider window.
+    last row go on to the next, wider window. More rows make more tasks, and not larger ones.
     """
     carried = [time, *values]
     previous = [f"previous_{name}" for name in carried]
     has_previous = F.col(previous[0]).isNotNull()
     levels = [[slot_of(time, _SLOT)], []]
-    if is_crowded := _has_crowded_slot(rows, key, time):
+    tasks, is_crowded = _plan_tasks(rows, key, time)
+    if is_crowded:
         same_instant = [F.col(time), F.shiftright("id", _ID_BLOCK_BITS)]
         levels = [same_instant, [slot_of(time, timedelta(seconds=1))], *levels]
 
     linked = []
     ends = rows.select(*dict.fromkeys([*key, "id", *carried])).withColumn("_searching", F.lit(True))
+    if is_crowded:
+        # Repeats may be what crowds a slot, so they go before the first window's shuffle.
+        ends = ends.distinct()
     for slot in levels:
         parts = {f"_slot{number}": part for number, part in enumerate(slot)}
         window = Window.partitionBy(*parts, *key).orderBy(time, "id")
-        ends = ends.withColumns(parts)
-        if not linked:
-            # The window's shuffle also drops the repeats, unless they may be what crowds a slot.
-            ends = (ends if is_crowded else ends.repartition(*parts, *key)).distinct()
+        ends = _spread(ends.withColumns(parts), [*parts, *key], tasks)
+        if not linked and not is_crowded:
+            ends = ends.distinct()
         ends = ends.withColumns(
             {
                 **{name: F.lag(value).over(window) for name, value in zip(previous, carried)},
@@ -74,10 +82,19 @@ def with_previous_row(
     return reduce(DataFrame.union, (found.select(*key, *carried, *previous) for found in linked))
 
 
-def _has_crowded_slot(rows: DataFrame, key: Sequence[str], time: str) -> bool:
-    """Whether a sample shows a large slot that holds more than one task's share of the rows."""
+def _spread(rows: DataFrame, by: Sequence[str], tasks: int) -> DataFrame:
+    """Shuffle rows into ``tasks`` parts. Rows too few to need dividing are left to Spark."""
+    return rows.repartition(tasks, *by) if tasks > 1 else rows.repartition(*by)
+
+
+def _plan_tasks(rows: DataFrame, key: Sequence[str], time: str) -> tuple[int, bool]:
+    """From a sample: how many tasks the rows need, and whether a large slot exceeds one's share."""
+    spark = rows.sparkSession
     sample = rows.select(*key, time).sample(SAMPLE_FRACTION, seed=0)
     slots = sample.groupBy(*key, slot_of(time, _SLOT)).count()
     largest, total = slots.selectExpr("max(count)", "sum(count)").fillna(0).first()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return largest > max(total / tasks, MAX_SLOT_ROWS * SAMPLE_FRACTION)
+    row_count = total / SAMPLE_FRACTION
+    cores = min(row_count / MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+    tasks = math.ceil(max(row_count / ROWS_PER_TASK, cores))
+    share = total / max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return tasks, largest > max(share, MAX_SLOT_ROWS * SAMPLE_FRACTION)

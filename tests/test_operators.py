@@ -130,6 +130,20 @@ def test_neighbours_are_found_across_slots(spark, monkeypatch, capsys, is_crowde
     assert ("_slot1" in capsys.readouterr().out) == is_crowded
 
 
+@pytest.mark.parametrize("pause", ["1 SECOND", "1 HOUR"])
+@pytest.mark.parametrize("users", [500, 4_000])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, monkeypatch, users, pause):
+    monkeypatch.setattr(sequences, "SAMPLE_FRACTION", 0.5)
+    monkeypatch.setattr(sequences, "ROWS_PER_TASK", 400)
+    table = spark.range(4 * users).selectExpr(
+        "id", "id DIV 4 AS u", f"TIMESTAMP_NTZ '2021-01-01' + id % 4 * INTERVAL {pause} AS t"
+    )
+    pairs = sequences.with_previous_row(table, ["u"], "t", ["id"])
+    found = pairs.select("previous_id", "id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in found) == [(n - 1, n) for n in range(4 * users) if n % 4]
+    assert max(Counter(row.task for row in found).values()) < 600
+
+
 def test_tag_replaces_a_column_of_the_same_name_and_comes_last(spark):
     tagged = tag(frame(spark, "INSTALLATION_ID string, id long", [("x", 1)]), 7)
     assert (tagged.columns, ordered(tagged)) == (["id", "installation_id"], [(1, 7)])
