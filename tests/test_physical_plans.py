@@ -1,18 +1,20 @@
 """Properties of the physical plans that decide whether a query scales."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from siloweave.catalog import QUERIES
-from siloweave.operators import joins
+from siloweave.operators import joins, sequences
 from siloweave.operators.joins import fits_broadcast
 from siloweave.plans.activity import ActivityRules
 from siloweave.reports.identity import name_matches
+from siloweave.reports.navigation import action_transitions, moves
 from siloweave.sources.exports import Exports
 from siloweave.sources.fleet import ExportFleet
-from tests.comparison import frame
+from tests.comparison import frame, ordered
 
 
 @pytest.fixture
@@ -89,6 +91,17 @@ def test_sessions_hash_the_log_and_transitions_shuffle_it_once(plan_of):
     assert from_scan_to("Window", "action_transitions").count("Exchange") == 1
 
 
+def test_the_transitions_of_a_long_log_are_found_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "SAMPLE_FRACTION", 0.5)
+    monkeypatch.setattr(sequences, "ROWS_PER_TASK", 400)
+    rows = [(n, n // 3, datetime(2021, 1, 1, 9, n % 3 * 20), n % 3, 1) for n in range(12_000)]
+    columns = "id long, user_id long, date timestamp_ntz, action_id long, installation_id long"
+    log = frame(spark, columns, rows)
+    per_task = moves(log).withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    assert max(count for _, count in per_task.collect()) < 400
+    assert ordered(action_transitions(log)) == [(1, n, n + 1, 4_000, 4_000, 1.0) for n in (0, 1)]
+
+
 def test_gaps_need_only_the_key_columns(plan_of):
     scans = log_scans(plan_of("log_id_gaps"))
     assert scans and all("struct<id:bigint,installation_id:bigint>" in scan for scan in scans)
