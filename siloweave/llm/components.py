@@ -1,4 +1,8 @@
-"""Connected components of near-duplicate links, by repeated contraction inside tasks."""
+"""Connected components of near-duplicate links, by repeated contraction inside tasks.
+
+The tables of roots and labels grow with the duplicates and take many times their stored size in
+memory, so none of them is broadcast.
+"""
 
 from collections.abc import Iterator
 from functools import partial
@@ -10,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siloweave.llm.tasks import map_batches
-from siloweave.operators.joins import lookup_join, measured
+from siloweave.operators.joins import lookup_join
 from siloweave.storage import materialize
 
 # A task contracts at most this many Arrow batches of links at a time.
@@ -23,12 +27,13 @@ def with_component_id(rows: DataFrame, node: str, id_column: str, links: DataFra
     ``rows`` is read several times, so it should be a stored table.
     """
     nodes = rows.groupBy(node).agg(F.min(id_column).alias("first"), F.count("*").alias("rows"))
-    rooted = nodes.join(connected_roots(links).toDF(node, "root"), node, "left")
+    rooted = nodes.join(connected_roots(links).toDF(node, "root").hint("merge"), node, "left")
     shared = rooted.where("rows > 1 OR root IS NOT NULL")
     shared = materialize(shared.withColumn("root", F.coalesce("root", node)), "components")
-    firsts = shared.groupBy("root").agg(F.min("first").alias("component_id"))
-    labels = measured(lookup_join(shared, firsts, ["root"]).select(node, "component_id"))
-    return lookup_join(rows, labels, [node], "left").select(
+    # Spark can split a large group's part of the join only if no aggregation shares its shuffle.
+    firsts = materialize(shared.groupBy("root").agg(F.min("first").alias("component_id")), "firsts")
+    labels = lookup_join(shared, firsts, ["root"], may_broadcast=False).select(node, "component_id")
+    return lookup_join(rows, labels, [node], "left", may_broadcast=False).select(
         *rows.columns, F.coalesce("component_id", id_column).alias("component_id")
     )
 
@@ -58,7 +63,8 @@ def connected_roots(links: DataFrame) -> DataFrame:
 
     roots = merges.pop()
     for merge in reversed(merges):
-        followed = lookup_join(merge, measured(roots).toDF("root", "final"), ["root"], "left")
+        finals = roots.toDF("root", "final")
+        followed = lookup_join(merge, finals, ["root"], "left", may_broadcast=False)
         roots = followed.select("node", F.coalesce("final", "root").alias("root"))
     return roots
 

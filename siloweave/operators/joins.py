@@ -38,6 +38,7 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     sample_from: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join facts to a dimension as ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
@@ -45,12 +46,18 @@ def lookup_join(
     a sample of the facts finds the hot keys, null included, and only those are salted. The sample
     steers the layout alone: every row is joined whatever it finds. If the facts are costly to
     compute, ``sample_from`` can name a cheaper frame with much the same keys.
+
+    Without ``may_broadcast``, a dimension of any size stays on the executors.
     """
+
+    def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        return left.join(right if may_broadcast else right.hint("merge"), keys, how)
+
     on = list(on)
-    is_plain = facts.isStreaming or fits_broadcast(dimension)
+    is_plain = facts.isStreaming or (may_broadcast and fits_broadcast(dimension))
     shards = None if is_plain else _shards_of_hot_keys(sample_from or facts, on)
     if shards is None:
-        return facts.join(dimension, on, how)
+        return join(facts, dimension, on)
 
     def with_shard_count(rows: DataFrame) -> DataFrame:
         same_key = [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in on]
@@ -64,7 +71,7 @@ def lookup_join(
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
     spread = with_shard_count(facts).withColumn("_salt", salt).drop("_shards")
     repeated = with_shard_count(dimension).withColumn("_salt", every_salt).drop("_shards")
-    return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return join(spread, repeated, [*on, "_salt"]).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
