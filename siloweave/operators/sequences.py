@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siloweave.functions.times import interval, slot_of
@@ -21,6 +21,8 @@ SAMPLE_FRACTION = 0.01
 ROWS_PER_TASK = 500_000
 # An idle core gets a task only for this many rows.
 MIN_ROWS_PER_TASK = 65_000
+# A key that does not make this list holds less than a thousandth of the rows.
+MAX_BUSY_KEYS = 1_000
 
 _SLOT = timedelta(minutes=30)
 _ID_BLOCK_BITS = 14
@@ -82,6 +84,27 @@ def with_previous_row(
     return reduce(DataFrame.union, (found.select(*key, *carried, *previous) for found in linked))
 
 
+def count_rows_and_keys(
+    rows: DataFrame, by: Sequence[str], key: Sequence[str], sample_from: DataFrame
+) -> DataFrame:
+    """Each group's ``row_count`` and ``key_count``, the exact number of its distinct keys.
+
+    Keys are never null. A key's rows of one group meet in one task and count there as one. Those
+    of a busy key are counted in parts first. A sample of ``sample_from``, a cheaper frame with much
+    the same keys, steers the layout alone. More rows make more tasks, and not larger ones.
+    """
+    key_hash = F.xxhash64(*key)
+    tasks, busy_hashes = _plan_counting(sample_from, key_hash)
+    is_busy = key_hash.isin(busy_hashes)
+    cell = list(dict.fromkeys([*by, *key, "_part"]))
+    parted = rows.withColumn("_part", F.spark_partition_id() * is_busy.cast("int"))
+    counted = _spread(parted, cell, tasks).groupBy(cell).count()
+    busy_keys = F.count_distinct(*(F.when(is_busy, F.col(name)) for name in key))
+    return counted.groupBy(*by).agg(
+        F.sum("count").alias("row_count"), (F.count_if(~is_busy) + busy_keys).alias("key_count")
+    )
+
+
 def _spread(rows: DataFrame, by: Sequence[str], tasks: int) -> DataFrame:
     """Shuffle rows into ``tasks`` parts. Rows too few to need dividing are left to Spark."""
     return rows.repartition(tasks, *by) if tasks > 1 else rows.repartition(*by)
@@ -93,8 +116,22 @@ def _plan_tasks(rows: DataFrame, key: Sequence[str], time: str) -> tuple[int, bo
     sample = rows.select(*key, time).sample(SAMPLE_FRACTION, seed=0)
     slots = sample.groupBy(*key, slot_of(time, _SLOT)).count()
     largest, total = slots.selectExpr("max(count)", "sum(count)").fillna(0).first()
-    row_count = total / SAMPLE_FRACTION
-    cores = min(row_count / MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
-    tasks = math.ceil(max(row_count / ROWS_PER_TASK, cores))
+    tasks = _task_count(spark, total)
     share = total / max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return tasks, largest > max(share, MAX_SLOT_ROWS * SAMPLE_FRACTION)
+
+
+def _plan_counting(rows: DataFrame, key_hash: Column) -> tuple[int, list[int]]:
+    """From a sample: how many tasks the rows need, and the keys that would fill half of one."""
+    sample = rows.select(key_hash.alias("key")).sample(SAMPLE_FRACTION, seed=0)
+    largest = sample.rollup("key").count().orderBy(F.desc("count"), "key")
+    sizes = dict(largest.take(1 + MAX_BUSY_KEYS))
+    total = sizes.pop(None, 0)
+    busy = [key for key, size in sizes.items() if size > ROWS_PER_TASK * SAMPLE_FRACTION / 2]
+    return _task_count(rows.sparkSession, total), busy
+
+
+def _task_count(spark: SparkSession, sampled_rows: int) -> int:
+    row_count = sampled_rows / SAMPLE_FRACTION
+    cores = min(row_count / MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+    return math.ceil(max(row_count / ROWS_PER_TASK, cores))

@@ -10,7 +10,7 @@ from siloweave.functions.times import day_of, interval, moment
 from siloweave.operators.idsets import count_ids
 from siloweave.operators.itemsets import frequent_itemsets
 from siloweave.operators.pagerank import pagerank
-from siloweave.operators.sequences import with_previous_row
+from siloweave.operators.sequences import count_rows_and_keys, with_previous_row
 from siloweave.plans.activity import by_action, user_events, visible_actions
 from siloweave.reports.sessions import SESSION_TIMEOUT
 from siloweave.schema import ACTION_KEY, CATALOG_SOURCE, INSTALLATION, USER_KEY
@@ -33,10 +33,10 @@ def moves(log: DataFrame, timeout: timedelta = SESSION_TIMEOUT) -> DataFrame:
 def action_transitions(log: DataFrame) -> DataFrame:
     """How often, for how many users and how likely one action follows another."""
     leaving = F.sum("transitions").over(Window.partitionBy(INSTALLATION, "from_action_id"))
+    pair = [INSTALLATION, "from_action_id", "to_action_id"]
     return (
-        moves(log)
-        .groupBy(INSTALLATION, "from_action_id", "to_action_id")
-        .agg(F.count("*").alias("transitions"), F.count_distinct("user_id").alias("user_count"))
+        count_rows_and_keys(moves(log), pair, USER_KEY, sample_from=user_actions(log))
+        .toDF(*pair, "transitions", "user_count")
         .withColumn("probability", F.col("transitions") / leaving)
     )
 

@@ -144,6 +144,25 @@ def test_more_rows_make_more_tasks_and_not_larger_ones(spark, monkeypatch, users
     assert max(Counter(row.task for row in found).values()) < 600
 
 
+def test_a_busy_key_is_counted_once_though_its_rows_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "SAMPLE_FRACTION", 0.5)
+    monkeypatch.setattr(sequences, "ROWS_PER_TASK", 400)
+    task_rows, spread = Counter(), sequences._spread
+
+    def recorded(rows, by, tasks):
+        parts = spread(rows, by, tasks)
+        task_rows.update(parts.select(F.spark_partition_id()).collect())
+        return parts
+
+    monkeypatch.setattr(sequences, "_spread", recorded)
+    table = spark.range(0, 8_000, 1, 40).selectExpr(
+        "id % 2 AS g", "if(id % 2 = 0 OR id = 1, -1, id % 500) AS u"
+    )
+    counts = sequences.count_rows_and_keys(table, ["g"], ["u"], sample_from=table)
+    assert ordered(counts) == [(0, 4_000, 1), (1, 4_000, 251)]
+    assert max(task_rows.values()) < 1_000
+
+
 def test_tag_replaces_a_column_of_the_same_name_and_comes_last(spark):
     tagged = tag(frame(spark, "INSTALLATION_ID string, id long", [("x", 1)]), 7)
     assert (tagged.columns, ordered(tagged)) == (["id", "installation_id"], [(1, 7)])

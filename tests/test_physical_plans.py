@@ -1,7 +1,7 @@
 """Properties of the physical plans that decide whether a query scales."""
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,6 +102,26 @@ def test_the_transitions_of_a_long_log_are_found_in_bounded_tasks(spark, monkeyp
     assert ordered(action_transitions(log)) == [(1, n, n + 1, 4_000, 4_000, 1.0) for n in (0, 1)]
 
 
+@pytest.mark.parametrize("scripts", [0, 1])
+def test_the_users_of_transitions_are_counted_in_bounded_tasks(spark, monkeypatch, capsys, scripts):
+    monkeypatch.setattr(sequences, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(sequences, "ROWS_PER_TASK", 300)
+    rows = [(n, n // 4, datetime(2021, 1, 1, 9, n % 4 * 15), n % 2, 1) for n in range(6_000)]
+    start = datetime(2021, 1, 2)
+    rows += [(-1 - n, -1, start + timedelta(minutes=n), n % 2, 1) for n in range(3_000 * scripts)]
+    columns = "id long, user_id long, date timestamp_ntz, action_id long, installation_id long"
+    transitions = action_transitions(frame(spark, columns, rows))
+    assert ordered(transitions) == [
+        (1, 0, 1, 3_000 + 1_500 * scripts, 1_500 + scripts, 1.0),
+        (1, 1, 0, 1_500 + 1_499 * scripts, 1_500 + scripts, 1.0),
+    ]
+    transitions.explain()
+    # The shuffles by plain columns. The one by an expression merges only the busy users' counts.
+    shuffles = re.findall(r"hashpartitioning\(([\w#, ]*), (\d+)\)", capsys.readouterr().out)
+    tasks = {int(count) for by, count in shuffles if "user_id" in by and "to_action_id" in by}
+    assert tasks == {len(rows) // 300}
+
+
 def test_gaps_need_only_the_key_columns(plan_of):
     scans = log_scans(plan_of("log_id_gaps"))
     assert scans and all("struct<id:bigint,installation_id:bigint>" in scan for scan in scans)
